@@ -8,6 +8,7 @@ of ``race_id``, so a weekly drop rewrites a few folders, not the table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,14 +62,16 @@ class LoadCounts:
 
 def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
                   file_date: str, data_source: str, processed_root: str,
-                  bucket_width: int = RACE_BUCKET_WIDTH) -> LoadCounts:
+                  bucket_width: int = RACE_BUCKET_WIDTH,
+                  with_counts: bool = True) -> LoadCounts:
     """Load one entity of one drop into its processed table.
 
-    A drop with no rows for the entity leaves the table unchanged.
+    A drop with no rows for the entity leaves the table unchanged.  With
+    ``with_counts`` False the load skips the counting jobs.
     """
     path = f"{processed_root}/{entity.name}"
     rows = rows_of_drop(raw, file_date)
-    read = rows.count()
+    read = rows.count() if with_counts else int(bool(rows.limit(1).count()))
     held_count = 0
     if read:
         clean, held = clean_drop_rows(rows, entity)
@@ -77,14 +80,16 @@ def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
             write_full_refresh(spark, stored, path,
                                [entity.layout] if entity.layout else None)
         else:
-            held_count = held.count()
+            held_count = held.count() if with_counts else 1
             if held_count:
                 write_append(held, f"{processed_root}/_quarantine/{entity.name}",
                              [DROP_COL])
             bucketed = stored.withColumn(
                 BUCKET_COL, race_bucket("race_id", bucket_width))
             upsert_table(spark, bucketed, path, list(entity.keys), BUCKET_COL)
-    total = spark.read.parquet(path).count() if table_exists(spark, path) else 0
+    total = 0
+    if with_counts and table_exists(spark, path):
+        total = spark.read.parquet(path).count()
     return LoadCounts(entity.name, read, total, held_count)
 
 
@@ -106,8 +111,17 @@ def processed_columns(name: str) -> list[str]:
 
 def ingest_all(spark: SparkSession, raws: dict[str, DataFrame],
                file_date: str, data_source: str, processed_root: str,
-               bucket_width: int = RACE_BUCKET_WIDTH) -> list[LoadCounts]:
-    """Load all eight entities of one drop; they do not depend on each other."""
-    return [ingest_entity(spark, raws[name], ENTITIES[name], file_date,
-                          data_source, processed_root, bucket_width)
-            for name in ENTITIES]
+               bucket_width: int = RACE_BUCKET_WIDTH,
+               with_counts: bool = True) -> list[LoadCounts]:
+    """Load all eight entities of one drop.
+
+    The entities do not depend on each other, so their Spark jobs are
+    submitted concurrently from a small thread pool and share the cluster.
+    """
+    def load(name: str) -> LoadCounts:
+        return ingest_entity(spark, raws[name], ENTITIES[name], file_date,
+                             data_source, processed_root, bucket_width,
+                             with_counts)
+
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        return list(pool.map(load, ENTITIES))

@@ -23,7 +23,7 @@ from paddock.operators.ranking import points_and_wins, rank_by_points_then_wins
 from paddock.operators.state import (clean_drop_rows, dimension_as_of,
                                      latest_per_key, upto)
 from paddock.plans.ingest import shape
-from paddock.sinks.tables import (_partition_cond, replace_partitions,
+from paddock.sinks.tables import (_partition_cond, read_table, replace_partitions,
                                   table_exists, touched_partitions,
                                   upsert_table)
 from paddock.sources.drops import drop_dates
@@ -310,12 +310,13 @@ def update_calculated(spark: SparkSession, processed: str, out_path: str,
         read_processed(spark, processed, "drivers"),
         read_processed(spark, processed, "constructors"))
     keys = ["driver_id", "race_id"]
-    if not table_exists(spark, out_path):
-        empty = spark.createDataFrame([], CALCULATED_SCHEMA)
-        replace_partitions(spark, empty, out_path, ["race_year"])
-    touched = touched_partitions(spark, cand, out_path, keys, "race_year")
-    target = spark.read.parquet(out_path).select(*CALCULATED_COLUMNS)
-    target = target.where(_partition_cond("race_year", touched))
+    if table_exists(spark, out_path):
+        touched = touched_partitions(spark, cand, out_path, keys, "race_year")
+        target = read_table(spark, out_path, CALCULATED_SCHEMA).select(*CALCULATED_COLUMNS)
+        target = target.where(_partition_cond("race_year", touched))
+    else:
+        touched = None
+        target = spark.createDataFrame([], CALCULATED_SCHEMA)
     top = cand.where(F.col("in_top_ten"))
     gone = cand.where(~F.col("in_top_ten"))
     target = anti_join_keys(target, gone, keys)

@@ -49,6 +49,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
                for s in fs.listStatus(p))
 
 
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a stored table; with a schema, a table without rows reads empty."""
+    if schema is not None:
+        if not table_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.parquet(path)
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that this module created in this run."""
     fs, p = _fs_path(spark, path)
