@@ -303,3 +303,26 @@ def circuit_races_anti_join(spark: SparkSession, root: str) -> DataFrame:
 
 def circuit_races_cross_join(spark: SparkSession, root: str) -> DataFrame:
     return circuit_races(spark, root, "cross")
+
+
+# -- drop profiling and audits -----------------------------------------------------
+
+def drop_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from paddock.plans.quality import drop_quality
+    return drop_quality(spark, raw_tables(spark, root))
+
+
+def changed_results_audit(spark: SparkSession, root: str) -> DataFrame:
+    from paddock.plans.quality import changed_results
+    return changed_results(read_raw(spark, root, "results"))
+
+
+def driver_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
+    from paddock.plans import quality
+    return quality.driver_attribute_changes(spark, read_raw(spark, root, "drivers"))
+
+
+def weekly_batches(spark: SparkSession, root: str) -> DataFrame:
+    from paddock.plans import quality
+    return quality.weekly_batches(read_raw(spark, root, "races"),
+                                  read_raw(spark, root, "results"))
