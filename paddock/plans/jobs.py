@@ -326,3 +326,11 @@ def weekly_batches(spark: SparkSession, root: str) -> DataFrame:
     from paddock.plans import quality
     return quality.weekly_batches(read_raw(spark, root, "races"),
                                   read_raw(spark, root, "results"))
+
+
+def podium_model(spark: SparkSession, root: str, train_until: int = 2019,
+                 score_season: int = 2020) -> DataFrame:
+    from paddock.plans import model
+    st = drop_state(spark, root)
+    return model.podium_model(st.fact("results"), st.dimension("races"),
+                              st.fact("qualifying"), train_until, score_season)

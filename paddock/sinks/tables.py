@@ -232,3 +232,34 @@ def create_table_as_select(spark: SparkSession, name: str,
 def insert_select(df: DataFrame, name: str) -> None:
     """Append by column position into a declared table (K8)."""
     df.write.insertInto(name, overwrite=False)
+
+
+def upsert_latest(spark: SparkSession, source: DataFrame, path: str,
+                  keys: Sequence[str], partition_col: str,
+                  order_col: str = "file_date") -> DataFrame:
+    """Keyed upsert where the greatest ``order_col`` wins, not the last write.
+
+    For batches that may arrive out of order (a stream of drops): a stored
+    row survives against a batch row of an older drop.  On equal order the
+    batch row wins, so replaying a batch is idempotent.
+    """
+    from pyspark.sql import Window
+
+    if not table_exists(spark, path):
+        existing = None
+    else:
+        touched = touched_partitions(spark, source, path, keys, partition_col)
+        existing = _in_partitions(spark.read.parquet(path), partition_col, touched)
+    src = source.withColumn("_src", F.lit(1))
+    if existing is None:
+        both, touched = src, None
+    else:
+        both = existing.select(*source.columns).withColumn("_src", F.lit(0)) \
+            .unionByName(src)
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last(),
+                                          F.col("_src").desc())
+    latest = (both.withColumn("_rn", F.row_number().over(w))
+              .where(F.col("_rn") == 1).drop("_rn", "_src"))
+    if touched is None:
+        return replace_partitions(spark, latest, path, [partition_col])
+    return replace_partitions(spark, latest, path, [partition_col], touched)
