@@ -111,7 +111,8 @@ def effective_drops(fact_drops: Sequence[str], dim_drops: Sequence[str]
 
 
 def dimension_as_of(spark: SparkSession, raw: DataFrame, entity: Entity,
-                    fact_drops: Sequence[str]) -> DataFrame:
+                    fact_drops: Sequence[str],
+                    dim_drops: Sequence[str] | None = None) -> DataFrame:
     """Dimension rows tagged with each fact drop ``as_of`` they serve.
 
     The join to the drop-to-drop mapping is on a handful of rows, and the
@@ -119,7 +120,8 @@ def dimension_as_of(spark: SparkSession, raw: DataFrame, entity: Entity,
     """
     from paddock.sources.drops import drop_dates
 
-    mapping = effective_drops(fact_drops, drop_dates(raw))
+    mapping = effective_drops(fact_drops, drop_dates(raw) if dim_drops is None
+                              else dim_drops)
     if not mapping:
         return (raw.limit(0).withColumn("as_of", F.lit(None).cast("string")))
     m = spark.createDataFrame(mapping, "as_of string, _dim_drop string")

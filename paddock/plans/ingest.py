@@ -86,7 +86,9 @@ def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
                              [DROP_COL])
             bucketed = stored.withColumn(
                 BUCKET_COL, race_bucket("race_id", bucket_width))
-            upsert_table(spark, bucketed, path, list(entity.keys), BUCKET_COL)
+            # the bucket is a function of race_id, which every fact key holds
+            upsert_table(spark, bucketed, path, list(entity.keys), BUCKET_COL,
+                         partition_from_key=True)
     total = 0
     if with_counts and table_exists(spark, path):
         total = spark.read.parquet(path).count()
@@ -123,5 +125,6 @@ def ingest_all(spark: SparkSession, raws: dict[str, DataFrame],
                              data_source, processed_root, bucket_width,
                              with_counts)
 
-    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
-        return list(pool.map(load, ENTITIES))
+    names = [n for n in ENTITIES if n in raws]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return list(pool.map(load, names))

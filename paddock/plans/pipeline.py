@@ -74,10 +74,17 @@ def transform_drop(spark: SparkSession, layout: Layout, file_date: str,
     return seasons
 
 
+PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
+
+
 def process_drop(spark: SparkSession, raws: dict[str, DataFrame], layout: Layout,
                  file_date: str, data_source: str,
                  bucket_width: int = RACE_BUCKET_WIDTH) -> list[LoadCounts] | None:
-    """Ingest one drop, then update presentation tables; skip absent drops."""
+    """Ingest one drop, then update presentation tables; skip absent drops.
+
+    ``raws`` names the entities to load: all eight for a full run, or only
+    the presentation inputs when just the presentation tables are wanted.
+    """
     if not drop_exists(raws, file_date):
         return None
     counts = ingest_all(spark, raws, file_date, data_source, layout.processed,

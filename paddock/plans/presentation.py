@@ -26,7 +26,6 @@ from paddock.plans.ingest import shape
 from paddock.sinks.tables import (_partition_cond, read_table, replace_partitions,
                                   table_exists, touched_partitions,
                                   upsert_table)
-from paddock.sources.drops import drop_dates
 
 RACE_RESULT_COLUMNS = [
     "race_id", "driver_id", "race_year", "race_name", "race_date",
@@ -129,9 +128,23 @@ class DropState:
         self.clock = clock if clock is not None else F.current_timestamp()
         self._drops: dict[str, list[str]] = {}
 
+    def prefetch(self, names: Sequence[str]) -> None:
+        """List the drop dates of several entities in one small job."""
+        missing = [n for n in names if n not in self._drops]
+        if not missing:
+            return
+        union = None
+        for n in missing:
+            part = self.raws[n].select(F.lit(n).alias("_entity"), DROP_COL).distinct()
+            union = part if union is None else union.unionByName(part)
+        listed = {n: [] for n in missing}
+        for row in union.where(F.col(DROP_COL).isNotNull()).collect():
+            listed[row[0]].append(row[1])
+        self._drops.update({n: sorted(v) for n, v in listed.items()})
+
     def drops(self, name: str) -> list[str]:
-        if name not in self._drops:
-            self._drops[name] = drop_dates(self.raws[name])
+        """Drop dates of one entity, ascending."""
+        self.prefetch([name])
         return self._drops[name]
 
     def fact(self, name: str) -> DataFrame:
@@ -165,10 +178,11 @@ class DropState:
         """Dimension versions tagged with the fact drop (``as_of``) they serve."""
         entity = ENTITIES[name]
         tagged = dimension_as_of(self.spark, self.raws[name], entity,
-                                 fact_drops)
+                                 fact_drops, self.drops(name))
         return shape(entity, tagged)
 
     def _tagged_inputs(self):
+        self.prefetch(["results", "races", "circuits", "drivers", "constructors"])
         fact_drops = self.drops("results")
         res = self.fact_drop_rows("results").withColumn("as_of", F.col(DROP_COL))
         dims = {n: self.dimension_for_drops(n, fact_drops)

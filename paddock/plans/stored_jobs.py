@@ -21,8 +21,8 @@ from paddock.operators.merge import delete_where, update_where
 from paddock.plans import jobs
 from paddock.plans.ingest import (BUCKET_COL, ingest_entity, processed_columns,
                                   read_processed)
-from paddock.plans.pipeline import (Layout, counts_frame, process_drop,
-                                    replay, table_counts)
+from paddock.plans.pipeline import (PRESENTATION_INPUTS, Layout, counts_frame,
+                                    process_drop, replay, table_counts)
 from paddock.plans.presentation import (CALCULATED_COLUMNS,
                                         RACE_RESULT_COLUMNS)
 from paddock.session import new_work_root
@@ -150,8 +150,9 @@ def raw_drop_tables(spark: SparkSession, root: str,
 # -- presentation upkeep ---------------------------------------------------------------
 
 def _replayed(spark: SparkSession, root: str, label: str,
-              upto: str | None = None) -> Layout:
-    raws = jobs.raw_tables(spark, root)
+              upto: str | None = None,
+              entities: tuple[str, ...] = PRESENTATION_INPUTS) -> Layout:
+    raws = {n: df for n, df in jobs.raw_tables(spark, root).items() if n in entities}
     layout = Layout(new_work_root(spark, label))
     dates = [d for d in all_drop_dates(spark, root) if upto is None or d <= upto]
     replay(spark, raws, layout, dates, DATA_SOURCE)
@@ -198,7 +199,7 @@ def process_drop_job(spark: SparkSession, root: str,
 
 def rebuild_all_drops(spark: SparkSession, root: str) -> DataFrame:
     """Start from empty layers and replay every drop in date order."""
-    layout = _replayed(spark, root, "rebuild")
+    layout = _replayed(spark, root, "rebuild", entities=tuple(ENTITIES))
     return table_counts(spark, layout)
 
 

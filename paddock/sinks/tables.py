@@ -17,6 +17,7 @@ table is assumed, as with one batch running at a time.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,43 +66,81 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_text(value) -> str:
+    return HIVE_NULL if value is None else str(value)
+
+
+def partition_values(spark: SparkSession, path: str, col: str) -> set[str]:
+    """Partition values present under a folder, read from folder names."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return set()
+    prefix = f"{col}="
+    return {unquote(s.getPath().getName()[len(prefix):])
+            for s in fs.listStatus(p)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)}
+
+
 def _staging_path(path: str) -> str:
     return f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:12]}"
 
 
 # -- writers ---------------------------------------------------------------
 
-def _writer(df: DataFrame, partition_by: Sequence[str] | None):
+def _writer(df: DataFrame, partition_by: Sequence[str] | None,
+            cluster: bool = True):
+    """Parquet writer; partitioned output is first clustered by partition.
+
+    Clustering sends each partition value to one task, so a partition is
+    one file instead of one file per task (no small-file explosion).  Rows
+    read back from a stage are already clustered and skip the shuffle.
+    """
+    if partition_by and cluster:
+        df = df.repartition(*partition_by)
     w = df.write.format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w
 
 
+def reads_path(df: DataFrame, path: str) -> bool:
+    """Whether the plan of ``df`` scans files under ``path`` (metadata only)."""
+    prefix = path.rstrip("/").replace("file:", "")
+    return any(f.replace("file:", "").startswith(prefix + "/")
+               for f in df.inputFiles())
+
+
 def write_full_refresh(spark: SparkSession, df: DataFrame, path: str,
                        partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace all rows of the table at ``path`` (K1, K2).
+    """Replace all rows of the table at ``path``.
 
-    Staged first, so ``df`` may read the table it replaces.
+    When ``df`` reads the table it replaces, the rows are staged first and
+    published from the stage; otherwise they are written in place.
     """
+    if not reads_path(df, path):
+        _writer(df, partition_by).mode("overwrite").save(path)
+        return spark.read.parquet(path)
     stage = _staging_path(path)
     _writer(df, partition_by).mode("overwrite").save(stage)
     staged = spark.read.parquet(stage)
-    _writer(staged, partition_by).mode("overwrite").save(path)
+    _writer(staged, partition_by, cluster=False).mode("overwrite").save(path)
     _remove_own_folder(spark, stage)
     return spark.read.parquet(path)
 
 
 def write_append(df: DataFrame, path: str,
                  partition_by: Sequence[str] | None = None) -> None:
-    """Append rows, creating the table on first use (K3)."""
+    """Append rows, creating the table on first use."""
     _writer(df, partition_by).mode("append").save(path)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
                        partition_by: Sequence[str],
                        touched: Sequence | None = None) -> DataFrame:
-    """Replace only the partitions present in ``df`` (K9).
+    """Replace only the partitions present in ``df``.
 
     When ``touched`` names partitions (single partition column) that end
     up with no rows, dynamic overwrite would leave them alone, so the table
@@ -114,8 +153,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     emptied = False
     if touched is not None and len(partition_by) == 1:
         col = partition_by[0]
-        present = {r[0] for r in staged.select(col).distinct().collect()}
-        emptied = any(t not in present for t in touched)
+        present = partition_values(spark, stage, col)
+        emptied = any(_partition_text(t) not in present for t in touched)
     if emptied:
         col = partition_by[0]
         current = spark.read.parquet(path)
@@ -123,7 +162,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
         full = kept.unionByName(staged.select(*kept.columns))
         write_full_refresh(spark, full, path, partition_by)
     else:
-        (_writer(staged, partition_by)
+        (_writer(staged, partition_by, cluster=False)
          .option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").save(path))
     _remove_own_folder(spark, stage)
@@ -131,15 +170,17 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
 
 
 def touched_partitions(spark: SparkSession, source: DataFrame, path: str,
-                       keys: Sequence[str], partition_col: str) -> list:
+                       keys: Sequence[str], partition_col: str,
+                       partition_from_key: bool = False) -> list:
     """Partitions an upsert must rewrite.
 
     Those of the new rows, plus those where stored rows with the same keys
     live (a key may move between partitions, e.g. a race changing
-    season).  Only partition values reach the driver.
+    season).  When the partition is a function of the key, the stored
+    table is not scanned.  Only partition values reach the driver.
     """
     values = source.select(partition_col)
-    if table_exists(spark, path):
+    if not partition_from_key and table_exists(spark, path):
         stored = spark.read.parquet(path).select(*keys, partition_col)
         values = values.unionByName(
             semi_join_keys(stored, source, keys).select(partition_col))
@@ -147,26 +188,30 @@ def touched_partitions(spark: SparkSession, source: DataFrame, path: str,
 
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str,
-                 keys: Sequence[str], partition_col: str) -> DataFrame:
-    """Keyed upsert into a partitioned Parquet table (M1 stored).
+                 keys: Sequence[str], partition_col: str,
+                 partition_from_key: bool = False) -> DataFrame:
+    """Keyed upsert into a partitioned Parquet table.
 
     Creates the table when absent.  Otherwise reads only the touched
     partitions, keeps stored rows whose key the batch lacks, adds the
     batch, and publishes those partitions.  Never deletes a key.
     """
     if not table_exists(spark, path):
-        stage = _staging_path(path)
-        _writer(source, [partition_col]).mode("overwrite").save(stage)
-        staged = spark.read.parquet(stage)
-        _writer(staged, [partition_col]).mode("overwrite").save(path)
-        _remove_own_folder(spark, stage)
+        _writer(source, [partition_col]).mode("overwrite").save(path)
         return spark.read.parquet(path)
-    touched = touched_partitions(spark, source, path, keys, partition_col)
-    stored = spark.read.parquet(path)
-    in_scope = _in_partitions(stored, partition_col, touched)
-    kept = anti_join_keys(in_scope, source, keys)
-    new = kept.unionByName(source.select(*stored.columns))
-    return replace_partitions(spark, new, path, [partition_col], touched)
+    # the batch feeds both the partition listing and the merge: keep it
+    # rather than recompute its joins (recomputed from lineage if lost)
+    source = source.persist()
+    try:
+        touched = touched_partitions(spark, source, path, keys, partition_col,
+                                     partition_from_key)
+        stored = spark.read.parquet(path)
+        in_scope = _in_partitions(stored, partition_col, touched)
+        kept = anti_join_keys(in_scope, source, keys)
+        new = kept.unionByName(source.select(*stored.columns))
+        return replace_partitions(spark, new, path, [partition_col], touched)
+    finally:
+        source.unpersist()
 
 
 def _partition_cond(col: str, values: Sequence):
@@ -199,19 +244,19 @@ def rewrite_table(spark: SparkSession, new_rows: DataFrame, path: str,
 # -- catalog-facing sinks ------------------------------------------------------
 
 def write_managed_table(df: DataFrame, name: str) -> None:
-    """Catalog-managed table; fails if the name exists (K5)."""
+    """Catalog-managed table; fails if the name exists."""
     df.write.format("parquet").mode("errorifexists").saveAsTable(name)
 
 
 def write_external_table(df: DataFrame, name: str, path: str) -> None:
-    """Table at a caller-chosen location; dropping it keeps the files (K6)."""
+    """Table at a caller-chosen location; dropping it keeps the files."""
     df.write.format("parquet").mode("errorifexists") \
         .option("path", path).saveAsTable(name)
 
 
 def register_path(spark: SparkSession, name: str, path: str,
                   partitioned: bool = False) -> DataFrame:
-    """Name existing Parquet files as a table, discovering partitions (K4)."""
+    """Name existing Parquet files as a table, discovering partitions."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
@@ -221,7 +266,7 @@ def register_path(spark: SparkSession, name: str, path: str,
 
 def create_table_as_select(spark: SparkSession, name: str,
                            query: DataFrame) -> DataFrame:
-    """Store a query result as a new parquet table (K7)."""
+    """Store a query result as a new parquet table."""
     view = f"_ctas_src_{uuid.uuid4().hex[:8]}"
     query.createOrReplaceTempView(view)
     spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT * FROM {view}")
@@ -230,13 +275,14 @@ def create_table_as_select(spark: SparkSession, name: str,
 
 
 def insert_select(df: DataFrame, name: str) -> None:
-    """Append by column position into a declared table (K8)."""
+    """Append by column position into a declared table."""
     df.write.insertInto(name, overwrite=False)
 
 
 def upsert_latest(spark: SparkSession, source: DataFrame, path: str,
                   keys: Sequence[str], partition_col: str,
-                  order_col: str = "file_date") -> DataFrame:
+                  order_col: str = "file_date",
+                  partition_from_key: bool = True) -> DataFrame:
     """Keyed upsert where the greatest ``order_col`` wins, not the last write.
 
     For batches that may arrive out of order (a stream of drops): a stored
@@ -248,7 +294,8 @@ def upsert_latest(spark: SparkSession, source: DataFrame, path: str,
     if not table_exists(spark, path):
         existing = None
     else:
-        touched = touched_partitions(spark, source, path, keys, partition_col)
+        touched = touched_partitions(spark, source, path, keys, partition_col,
+                                     partition_from_key)
         existing = _in_partitions(spark.read.parquet(path), partition_col, touched)
     src = source.withColumn("_src", F.lit(1))
     if existing is None:
