@@ -20,7 +20,7 @@ from paddock.plans import analytics, drivers, reports
 from paddock.plans.presentation import DropState
 from paddock.sources.drops import drop_dates, read_raw
 
-DATA_SOURCE = "ergast"
+DATA_SOURCE = "weekly_feed"
 
 
 def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -119,7 +119,7 @@ class DropState:
     """
 
     def __init__(self, spark: SparkSession, raws: dict[str, DataFrame],
-                 last_drop: str | None = None, data_source: str = "ergast",
+                 last_drop: str | None = None, data_source: str = "weekly_feed",
                  clock: Column | None = None):
         self.spark = spark
         self.raws = {n: upto(df, last_drop) for n, df in raws.items()}

@@ -21,8 +21,9 @@ from paddock.operators.merge import delete_where, update_where
 from paddock.plans import jobs
 from paddock.plans.ingest import (BUCKET_COL, ingest_entity, processed_columns,
                                   read_processed)
+from paddock.plans import pipeline
 from paddock.plans.pipeline import (PRESENTATION_INPUTS, Layout, counts_frame,
-                                    process_drop, replay, table_counts)
+                                    replay, table_counts)
 from paddock.plans.presentation import (CALCULATED_COLUMNS,
                                         RACE_RESULT_COLUMNS)
 from paddock.session import new_work_root
@@ -185,7 +186,7 @@ def affected_seasons(spark: SparkSession, root: str,
     return jobs.drop_state(spark, root, d).affected_seasons(d)
 
 
-def process_drop_job(spark: SparkSession, root: str,
+def process_drop(spark: SparkSession, root: str,
                      file_date: str | None = None) -> DataFrame:
     """Process one drop after the earlier ones; row counts of all tables."""
     dates = all_drop_dates(spark, root)
@@ -193,7 +194,7 @@ def process_drop_job(spark: SparkSession, root: str,
     raws = jobs.raw_tables(spark, root)
     layout = Layout(new_work_root(spark, "process-drop"))
     replay(spark, raws, layout, [x for x in dates if x < d], DATA_SOURCE)
-    process_drop(spark, raws, layout, d, DATA_SOURCE)
+    pipeline.process_drop(spark, raws, layout, d, DATA_SOURCE)
     return table_counts(spark, layout)
 
 

@@ -49,7 +49,7 @@ def pit_stop_windows(stops: DataFrame, races: DataFrame) -> DataFrame:
 
 def stream_pit_stop_windows(spark: SparkSession, landing_root: str,
                             races_raw: DataFrame, work_root: str,
-                            data_source: str = "ergast") -> DataFrame:
+                            data_source: str = "weekly_feed") -> DataFrame:
     """Consume landed pit-stop drops; maintain hourly windows per race day."""
     entity = ENTITIES["pit_stops"]
     stops_path = f"{work_root}/processed/pit_stops"
@@ -94,7 +94,7 @@ def race_leaders(laps: DataFrame) -> DataFrame:
 
 
 def stream_race_leaders(spark: SparkSession, landing_root: str, work_root: str,
-                        data_source: str = "ergast",
+                        data_source: str = "weekly_feed",
                         bucket_width: int = RACE_BUCKET_WIDTH) -> DataFrame:
     """Consume landed lap-time drops; keep each race's current leader."""
     entity = ENTITIES["lap_times"]

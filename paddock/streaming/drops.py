@@ -73,7 +73,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, entity: Entity,
 
 def start_entity_stream(spark: SparkSession, landing_root: str, entity: str,
                         table_path: str, checkpoint: str,
-                        data_source: str = "ergast",
+                        data_source: str = "weekly_feed",
                         available_now: bool = True) -> StreamingQuery:
     """Stream one entity's drops into its processed table."""
     ent = ENTITIES[entity]
@@ -98,7 +98,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def stream_results(spark: SparkSession, landing_root: str, work_root: str,
-                   data_source: str = "ergast") -> DataFrame:
+                   data_source: str = "weekly_feed") -> DataFrame:
     """Consume every landed results drop; return the processed table."""
     table = f"{work_root}/processed/results"
     q = start_entity_stream(spark, landing_root, "results", table,
@@ -108,7 +108,7 @@ def stream_results(spark: SparkSession, landing_root: str, work_root: str,
 
 
 def stream_all(spark: SparkSession, landing_root: str, work_root: str,
-               data_source: str = "ergast") -> dict[str, str]:
+               data_source: str = "weekly_feed") -> dict[str, str]:
     """One stream per entity, each with its own checkpoint; run until caught up."""
     paths = {}
     queries = []
