@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.entities import DROP_COL, ENTITIES, Entity
+from paddock.operators.dedupe import split_conflicts
 from paddock.functions.columns import with_lineage
 
 
@@ -28,7 +29,11 @@ def upto(df: DataFrame, last_drop: str | None) -> DataFrame:
 
 def latest_per_key(df: DataFrame, keys: Sequence[str],
                    extra_order: Sequence[Column] = ()) -> DataFrame:
-    """Row of the latest drop per key ("last write wins")."""
+    """Row of the latest drop per key ("last write wins").
+
+    ``row_number() = 1`` lets Spark cut each key to one row per task before
+    the shuffle, so a key repeated across many drops is thinned map-side.
+    """
     tie_break = [F.col(c).asc_nulls_last() for c in df.columns
                  if c not in keys and c != DROP_COL]
     w = Window.partitionBy(*keys).orderBy(F.col(DROP_COL).desc(),
@@ -40,30 +45,31 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
 def clean_drop_rows(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """Rows each drop may load, and the rows it must hold back.
 
-    Results keep the lowest ``resultId`` per race and driver; the other
-    facts hold back keys that arrive with differing rows in one drop.
-    Dimensions are promised conflict-free per drop; any conflict is still
-    held back rather than resolved arbitrarily.
+    Exact repeats count once.  Results keep the lowest ``resultId`` per race
+    and driver; the other entities hold back keys that arrive with
+    differing rows in one drop.  Returns ``(clean, held)`` with the raw
+    columns, one clean row per key and drop.
+
+    Every step is an aggregation with a map-side partial stage: copies of a
+    row collapse before the first shuffle, and the per-key work is a
+    ``min``/``max`` over structs, so a hot key or a large group of copies
+    never lands whole on one task.
     """
     keys = list(entity.raw_keys)
+    group = [*keys, DROP_COL]
     lowest = entity.extra.get("keep_lowest")
     if lowest:
-        distinct = raw.repartition(*keys).dropDuplicates()
-        w = Window.partitionBy(*keys, DROP_COL).orderBy(
-            F.col(lowest).asc_nulls_last(),
-            *[F.col(c).asc_nulls_last() for c in raw.columns
-              if c not in keys and c != DROP_COL and c != lowest])
-        kept = (distinct.withColumn("_rn", F.row_number().over(w))
-                .where(F.col("_rn") == 1).drop("_rn"))
-        return kept, raw.limit(0)
-    # Partition on the key alone: it clusters (key, drop) groups and exact
-    # repeats too, so dedupe, conflict count and latest-drop pick share it.
-    distinct = raw.repartition(*keys).dropDuplicates()
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*keys, DROP_COL))
-    annotated = distinct.withColumn("_versions", versions)
-    clean = annotated.where(F.col("_versions") == 1).drop("_versions")
-    held = annotated.where(F.col("_versions") > 1).drop("_versions")
-    return clean, held
+        cols = raw.columns
+        others = [c for c in cols if c not in group]
+        distinct = raw.dropDuplicates()
+        # NULL ids sort last: the struct leads with an is-null flag
+        order = [F.col(lowest).isNull().alias("_null"), lowest,
+                 *[c for c in others if c != lowest]]
+        picked = distinct.groupBy(*group).agg(F.min(F.struct(*order)).alias("_row"))
+        clean = picked.select(*[F.col(f"_row.{c}").alias(c) if c in others
+                                else F.col(c) for c in cols])
+        return clean, raw.limit(0)
+    return split_conflicts(raw, keys)
 
 
 def to_stored(df: DataFrame, entity: Entity, data_source: str,
