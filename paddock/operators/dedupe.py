@@ -20,15 +20,6 @@ def exact_distinct(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
-    cond = None
-    for c in keys:
-        e = df[c].eqNullSafe(k[f"_k_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(k, cond, "left_semi")
-
-
 def split_conflicts(df: DataFrame, keys: Sequence[str],
                     within: Sequence[str] = (DROP_COL,)
                     ) -> tuple[DataFrame, DataFrame]:
@@ -38,20 +29,18 @@ def split_conflicts(df: DataFrame, keys: Sequence[str],
     the same drop is held back: those distinct rows form the quarantine,
     and the key is loaded from that drop by neither of them.
 
-    Both steps are aggregations with a map-side partial stage, so copies
-    collapse before the shuffle and a hot key is never one task's burden.
-    Returns ``(clean, quarantined)`` with the input's columns.
+    Copies collapse first, in a hash aggregate with a map-side partial
+    stage, so a large group of copies never reaches one task whole.  The
+    distinct rows are then hash-partitioned by the key alone; the version
+    count per (key, drop) and any later per-key window reuse that
+    partitioning without another shuffle.  Returns ``(clean, quarantined)``.
     """
     group = [*keys, *within]
-    cols = df.columns
-    others = [c for c in cols if c not in group]
-    distinct = df.dropDuplicates()
-    row = F.max(F.struct(*others)) if others else F.lit(None)
-    versions = distinct.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_versions"), row.alias("_row"))
-    clean = versions.where(F.col("_versions") == 1).select(
-        *[F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in cols])
-    held = _null_safe_semi(distinct, versions.where(F.col("_versions") > 1), group)
+    distinct = df.dropDuplicates().repartition(*keys)
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*group))
+    annotated = distinct.withColumn("_versions", versions)
+    clean = annotated.where(F.col("_versions") == 1).drop("_versions")
+    held = annotated.where(F.col("_versions") > 1).drop("_versions")
     return clean, held
 
 

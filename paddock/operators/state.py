@@ -50,25 +50,22 @@ def clean_drop_rows(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFram
     differing rows in one drop.  Returns ``(clean, held)`` with the raw
     columns, one clean row per key and drop.
 
-    Every step is an aggregation with a map-side partial stage: copies of a
-    row collapse before the first shuffle, and the per-key work is a
-    ``min``/``max`` over structs, so a hot key or a large group of copies
-    never lands whole on one task.
+    Copies collapse map-side before the first shuffle; the rows are then
+    partitioned by key once, and every per-key step after that (including
+    ``latest_per_key``) runs without another exchange.
     """
     keys = list(entity.raw_keys)
-    group = [*keys, DROP_COL]
     lowest = entity.extra.get("keep_lowest")
     if lowest:
-        cols = raw.columns
-        others = [c for c in cols if c not in group]
-        distinct = raw.dropDuplicates()
-        # NULL ids sort last: the struct leads with an is-null flag
-        order = [F.col(lowest).isNull().alias("_null"), lowest,
-                 *[c for c in others if c != lowest]]
-        picked = distinct.groupBy(*group).agg(F.min(F.struct(*order)).alias("_row"))
-        clean = picked.select(*[F.col(f"_row.{c}").alias(c) if c in others
-                                else F.col(c) for c in cols])
-        return clean, raw.limit(0)
+        distinct = raw.dropDuplicates().repartition(*keys)
+        others = [c for c in raw.columns if c not in keys and c != DROP_COL
+                  and c != lowest]
+        w = Window.partitionBy(*keys, DROP_COL).orderBy(
+            F.col(lowest).asc_nulls_last(),
+            *[F.col(c).asc_nulls_last() for c in others])
+        kept = (distinct.withColumn("_rn", F.row_number().over(w))
+                .where(F.col("_rn") == 1).drop("_rn"))
+        return kept, raw.limit(0)
     return split_conflicts(raw, keys)
 
 
