@@ -162,33 +162,70 @@ def _with_race_date(results: DataFrame, races_dated: DataFrame) -> DataFrame:
 
 
 def points_progression(results: DataFrame, races_dated: DataFrame) -> DataFrame:
-    """Running season total per driver, race by race.
+    """Running season total per driver, race by race (race date, then id).
 
-    The window is one driver's season (about twenty rows), ordered by race
-    date then race id; NULL points add nothing.
+    A driver's season can be long, so the running sum is built in two
+    levels: month totals are prefix-summed over a driver-season's months
+    (a dozen rows), and each month adds its own running sum on top.  No
+    window ever holds more than one driver-month.  NULL points add nothing.
     """
-    df = _with_race_date(results, races_dated)
-    w = (Window.partitionBy("driver_id", "race_year")
-         .orderBy("race_day", "race_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    pts = F.coalesce(F.col("points").cast("double"), F.lit(0.0))
-    return df.select("race_id", "driver_id", "race_year",
-                     F.sum(pts).over(w).alias("cumulative_points"))
+    df = _with_race_date(results, races_dated).withColumn(
+        "_pts", F.coalesce(F.col("points").cast("double"), F.lit(0.0))
+    ).withColumn("_month", F.trunc("race_day", "month"))
+    season = ["driver_id", "race_year"]
+    months = df.groupBy(*season, "_month").agg(F.sum("_pts").alias("_month_pts"))
+    before = (Window.partitionBy(*season).orderBy(F.col("_month").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    months = months.withColumn(
+        "_offset", F.coalesce(F.sum("_month_pts").over(before), F.lit(0.0)))
+    within = (Window.partitionBy(*season, "_month")
+              .orderBy(F.col("race_day").asc_nulls_first(), "race_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = df.withColumn("_run", F.sum("_pts").over(within))
+    out = running.join(months, [*season, "_month"], "left")
+    return out.select("race_id", "driver_id", "race_year",
+                      (F.coalesce(F.col("_offset"), F.lit(0.0)) + F.col("_run"))
+                      .alias("cumulative_points"))
 
 
 def rolling_form(results: DataFrame, races_dated: DataFrame,
                  window_races: int = 5) -> DataFrame:
     """Mean points over a driver's last ``window_races`` results.
 
-    The frame is bounded (four rows back), so each row costs constant
-    work; the partition is one driver's career, at most a few hundred
-    races.
+    Careers are split into month blocks.  Each block is computed on its
+    own, preceded by a *halo*: the last ``window_races - 1`` results before
+    it, taken from the tails of the preceding blocks (every block holds at
+    least one result, so that many blocks always suffice).  The windows
+    therefore never hold more than one block plus a few rows, whatever a
+    driver's career length.  NULL points are ignored by the mean.
     """
-    df = _with_race_date(results, races_dated)
-    w = (Window.partitionBy("driver_id").orderBy("race_day", "race_id")
-         .rowsBetween(-(window_races - 1), Window.currentRow))
-    return df.select("race_id", "driver_id",
-                     F.avg(F.col("points").cast("double")).over(w).alias("form"))
+    k = window_races - 1
+    df = _with_race_date(results, races_dated).withColumn(
+        "_block", F.trunc("race_day", "month"))
+    order = [F.col("race_day").asc_nulls_first(), F.col("race_id")]
+    desc_in_block = Window.partitionBy("driver_id", "_block").orderBy(
+        F.col("race_day").desc_nulls_last(), F.col("race_id").desc())
+    row = F.struct("race_day", "race_id", F.col("points").cast("double").alias("p"))
+    tails = (df.withColumn("_r", F.row_number().over(desc_in_block))
+             .where(F.col("_r") <= k)
+             .groupBy("driver_id", "_block")
+             .agg(F.collect_list(row).alias("_tail")))
+    prev = (Window.partitionBy("driver_id").orderBy(F.col("_block").asc_nulls_first())
+            .rowsBetween(-k, -1))
+    halos = tails.select(
+        "driver_id", "_block",
+        F.flatten(F.collect_list("_tail").over(prev)).alias("_halo"))
+    halo_rows = (halos.select("driver_id", "_block", F.explode("_halo").alias("h"))
+                 .select("driver_id", "_block", F.col("h.race_day").alias("race_day"),
+                         F.col("h.race_id").alias("race_id"),
+                         F.col("h.p").alias("_p"), F.lit(True).alias("_halo")))
+    own = df.select("driver_id", "_block", "race_day", "race_id",
+                    F.col("points").cast("double").alias("_p"),
+                    F.lit(False).alias("_halo"))
+    w = (Window.partitionBy("driver_id", "_block").orderBy(*order)
+         .rowsBetween(-k, Window.currentRow))
+    both = own.unionByName(halo_rows).withColumn("form", F.avg("_p").over(w))
+    return both.where(~F.col("_halo")).select("race_id", "driver_id", "form")
 
 
 def constructor_reliability(results: DataFrame, races: DataFrame) -> DataFrame:
