@@ -46,16 +46,41 @@ def count_sum_avg(df: DataFrame, keys: Sequence[str],
         F.avg(measure).cast("double").alias("avg_points"))
 
 
-def rank_over_aggregate(agg: DataFrame, order: Column, name: str,
-                        partition: Sequence[str] = ()) -> DataFrame:
-    """Rank groups already aggregated (and filtered).
-
-    Without a partition the window sees one row per group, so its single
-    task handles a compact input whatever the raw table size.
+def rank_over_aggregate(agg: DataFrame, order: str, name: str,
+                        partition: Sequence[str] = (),
+                        buckets: int = 64) -> DataFrame:
+    """``rank()`` by ``order`` descending (NULLs last), without one-task sorts.
+
+    The values are cut into ranges at approximate quantiles (a few dozen
+    cut points reach the driver, whatever the row count).  Each row's rank
+    is the number of rows in higher ranges, a prefix sum over per-range
+    counts (a tiny table), plus its rank inside its own range, a window
+    over one range.  Equal values always share a range, so ties share a
+    rank exactly as ``rank()`` gives.  ``partition`` ranks within groups.
     """
-    w = Window.partitionBy(*partition).orderBy(order) if partition \
-        else Window.orderBy(order)
-    return agg.withColumn(name, F.rank().over(w).cast("int"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({c for c in (agg.approxQuantile(order, probs, 0.001) or [])
+                   if c is not None})
+    v = F.col(order)
+    # range index counted from the top: values above every cut are range 0
+    idx = F.lit(0)
+    for c in cuts:
+        idx = idx + F.when(v <= F.lit(c), 1).otherwise(0)
+    ranged = agg.withColumn("_range", F.when(v.isNull(), F.lit(len(cuts) + 1))
+                            .otherwise(idx))
+    counts = ranged.groupBy(*partition, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    higher = (Window.partitionBy(*partition).orderBy("_range")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(higher), F.lit(0)))
+    local = Window.partitionBy(*partition, "_range").orderBy(v.desc_nulls_last())
+    ranked = ranged.withColumn("_local", F.rank().over(local))
+    offsets = counts.select(*[F.col(c).alias(f"_o_{c}") for c in (*partition, "_range")],
+                            "_before")
+    cond = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in (*partition, "_range")]
+    return (ranked.join(offsets, cond)
+            .withColumn(name, (F.col("_before") + F.col("_local")).cast("int"))
+            .drop("_range", "_local", "_before",
+                  *[f"_o_{c}" for c in (*partition, "_range")]))
 
 
 def top_k_by_rank(df: DataFrame, rank_col: str, k: int) -> DataFrame:

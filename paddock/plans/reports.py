@@ -24,12 +24,12 @@ def dominance(calculated: DataFrame, by: str, min_races: int,
     """Rank groups by average score among those with > ``min_races`` rows.
 
     The rank is taken after the threshold, over kept groups only.  The
-    aggregate is partial-aggregated before its shuffle, so the global rank
-    sees one row per group.
+    aggregate is partial-aggregated before its shuffle, and the rank is
+    spread over value ranges rather than sorted on one task.
     """
     agg = count_sum_avg(calculated, [by], SCORE)
     kept = agg.where(F.col("total_races") > min_races)
-    return rank_over_aggregate(kept, F.col("avg_points").desc(), rank_name)
+    return rank_over_aggregate(kept, "avg_points", rank_name)
 
 
 def dominance_by_era(calculated: DataFrame, by: str,
@@ -54,7 +54,7 @@ def dominance_by_era(calculated: DataFrame, by: str,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return rank_over_aggregate(out, F.col("avg_points").desc(), rank_name,
+    return rank_over_aggregate(out, "avg_points", rank_name,
                                partition=["era_start", "era_end"])
 
 
