@@ -406,3 +406,43 @@ def unmatched_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
         F.col("_team").isNull().alias("missing_constructor"))
     return out.where(F.col("missing_race") | F.col("missing_circuit")
                      | F.col("missing_driver") | F.col("missing_constructor"))
+
+
+def lap_overtakes(laps: DataFrame) -> DataFrame:
+    """Places gained and lost lap on lap, per race and driver.
+
+    Each timed lap is compared with the same driver's previous timed lap
+    in the race (by lap number); a lower position is places gained, a
+    higher one places lost.  The window is one driver's race.
+    """
+    w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    delta = F.lag("position").over(w) - F.col("position")
+    moves = laps.select("race_id", "driver_id", "lap", delta.alias("_d"))
+    return moves.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.coalesce(F.sum(F.when(F.col("_d") > 0, F.col("_d"))), F.lit(0))
+        .cast("long").alias("places_gained"),
+        F.coalesce(F.sum(F.when(F.col("_d") < 0, -F.col("_d"))), F.lit(0))
+        .cast("long").alias("places_lost"),
+        F.count_if(F.col("_d") != 0).cast("long").alias("position_changes"))
+
+
+def lap_time_consistency(laps: DataFrame, within_percent: int = 107) -> DataFrame:
+    """How even a driver's laps were in a race.
+
+    Per race and driver: the sample standard deviation of lap times, and
+    the share of timed laps within ``within_percent`` of the driver's best lap
+    (slow pit, safety-car and incident laps fall outside).  The best lap is
+    an aggregate joined back, so no window holds a race.  The comparison
+    is in integers, so a lap exactly at the limit counts.
+    """
+    timed = laps.where(F.col("milliseconds").isNotNull())
+    best = timed.groupBy("race_id", "driver_id").agg(
+        F.min("milliseconds").alias("_best"))
+    return (timed.join(best, ["race_id", "driver_id"])
+            .groupBy("race_id", "driver_id")
+            .agg(F.count(F.lit(1)).alias("laps_with_ms"),
+                 F.stddev_samp("milliseconds").alias("stddev_ms"),
+                 (F.count_if(F.col("milliseconds").cast("long") * 100
+                             <= F.col("_best").cast("long") * within_percent)
+                  / F.count(F.lit(1))).alias("share_near_best")))

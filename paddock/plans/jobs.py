@@ -334,3 +334,11 @@ def podium_model(spark: SparkSession, root: str, train_until: int = 2019,
     st = drop_state(spark, root)
     return model.podium_model(st.fact("results"), st.dimension("races"),
                               st.fact("qualifying"), train_until, score_season)
+
+
+def lap_overtakes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lap_overtakes(drop_state(spark, root).fact("lap_times"))
+
+
+def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lap_time_consistency(drop_state(spark, root).fact("lap_times"))
