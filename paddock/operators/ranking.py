@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import ensure_checkpoint_dir
+
 
 def points_and_wins(df: DataFrame, keys: Sequence[str],
                     points: str = "points",
@@ -57,7 +59,13 @@ def rank_over_aggregate(agg: DataFrame, order: str, name: str,
     counts (a tiny table), plus its rank inside its own range, a window
     over one range.  Equal values always share a range, so ties share a
     rank exactly as ``rank()`` gives.  ``partition`` ranks within groups.
+
+    The aggregate (one row per group) is checkpointed to the shared
+    checkpoint folder first, so the cut points and the ranks read it
+    instead of recomputing its upstream plan.
     """
+    ensure_checkpoint_dir(agg.sparkSession)
+    agg = agg.checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({c for c in (agg.approxQuantile(order, probs, 0.001) or [])
                    if c is not None})

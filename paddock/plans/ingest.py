@@ -80,15 +80,23 @@ def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
             write_full_refresh(spark, stored, path,
                                [entity.layout] if entity.layout else None)
         else:
-            held_count = held.count() if with_counts else 1
-            if held_count:
-                write_append(held, f"{processed_root}/_quarantine/{entity.name}",
-                             [DROP_COL])
-            bucketed = stored.withColumn(
-                BUCKET_COL, race_bucket("race_id", bucket_width))
-            # the bucket is a function of race_id, which every fact key holds
-            upsert_table(spark, bucketed, path, list(entity.keys), BUCKET_COL,
-                         partition_from_key=True)
+            # clean and held rows come from one cleaning pass: keep it for
+            # the quarantine check, the quarantine write and the upsert
+            clean = clean.persist()
+            held = held.persist()
+            try:
+                held_count = held.count()
+                if held_count:
+                    write_append(held, f"{processed_root}/_quarantine/{entity.name}",
+                                 [DROP_COL])
+                bucketed = stored_rows(entity, clean, data_source).withColumn(
+                    BUCKET_COL, race_bucket("race_id", bucket_width))
+                # the bucket is a function of race_id, which every fact key holds
+                upsert_table(spark, bucketed, path, list(entity.keys), BUCKET_COL,
+                             partition_from_key=True)
+            finally:
+                clean.unpersist()
+                held.unpersist()
     total = 0
     if with_counts and table_exists(spark, path):
         total = spark.read.parquet(path).count()

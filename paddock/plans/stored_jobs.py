@@ -64,7 +64,8 @@ def ingest_entity_job(spark: SparkSession, root: str, name: str,
     dates = [d] if entity.mode == "replace" else [
         x for x in drop_dates(raw) if x <= d]
     for x in dates:
-        ingest_entity(spark, raw, entity, x, data_source, layout.processed)
+        ingest_entity(spark, raw, entity, x, data_source, layout.processed,
+                      with_counts=False)
     if not tables.table_exists(spark, layout.table(name)):
         st = jobs.drop_state(spark, root)
         empty = st.fact(name) if entity.mode == "upsert" else st.dimension(name)

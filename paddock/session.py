@@ -54,3 +54,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a storing job, under the shared root."""
     return f"{checkpoint_root(spark)}/paddock/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder of the session."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
