@@ -16,6 +16,7 @@ replaying an old drop after a newer one would undo corrections.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,17 +62,25 @@ def drop_exists(raws: dict[str, DataFrame], file_date: str) -> bool:
 
 def transform_drop(spark: SparkSession, layout: Layout, file_date: str,
                    clock: Column | None = None) -> list:
-    """Update the presentation tables from one ingested drop."""
+    """Update the presentation tables from one ingested drop.
+
+    Race results go first; the standings refresh (which reads them) and the
+    calculated merge (which reads the processed tables) are independent, so
+    their jobs are submitted concurrently.
+    """
     presentation.update_race_results(spark, layout.processed,
                                      layout.table("race_results"), file_date,
                                      clock)
-    seasons = presentation.refresh_standings(
-        spark, layout.table("race_results"), layout.table("driver_standings"),
-        layout.table("constructor_standings"), file_date)
-    presentation.update_calculated(spark, layout.processed,
-                                   layout.table("calculated_race_results"),
-                                   file_date, clock)
-    return seasons
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        seasons = pool.submit(
+            presentation.refresh_standings, spark, layout.table("race_results"),
+            layout.table("driver_standings"), layout.table("constructor_standings"),
+            file_date)
+        calculated = pool.submit(
+            presentation.update_calculated, spark, layout.processed,
+            layout.table("calculated_race_results"), file_date, clock)
+        calculated.result()
+        return seasons.result()
 
 
 PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.merge import semi_join_keys
+from paddock.session import ensure_checkpoint_dir
 from paddock.operators.ranking import (count_sum_avg, rank_over_aggregate,
                                        top_k_by_rank)
 
@@ -92,13 +93,21 @@ def trend(calculated: DataFrame, by: str, ranked: DataFrame,
         .select("race_year", by, "total_races", "total_points", "avg_points")
 
 
+def _reusable(calculated: DataFrame) -> DataFrame:
+    """Checkpoint rows read twice (ranking and trend) to the shared folder."""
+    ensure_checkpoint_dir(calculated.sparkSession)
+    return calculated.checkpoint(eager=True)
+
+
 def top_driver_trend(calculated: DataFrame, k: int = 10,
                      min_races: int = 50) -> DataFrame:
+    calculated = _reusable(calculated)
     return trend(calculated, "driver_name",
                  dominant_drivers(calculated, min_races), "driver_rank", k)
 
 
 def top_team_trend(calculated: DataFrame, k: int = 5,
                    min_races: int = 100) -> DataFrame:
+    calculated = _reusable(calculated)
     return trend(calculated, "team_name",
                  dominant_teams(calculated, min_races), "team_rank", k)
