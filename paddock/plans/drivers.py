@@ -164,10 +164,6 @@ def compare_seasons(standings: DataFrame, year_a: int = 2018,
     return a.join(b, cond, how).select(*cols_a, *cols_b)
 
 
-def standings_view_rows(standings: DataFrame) -> list[str]:
-    return ["race_year", "driver_name", "team", "total_points", "wins", "rank"]
-
-
 def filter_expr(df: DataFrame, predicate: str | Column) -> DataFrame:
     """Filter by SQL text or a Column (conjunctions, disjunctions, ranges)."""
     return df.where(predicate)

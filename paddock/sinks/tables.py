@@ -226,21 +226,6 @@ def _in_partitions(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     return df.where(_partition_cond(col, values))
 
 
-def rewrite_table(spark: SparkSession, new_rows: DataFrame, path: str,
-                  partition_col: str | None,
-                  touched: Sequence | None = None) -> DataFrame:
-    """Store ``new_rows`` as the table's new contents for the touched part.
-
-    With a partition column and a list of touched partitions, only those
-    are replaced; otherwise the whole table is.
-    """
-    if partition_col and touched is not None:
-        return replace_partitions(spark, new_rows, path, [partition_col],
-                                  touched)
-    return write_full_refresh(spark, new_rows, path,
-                              [partition_col] if partition_col else None)
-
-
 # -- catalog-facing sinks ------------------------------------------------------
 
 def write_managed_table(df: DataFrame, name: str) -> None:

@@ -118,3 +118,20 @@ def test_read_raw_types_and_drop_filter_pushdown(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(file_date), EqualTo(file_date,2021-03-28)]" in plan
     assert df.count() == 1
+
+
+def test_small_helpers(spark):
+    from paddock.functions.columns import composite_key, move_column_last
+    from paddock.plans.drivers import filter_expr
+    from paddock.sources.files import scan_json_inferred
+    df = spark.createDataFrame([(1, "a", None), (2, "b", "x")], "k int, s string, t string")
+    assert move_column_last(df, "k").columns == ["s", "t", "k"]
+    keys = [r[0] for r in df.select(composite_key("k", "s", "t")).orderBy("k").collect()]
+    assert keys == ["1-a", "2-b-x"]                        # NULL parts are skipped
+    assert filter_expr(df, "(k = 1 AND s = 'a') OR t = 'x'").count() == 2
+    folder = tempfile.mkdtemp(prefix="inferred-")
+    with open(os.path.join(folder, "d.json"), "w") as f:
+        f.write('{"b": "2021-03-01", "a": 7}\n{"b": "x", "a": 8}\n')
+    inferred = scan_json_inferred(spark, folder)
+    assert inferred.columns == ["a", "b"]                  # fields sorted by name
+    assert dict(inferred.dtypes) == {"a": "bigint", "b": "string"}
