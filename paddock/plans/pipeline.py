@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 
 from paddock.entities import DROP_COL, ENTITIES, RACE_BUCKET_WIDTH
 from paddock.plans import presentation
+from paddock.functions.columns import race_bucket
 from paddock.plans.ingest import LoadCounts, ingest_all
 from paddock.sinks.tables import table_exists
 
@@ -61,7 +62,7 @@ def drop_exists(raws: dict[str, DataFrame], file_date: str) -> bool:
 
 
 def transform_drop(spark: SparkSession, layout: Layout, file_date: str,
-                   clock: Column | None = None) -> list:
+                   clock: Column | None = None, buckets: list | None = None) -> list:
     """Update the presentation tables from one ingested drop.
 
     Race results go first; the standings refresh (which reads them) and the
@@ -70,7 +71,7 @@ def transform_drop(spark: SparkSession, layout: Layout, file_date: str,
     """
     presentation.update_race_results(spark, layout.processed,
                                      layout.table("race_results"), file_date,
-                                     clock)
+                                     clock, buckets)
     with ThreadPoolExecutor(max_workers=2) as pool:
         seasons = pool.submit(
             presentation.refresh_standings, spark, layout.table("race_results"),
@@ -78,7 +79,7 @@ def transform_drop(spark: SparkSession, layout: Layout, file_date: str,
             file_date)
         calculated = pool.submit(
             presentation.update_calculated, spark, layout.processed,
-            layout.table("calculated_race_results"), file_date, clock)
+            layout.table("calculated_race_results"), file_date, clock, buckets)
         calculated.result()
         return seasons.result()
 
@@ -98,10 +99,18 @@ def process_drop(spark: SparkSession, raws: dict[str, DataFrame], layout: Layout
         return None
     counts = ingest_all(spark, raws, file_date, data_source, layout.processed,
                         bucket_width, with_counts=False)
-    transform_drop(spark, layout, file_date)
+    transform_drop(spark, layout, file_date,
+                   buckets=drop_buckets(raws["results"], file_date, bucket_width))
     return counts
 
 
+def drop_buckets(results_raw: DataFrame, file_date: str, bucket_width: int) -> list:
+    """Race buckets a results drop touches (a short list of partition ids)."""
+    rows = (results_raw.where(F.col(DROP_COL) == F.lit(file_date))
+            .select(race_bucket("raceId", bucket_width).alias("b")).distinct().collect())
+    return [r[0] for r in rows]
+
+
 def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Row count of every stored table (0 for a table not yet created)."""
     rows = []

@@ -273,13 +273,27 @@ def affected_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
 
 # -- applying one drop to stored tables ----------------------------------------
 
+def drop_results(spark: SparkSession, processed: str, file_date: str,
+                 buckets: Sequence | None = None) -> DataFrame:
+    """Stored results written by one drop.
+
+    With the drop's race buckets given, the scan reads only those
+    partitions, so a weekly update costs the drop, not the whole table.
+    """
+    from paddock.plans.ingest import BUCKET_COL
+    df = spark.read.parquet(f"{processed}/results")
+    if buckets is not None:
+        df = df.where(_partition_cond(BUCKET_COL, list(buckets)))
+    return df.where(F.col(DROP_COL) == F.lit(file_date)).drop(BUCKET_COL)
+
+
 def update_race_results(spark: SparkSession, processed: str, out_path: str,
-                        file_date: str, clock: Column | None = None) -> None:
+                        file_date: str, clock: Column | None = None,
+                        buckets: Sequence | None = None) -> None:
     """Upsert one drop's widened results into stored race results."""
     from paddock.plans.ingest import read_processed
     stamp = clock if clock is not None else F.current_timestamp()
-    res = read_processed(spark, processed, "results") \
-        .where(F.col(DROP_COL) == F.lit(file_date))
+    res = drop_results(spark, processed, file_date, buckets)
     wide = widen_results(res, read_processed(spark, processed, "races"),
                          read_processed(spark, processed, "circuits"),
                          read_processed(spark, processed, "drivers"),
@@ -308,7 +322,8 @@ def refresh_standings(spark: SparkSession, race_results_path: str,
 
 
 def update_calculated(spark: SparkSession, processed: str, out_path: str,
-                      file_date: str, clock: Column | None = None) -> None:
+                      file_date: str, clock: Column | None = None,
+                      buckets: Sequence | None = None) -> None:
     """Column-wise merge of one drop's top-ten finishes.
 
     Creates the table if absent, updates position, points and score of
@@ -317,8 +332,7 @@ def update_calculated(spark: SparkSession, processed: str, out_path: str,
     """
     from paddock.plans.ingest import read_processed
     stamp = (clock if clock is not None else F.current_timestamp()).cast("timestamp")
-    res = read_processed(spark, processed, "results") \
-        .where(F.col(DROP_COL) == F.lit(file_date))
+    res = drop_results(spark, processed, file_date, buckets)
     cand = calculated_candidates(
         res, read_processed(spark, processed, "races"),
         read_processed(spark, processed, "drivers"),
