@@ -2,9 +2,9 @@
 
 Two ways to the same tables:
 
-* ``*_state`` functions state the tables after a sequence of drops in one
-  Spark plan over the raw drop tables (no intermediate storage).  Reports
-  and analytics read these.
+* ``DropState`` states the tables after a sequence of drops in one Spark
+  plan over the raw drop tables (no intermediate storage).  Reports and
+  analytics read these.
 * ``update_*`` functions apply one drop to stored tables, rewriting only
   what the drop touched.  ``paddock.plans.pipeline`` drives them.
 """
