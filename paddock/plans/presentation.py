@@ -20,7 +20,7 @@ from paddock.entities import DROP_COL, ENTITIES
 from paddock.functions.columns import score_from_position
 from paddock.operators.merge import anti_join_keys, upsert_columns
 from paddock.operators.ranking import points_and_wins, rank_by_points_then_wins
-from paddock.operators.state import (clean_drop_rows, dimension_as_of,
+from paddock.operators.state import (clean_drop_rows, effective_drops,
                                      latest_per_key, upto)
 from paddock.plans.ingest import shape
 from paddock.sinks.tables import (_partition_cond, read_table, replace_partitions,
@@ -48,65 +48,80 @@ TOP_TEN = (1, 10)
 
 # -- shared widening ---------------------------------------------------------
 
+DIM_TAGS = {"races": "_drop_races", "circuits": "_drop_circuits",
+            "drivers": "_drop_drivers", "constructors": "_drop_constructors"}
+
+
+def _tag(tagged: bool, name: str) -> list:
+    """Join column pairing a result with the drop of one dimension."""
+    return [DIM_TAGS[name]] if tagged else []
+
+
 def _dims(races: DataFrame, circuits: DataFrame | None, drivers: DataFrame,
-          constructors: DataFrame, tag: Sequence[str]):
-    r = races.select("race_id", *tag, "race_year",
+          constructors: DataFrame, tagged: bool):
+    def drop_col(name):
+        return [F.col(DROP_COL).alias(DIM_TAGS[name])] if tagged else []
+
+    r = races.select("race_id", *drop_col("races"), "race_year",
                      F.col("name").alias("race_name"),
                      F.col("race_timestamp").alias("race_date"),
                      "circuit_id")
     c = None if circuits is None else circuits.select(
-        "circuit_id", *tag, F.col("location").alias("circuit_location"))
-    d = drivers.select("driver_id", *tag,
+        "circuit_id", *drop_col("circuits"), F.col("location").alias("circuit_location"))
+    d = drivers.select("driver_id", *drop_col("drivers"),
                        F.col("name").alias("driver_name"),
                        F.col("number").alias("driver_number"),
                        F.col("nationality").alias("driver_nationality"))
-    k = constructors.select("constructor_id", *tag,
+    k = constructors.select("constructor_id", *drop_col("constructors"),
                             F.col("name").alias("team"))
     return r, c, d, k
 
 
 def widen_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                   drivers: DataFrame, constructors: DataFrame,
-                  created_date: Column, tag: Sequence[str] = ()) -> DataFrame:
+                  created_date: Column, tagged: bool = False) -> DataFrame:
     """Results inner-joined to race, circuit, driver and team.
 
     Results with a NULL or unknown reference drop out, as inner joins do.
-    ``tag`` names extra join columns that pair each result with the
-    dimension version loaded at its drop.  Dimensions are joined without
-    hints: the planner broadcasts them only when their measured size is
-    under the broadcast threshold, and shuffles otherwise.
+    With ``tagged``, each result carries the drop of every dimension loaded
+    at its own drop, and each dimension is joined on (id, drop): all drops
+    of a dimension are read once, none is copied per result drop.
+    Dimensions are joined without hints: the planner broadcasts them only
+    when their measured size is under the broadcast threshold.
     """
-    r, c, d, k = _dims(races, circuits, drivers, constructors, tag)
-    res = results.select("race_id", "driver_id", "constructor_id", *tag,
+    r, c, d, k = _dims(races, circuits, drivers, constructors, tagged)
+    tags = [DIM_TAGS[n] for n in DIM_TAGS] if tagged else []
+    res = results.select("race_id", "driver_id", "constructor_id", *tags,
                          "grid", "fastest_lap",
                          F.col("time").alias("race_time"), "points",
                          "position", DROP_COL)
-    out = (res.join(r, ["race_id", *tag])
-           .join(c, ["circuit_id", *tag])
-           .join(d, ["driver_id", *tag])
-           .join(k, ["constructor_id", *tag]))
+    out = (res.join(r, ["race_id", *_tag(tagged, "races")])
+           .join(c, ["circuit_id", *_tag(tagged, "circuits")])
+           .join(d, ["driver_id", *_tag(tagged, "drivers")])
+           .join(k, ["constructor_id", *_tag(tagged, "constructors")]))
     return out.select(*[c_ for c_ in RACE_RESULT_COLUMNS if c_ != "created_date"],
                       created_date.cast("timestamp").alias("created_date"))
 
 
 def calculated_candidates(results: DataFrame, races: DataFrame,
                           drivers: DataFrame, constructors: DataFrame,
-                          tag: Sequence[str] = ()) -> DataFrame:
+                          tagged: bool = False) -> DataFrame:
     """Results joined to race, driver and team (circuits are not needed)."""
-    r, _, d, k = _dims(races, None, drivers, constructors, tag)
-    res = results.select("race_id", "driver_id", "constructor_id", *tag,
+    r, _, d, k = _dims(races, None, drivers, constructors, tagged)
+    tr, td, tk = _tag(tagged, "races"), _tag(tagged, "drivers"), _tag(tagged, "constructors")
+    res = results.select("race_id", "driver_id", "constructor_id", *tr, *td, *tk,
                          "position", "points", DROP_COL)
-    out = (res.join(r.select("race_id", *tag, "race_year"), ["race_id", *tag])
-           .join(d.select("driver_id", *tag, "driver_name"), ["driver_id", *tag])
-           .join(k.select("constructor_id", *tag,
+    out = (res.join(r.select("race_id", *tr, "race_year"), ["race_id", *tr])
+           .join(d.select("driver_id", *td, "driver_name"), ["driver_id", *td])
+           .join(k.select("constructor_id", *tk,
                           F.col("team").alias("team_name")),
-                 ["constructor_id", *tag]))
+                 ["constructor_id", *tk]))
     in_top = F.coalesce(F.col("position").between(*TOP_TEN), F.lit(False))
     return out.select(
         "driver_id", "race_id", "race_year", "team_name", "driver_name",
         "position", F.col("points").cast("int").alias("points"),
         score_from_position("position").alias("calculated_points"),
-        in_top.alias("in_top_ten"), DROP_COL, *tag)
+        in_top.alias("in_top_ten"), DROP_COL)
 
 
 # -- state after drops (one plan) --------------------------------------------
@@ -174,19 +189,23 @@ class DropState:
         from paddock.plans.ingest import stored_rows
         return stored_rows(entity, clean, self.data_source, self.clock)
 
-    def dimension_for_drops(self, name: str, fact_drops: Sequence[str]) -> DataFrame:
-        """Dimension versions tagged with the fact drop (``as_of``) they serve."""
-        entity = ENTITIES[name]
-        tagged = dimension_as_of(self.spark, self.raws[name], entity,
-                                 fact_drops, self.drops(name))
-        return shape(entity, tagged)
-
     def _tagged_inputs(self):
-        self.prefetch(["results", "races", "circuits", "drivers", "constructors"])
+        """Each drop's results, tagged with the drop of every dimension
+        loaded at that drop; the dimensions with all their drops."""
+        self.prefetch(["results", *DIM_TAGS])
         fact_drops = self.drops("results")
-        res = self.fact_drop_rows("results").withColumn("as_of", F.col(DROP_COL))
-        dims = {n: self.dimension_for_drops(n, fact_drops)
-                for n in ("races", "circuits", "drivers", "constructors")}
+        res = self.fact_drop_rows("results")
+        for name, col in DIM_TAGS.items():
+            mapping = effective_drops(fact_drops, self.drops(name))
+            m = self.spark.createDataFrame(
+                mapping or [("", "")], f"_fact_drop string, {col} string")
+            # one row per drop date: a bounded table, broadcast
+            res = res.join(F.broadcast(m), res[DROP_COL] == m["_fact_drop"]) \
+                .drop("_fact_drop")
+        dims = {}
+        for name in DIM_TAGS:
+            clean, _ = clean_drop_rows(self.raws[name], ENTITIES[name])
+            dims[name] = shape(ENTITIES[name], clean)
         return res, dims
 
     def race_results(self) -> DataFrame:
@@ -199,7 +218,7 @@ class DropState:
         res, dims = self._tagged_inputs()
         wide = widen_results(res, dims["races"], dims["circuits"],
                              dims["drivers"], dims["constructors"],
-                             self.clock, tag=["as_of"])
+                             self.clock, tagged=True)
         return latest_per_key(wide, ["race_id", "driver_id"]) \
             .select(*RACE_RESULT_COLUMNS)
 
@@ -220,7 +239,7 @@ class DropState:
         """
         res, dims = self._tagged_inputs()
         cand = calculated_candidates(res, dims["races"], dims["drivers"],
-                                     dims["constructors"], tag=["as_of"])
+                                     dims["constructors"], tagged=True)
         keys = ["driver_id", "race_id"]
         w = Window.partitionBy(*keys).orderBy(DROP_COL)
         deletes = F.sum(F.when(~F.col("in_top_ten"), 1).otherwise(0)).over(
