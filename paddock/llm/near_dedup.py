@@ -100,6 +100,17 @@ def shingle_profiles(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
     return docs.mapInPandas(profile, f"id {kind}, n_shingles bigint, set_key binary, buckets array<bigint>")
 
 
+def pack(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, which still tell the shingles of two texts apart."""
+    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def full_sets(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
     """(node, signature, shingles) of each text of ``docs`` (id, text)."""
 
@@ -108,7 +119,7 @@ def full_sets(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         for batch in batches:
             found = [shingle_set(text, hashes, rule.width) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["id"], "signature": [hasher.signature(s).tobytes() for s in found],
-                                "shingles": [s.tobytes() for s in found]})
+                                "shingles": [pack(s) for s in found]})
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInPandas(sets, f"node {kind}, signature binary, shingles binary")
@@ -155,7 +166,7 @@ def _links(members: DataFrame, sets: DataFrame, rule: NearDuplicates) -> DataFra
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         signatures = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(len(group), rule.size)
         found = links_in_group(group["node"].to_numpy(), pd.factorize(group["grp"])[0], signatures,
-                               [np.frombuffer(s, np.uint64) for s in group["shingles"]],
+                               [unpack(s) for s in group["shingles"]],
                                int(group["bucket"].iloc[0]) >> BAND_SHIFT, rule)
         return pd.DataFrame(found, columns=["a", "b"])
 
