@@ -85,11 +85,13 @@ def repeated_spans(docs: DataFrame, window: int = 3) -> DataFrame:
 
     ``docs`` has the columns id and text; ``print`` is the text's 64-bit hash.
     """
-    found = _fingerprints(docs, window)
+    found = store(_fingerprints(docs, window), "fingerprints")
     repeated = store(found.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1").drop("n"),
                      "repeated-fingerprints")
     rows = store(found.join(repeated, "fingerprint", "left_semi"), "repeated-lines")
-    first = rows.groupBy("fingerprint").agg(F.min(F.struct("id", "print", "place", "around")).alias("first"))
+    # Stored, so that the join below can split the rows of a very common fingerprint.
+    first = store(rows.groupBy("fingerprint").agg(F.min(F.struct("id", "print", "place", "around")).alias("first")),
+                  "first-lines")
     own = F.struct("id", "print", "place")
     before = _agreeing([window - 1 - i for i in range(window)])
     after = _agreeing([window + 2 + i for i in range(window)])
