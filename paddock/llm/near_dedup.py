@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiles = store(shingle_profiles(docs, rule), "shingle-profiles")
-    classes = profiles.filter("n_shingles > 0 and id is not null").groupBy("set_key").agg(F.min("id").alias("node"))
+    classes = store(profiles.filter("n_shingles > 0 and id is not null").groupBy("set_key")
+                    .agg(F.min("id").alias("node")), "shingle-sets-once")
     named = store(profiles.drop("buckets").join(classes, "set_key", "left")
                   .select("id", "n_shingles", F.coalesce("node", "id").alias("node")).distinct(), "shingle-classes")
 
