@@ -111,18 +111,51 @@ def unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def full_sets(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """(node, signature, shingles) of each text of ``docs`` (id, text)."""
+def id_bitmap(ids: DataFrame, most_bits: int = 1 << 29) -> np.ndarray:
+    """Bits of the hashed ids, about 16 per id and at most 64 MB in all.
+
+    Merged on the executors in pieces of 64 Kbit, so a single copy reaches the
+    driver.  More ids than the size was made for only let more others pass.
+    """
+    bits = min(most_bits, 1 << max(16, (16 * ids.count()).bit_length()))
+
+    def merge(piece: pd.DataFrame) -> pd.DataFrame:
+        marks = np.zeros(1 << 16, bool)
+        marks[piece["bit"] & 0xFFFF] = True
+        return pd.DataFrame({"piece": piece["piece"].iloc[:1], "marks": [np.packbits(marks).tobytes()]})
+
+    pieces = (ids.select(_bit(ids.columns[0], bits)).distinct().withColumn("piece", F.shiftright("bit", 16))
+              .groupBy("piece").applyInPandas(merge, "piece bigint, marks binary").collect())
+    bitmap = np.zeros((bits >> 16, 1 << 13), np.uint8)
+    for number, marks in pieces:
+        bitmap[number] = np.frombuffer(marks, np.uint8)
+    return bitmap.ravel()
+
+
+def _bit(id_col: str, bits: int) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(bits)).alias("bit")
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """(node, signature, shingles) of the texts of ``docs`` (id, text) with one of ``ids``, and of few others.
+
+    A bitmap picks them during the scan, so that no text is shuffled.
+    """
+    bitmap = id_bitmap(ids)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, hasher = WordHashes(), MinHasher(rule.size)
+        hashes, hasher, bitmap = WordHashes(), MinHasher(rule.size), shared.value
         for batch in batches:
+            at = batch["bit"].to_numpy()
+            batch = batch[(bitmap[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)]
             found = [shingle_set(text, hashes, rule.width) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["id"], "signature": [hasher.signature(s).tobytes() for s in found],
                                 "shingles": [pack(s) for s in found]})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(sets, f"node {kind}, signature binary, shingles binary")
+    return docs.filter("id is not null").select("id", "text", _bit("id", 8 * len(bitmap))).mapInPandas(
+        sets, f"node {kind}, signature binary, shingles binary")
 
 
 def links_in_group(nodes: np.ndarray, groups: np.ndarray, signatures: np.ndarray,
@@ -215,8 +248,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = store(members.select("node", "bucket").join(buckets, "bucket")
                     .withColumn("j_blocks", F.lit(1)).withColumn("grp", F.col("node")), "bucket-members")
 
-    sets = store(full_sets(docs.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), rule),
-                 "shingle-sets")
+    sets = store(full_sets(docs, members.select("node").distinct(), rule), "shingle-sets")
     hub = F.pmod(F.xxhash64("node", F.lit(2)), F.greatest(F.lit(1), F.floor(F.col("n") / rule.hubs))) == 0
     links = store(_links(_blocked(members, hub & (F.col("i_blocks") > 1)), sets, rule), "near-links")
     groups = connected_components(links)
