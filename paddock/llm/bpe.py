@@ -126,7 +126,7 @@ def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
 class Encoder:
     """Encodes and decodes texts; keeps up to about ``limit`` encoded pieces."""
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, limit: int = 250_000):
         self.vocabulary, self.limit = vocabulary, limit
         self.find = regex.compile(PIECES).findall
         names = sorted(vocabulary.special, key=len, reverse=True)
@@ -167,7 +167,7 @@ class Encoder:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def _blocks(texts: pd.Series, characters: int = 4_000_000) -> Iterator[list[str]]:
+def _blocks(texts: pd.Series, characters: int = 2_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about so many characters."""
     block, size = [], 0
     for text in texts:
