@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.storage import store
+
 UNDETERMINED = "und"
 
 # Families of ISO 639-1 codes; a language that is not listed is a family of its own.
@@ -118,7 +120,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, size: int = 409
     a class without rival stands alone with null ``second``.
     """
     labelled = labelled.filter("lang is not null")
-    totals = labelled.groupBy("lang").count()
+    totals = store(labelled.groupBy("lang").count(), "language-totals")  # a row per language
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.lit(1_000_000 * per_language) / F.col("count")
     sample = labelled.join(totals, "lang").filter(draw).select("text", "lang")
 
