@@ -21,10 +21,11 @@ import heapq
 import json
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,7 +168,7 @@ class Encoder:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def _blocks(texts: pd.Series, characters: int = 2_000_000) -> Iterator[list[str]]:
+def _blocks(texts: Iterable[str | None], characters: int = 2_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about so many characters."""
     block, size = [], 0
     for text in texts:
@@ -200,11 +201,17 @@ def _column(spark: SparkSession, definition: str, schema: str, rows):
 
 def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the token ids of each text as ``ids_col``."""
-    def rows(encoder: Encoder, texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"ids": [ids for block in _blocks(texts) for ids in encoder.encode(block)]})
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(Vocabulary(shared.value))
+        for texts in batches:
+            rows = [ids for block in _blocks(text.as_py() for text in texts) for ids in encoder.encode(block)]
+            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *rows]))
 
-    encode = _column(docs.sparkSession, definition, "ids array<int>", rows)
-    return docs.withColumn(ids_col, encode(text_col)["ids"])
+    return docs.withColumn(ids_col, encode(text_col))
 
 
 def decode_ids(docs: DataFrame, definition: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
