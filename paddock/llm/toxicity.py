@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.shingles import MIX_1, mix
+from paddock.llm.storage import store
 
 BITS = 22
 WORDS = re.compile(r"\w+")
@@ -123,9 +124,9 @@ def toxicity_column(model: pd.DataFrame, text: str = "text") -> Column:
 def score_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                    label_col: str = "toxic", score_col: str = "score", sample: int = 15_000) -> DataFrame:
     """``docs`` with a toxicity score, learned from ``labels`` (id_col, label_col)."""
-    chosen = (labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-              .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-              .orderBy(F.xxhash64("id"), "id", "label").limit(sample))
+    chosen = store(labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+                   .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+                   .orderBy(F.xxhash64("id"), "id", "label").limit(sample), "label-sample")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     model = fit_toxicity(texts.join(chosen, "id").select("text", "label"))
     return docs.withColumn(score_col, toxicity_column(model, text_col))
