@@ -60,7 +60,7 @@ class Vocabulary:
             self.bytes_of[number] = bytes(as_byte[char] for char in token)
         for token, number in special.items():
             self.bytes_of[number] = token.encode()
-        self.first_ids = np.array([ids[char] for _, char in sorted(byte_characters().items())], np.int64)
+        self.first_ids = np.array([ids[char] for _, char in sorted(byte_characters().items())], np.int32)
         merges = [merge if isinstance(merge, list) else merge.split(" ") for merge in model["merges"]]
         self.left = np.array([ids[a] for a, _ in merges], np.int64)
         self.right = np.array([ids[b] for _, b in merges], np.int64)
@@ -71,7 +71,7 @@ class Vocabulary:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols, -1 where they don't merge."""
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where((self.keys[at] == wanted) & (left >= 0) & (right >= 0), self.rank_of_key[at], -1)
 
@@ -85,7 +85,8 @@ def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
     ends = np.cumsum([len(piece) + 1 for piece in pieces]) - 1
     symbols = vocabulary.first_ids[raw]
     symbols[ends] = -1
-    following, previous = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+    following = np.arange(1, len(symbols) + 1, dtype=np.int32)
+    previous = following - 2
     positions: dict[int, list[np.ndarray]] = defaultdict(list)
     active: list[int] = []
 
@@ -127,7 +128,7 @@ def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
 class Encoder:
     """Encodes and decodes texts; keeps up to about ``limit`` encoded pieces."""
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 250_000):
+    def __init__(self, vocabulary: Vocabulary, limit: int = 150_000):
         self.vocabulary, self.limit = vocabulary, limit
         self.find = regex.compile(PIECES).findall
         names = sorted(vocabulary.special, key=len, reverse=True)
@@ -168,7 +169,7 @@ class Encoder:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def _blocks(texts: Iterable[str | None], characters: int = 2_000_000) -> Iterator[list[str]]:
+def _blocks(texts: Iterable[str | None], characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about so many characters."""
     block, size = [], 0
     for text in texts:

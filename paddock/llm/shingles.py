@@ -22,7 +22,7 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """Hashes of words, kept up to ``limit`` words; a new word is hashed once."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
