@@ -19,8 +19,8 @@ from paddock.entities import (DROP_COL, ENTITIES, RACE_BUCKET_WIDTH,
 from paddock.functions.columns import (full_name, race_bucket,
                                        race_timestamp, with_lineage)
 from paddock.operators.state import clean_drop_rows
-from paddock.sinks.tables import (table_exists, upsert_table,
-                                  write_append, write_full_refresh)
+from paddock.sinks.tables import (add_once, table_exists, upsert_table,
+                                  write_full_refresh)
 from paddock.sources.drops import rows_of_drop
 
 BUCKET_COL = "race_bucket"
@@ -87,13 +87,12 @@ def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
             try:
                 held_count = held.count()
                 if held_count:
-                    write_append(held, f"{processed_root}/_quarantine/{entity.name}",
-                                 [DROP_COL])
+                    add_once(spark, held, f"{processed_root}/_quarantine/{entity.name}", DROP_COL)
                 bucketed = stored_rows(entity, clean, data_source).withColumn(
                     BUCKET_COL, race_bucket("race_id", bucket_width))
-                # the bucket is a function of race_id, which every fact key holds
+                # a key without race_id may move to another race's bucket
                 upsert_table(spark, bucketed, path, list(entity.keys), BUCKET_COL,
-                             partition_from_key=True)
+                             partition_from_key="race_id" in entity.keys)
             finally:
                 clean.unpersist()
                 held.unpersist()

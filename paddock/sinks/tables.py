@@ -17,7 +17,7 @@ table is assumed, as with one batch running at a time.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,39 +94,40 @@ def _writer(df: DataFrame, partition_by: Sequence[str] | None,
             cluster: bool = True):
     """Parquet writer; partitioned output is first clustered by partition.
 
-    Clustering sends each partition value to one task, so a partition is
-    one file instead of one file per task (no small-file explosion).  Rows
-    read back from a stage are already clustered and skip the shuffle.
+    Clustering gathers each partition value into few files, and splits a
+    value with many rows over several tasks.  Rows read back from a stage
+    are already clustered and skip the shuffle.
     """
     if partition_by and cluster:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w
 
 
-def reads_path(df: DataFrame, path: str) -> bool:
-    """Whether the plan of ``df`` scans files under ``path`` (metadata only)."""
-    prefix = path.rstrip("/").replace("file:", "")
-    return any(f.replace("file:", "").startswith(prefix + "/")
-               for f in df.inputFiles())
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None,
+               cluster: bool = True) -> None:
+    """Write a whole table; one without rows still stores its columns."""
+    static = {"partitionOverwriteMode": "static"}
+    _writer(df, partition_by, cluster).options(**static).mode("overwrite").save(path)
+    if partition_by and not partition_values(df.sparkSession, path, partition_by[0]):
+        df.limit(0).write.options(**static).mode("overwrite").parquet(path)
 
 
 def write_full_refresh(spark: SparkSession, df: DataFrame, path: str,
                        partition_by: Sequence[str] | None = None) -> DataFrame:
     """Replace all rows of the table at ``path``.
 
-    When ``df`` reads the table it replaces, the rows are staged first and
-    published from the stage; otherwise they are written in place.
+    The rows of an existing table are computed into a stage first, so a
+    failing plan leaves the old table as it was.
     """
-    if not reads_path(df, path):
-        _writer(df, partition_by).mode("overwrite").save(path)
+    if not table_exists(spark, path):
+        _overwrite(df, path, partition_by)
         return spark.read.parquet(path)
     stage = _staging_path(path)
     _writer(df, partition_by).mode("overwrite").save(stage)
-    staged = spark.read.parquet(stage)
-    _writer(staged, partition_by, cluster=False).mode("overwrite").save(path)
+    _overwrite(spark.read.schema(df.schema).parquet(stage), path, partition_by, cluster=False)
     _remove_own_folder(spark, stage)
     return spark.read.parquet(path)
 
@@ -142,33 +143,41 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
                        touched: Sequence | None = None) -> DataFrame:
     """Replace only the partitions present in ``df``.
 
-    When ``touched`` names partitions (single partition column) that end
-    up with no rows, dynamic overwrite would leave them alone, so the table
-    is rewritten whole instead; that is the rare path of deletes that
-    empty a partition.
+    ``touched`` names partitions (single partition column) that the rows
+    of ``df`` replace: one without new rows is emptied on its own.
     """
+    if not table_exists(spark, path):
+        _overwrite(df, path, partition_by)
+        return spark.read.parquet(path)
     stage = _staging_path(path)
     _writer(df, partition_by).mode("overwrite").save(stage)
-    staged = spark.read.parquet(stage)
-    emptied = False
-    if touched is not None and len(partition_by) == 1:
-        col = partition_by[0]
-        present = partition_values(spark, stage, col)
-        emptied = any(_partition_text(t) not in present for t in touched)
-    if emptied:
-        col = partition_by[0]
-        current = spark.read.parquet(path)
-        kept = current.where(~_partition_cond(col, touched))
-        full = kept.unionByName(staged.select(*kept.columns))
-        write_full_refresh(spark, full, path, partition_by)
-    else:
+    staged = spark.read.schema(df.schema).parquet(stage)
+    col = partition_by[0]
+    present = partition_values(spark, stage, col)
+    if present:
         (_writer(staged, partition_by, cluster=False)
          .option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").save(path))
+    if touched is not None and len(partition_by) == 1:
+        emptied = {_partition_text(t) for t in touched} & partition_values(spark, path, col) - present
+        for value in sorted(emptied):
+            (staged.drop(col).limit(0).write.mode("overwrite")
+             .parquet(f"{path.rstrip('/')}/{col}={quote(value)}"))
     _remove_own_folder(spark, stage)
     return spark.read.parquet(path)
 
 
+def add_once(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
+    """Add rows that the table doesn't hold yet; a repeated load adds nothing.
+
+    Only the partitions of the new rows are read and rewritten.
+    """
+    if table_exists(spark, path):
+        values = [r[0] for r in df.select(partition_col).distinct().collect()]
+        df = df.unionByName(_in_partitions(spark.read.schema(df.schema).parquet(path), partition_col, values))
+    replace_partitions(spark, df.distinct(), path, [partition_col])
+
+
 def touched_partitions(spark: SparkSession, source: DataFrame, path: str,
                        keys: Sequence[str], partition_col: str,
                        partition_from_key: bool = False) -> list:
@@ -197,7 +206,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str,
     batch, and publishes those partitions.  Never deletes a key.
     """
     if not table_exists(spark, path):
-        _writer(source, [partition_col]).mode("overwrite").save(path)
+        _overwrite(source, path, [partition_col])
         return spark.read.parquet(path)
     # the batch feeds both the partition listing and the merge: keep it
     # rather than recompute its joins (recomputed from lineage if lost)
@@ -267,12 +276,14 @@ def insert_select(df: DataFrame, name: str) -> None:
 def upsert_latest(spark: SparkSession, source: DataFrame, path: str,
                   keys: Sequence[str], partition_col: str,
                   order_col: str = "file_date",
-                  partition_from_key: bool = True) -> DataFrame:
+                  partition_from_key: bool = True,
+                  tie_col: str | None = None) -> DataFrame:
     """Keyed upsert where the greatest ``order_col`` wins, not the last write.
 
     For batches that may arrive out of order (a stream of drops): a stored
     row survives against a batch row of an older drop.  On equal order the
-    batch row wins, so replaying a batch is idempotent.
+    least ``tie_col`` wins, so a drop may arrive in parts; then the batch row,
+    so replaying a batch is idempotent.
     """
     from pyspark.sql import Window
 
@@ -288,8 +299,9 @@ def upsert_latest(spark: SparkSession, source: DataFrame, path: str,
     else:
         both = existing.select(*source.columns).withColumn("_src", F.lit(0)) \
             .unionByName(src)
+    ties = [F.col(tie_col).asc_nulls_last()] if tie_col else []
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last(),
-                                          F.col("_src").desc())
+                                          *ties, F.col("_src").desc())
     latest = (both.withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") == 1).drop("_rn", "_src"))
     if touched is None:

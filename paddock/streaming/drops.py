@@ -51,12 +51,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, entity: Entity,
     clean, held = clean_drop_rows(batch, entity)
     if entity.mode == "upsert":
         if held.limit(1).count():
-            tables.write_append(held, f"{table_path}__quarantine", [DROP_COL])
+            tables.add_once(spark, held, f"{table_path}__quarantine", DROP_COL)
         rows = stored_rows(entity, latest_per_key(clean, list(entity.raw_keys)),
                            data_source)
         rows = rows.withColumn(BUCKET_COL, race_bucket("race_id", bucket_width))
-        tables.upsert_latest(spark, rows, table_path, list(entity.keys),
-                             BUCKET_COL)
+        tables.upsert_latest(spark, rows, table_path, list(entity.keys), BUCKET_COL,
+                             partition_from_key="race_id" in entity.keys,
+                             tie_col="result_id" if entity.name == "results" else None)
         return
     # Dimensions arrive whole: the newest drop seen so far replaces the table.
     newest = clean.agg(F.max(DROP_COL)).first()[0]
