@@ -7,6 +7,9 @@ result as Parquet and gives it to the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,27 +22,46 @@ from paddock.llm.queries import read_table
 from paddock.llm.storage import store
 
 
+# Rows that Spark hands to a Python worker at once.  Texts are long, and the default
+# of 10,000 rows would keep tens of megabytes of them in several copies.
+BATCH_ROWS = "1000"
+
+
+def with_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage, run in a session that hands texts over in small batches."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, root)
+    return run_stage
+
+
+@with_small_batches
 def identify(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing labels."""
     found = identify_languages(docs, F.col("lang").isNotNull()).filter(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@with_small_batches
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one of the documents that differ in white space at most."""
     return drop_exact_duplicates(docs)
 
 
+@with_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each near-duplicate group (similarity 0.8)."""
     return drop_near_duplicates(docs)
 
 
+@with_small_batches
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take documents so that the sources' words follow the weights 1, 2, 3."""
     return mixed_documents(docs)
 
 
+@with_small_batches
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the documents; returns (doc_id, lang, source, ids)."""
     return bpe.encode_texts(docs, bpe.read_vocabulary()).select("doc_id", "lang", "source", "ids")
