@@ -192,7 +192,8 @@ def language_column(machines: pd.DataFrame, text: str = "text", block: int = 100
             values = texts.tolist()
             yield pd.concat([model.predict(values[at:at + block]) for at in range(0, len(values), block)])
 
-    return predict(text)
+    # Else a filter on the result would run the model a second time, in more workers.
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, learn_from: Column, text_col: str = "text", lang_col: str = "lang",
