@@ -312,7 +312,7 @@ def team_changes_mid_season(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def approx_distinct_drivers(results: DataFrame, races: DataFrame,
-                            rsd: float = 0.02) -> DataFrame:
+                            rsd: float = 0.01) -> DataFrame:
     """Distinct drivers per season by HyperLogLog++, plus exact result counts.
 
     The sketch is merged across tasks, so memory per season is fixed

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.entities import DROP_COL, ENTITIES
-from paddock.plans import analytics, drivers, reports
+from paddock.plans import analytics, drivers, pace, reports
 from paddock.plans.presentation import DropState
-from paddock.sources.drops import drop_dates, read_raw
+from paddock.sources.drops import drop_dates, read_circuit_types, read_raw
 
 DATA_SOURCE = "weekly_feed"
 
@@ -342,3 +342,32 @@ def lap_overtakes(spark: SparkSession, root: str) -> DataFrame:
 
 def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lap_time_consistency(drop_state(spark, root).fact("lap_times"))
+
+
+# -- pace -------------------------------------------------------------------------
+
+def pit_stop_loss(spark: SparkSession, root: str) -> DataFrame:
+    st = drop_state(spark, root)
+    return pace.pit_stop_loss(st.fact("lap_times"), st.fact("pit_stops"),
+                              st.fact("results"), st.dimension("races"))
+
+
+def qualifying_to_race_pace(spark: SparkSession, root: str) -> DataFrame:
+    st = drop_state(spark, root)
+    return pace.qualifying_to_race_pace(st.fact("qualifying"), st.fact("lap_times"))
+
+
+def gap_to_leader_by_lap(spark: SparkSession, root: str) -> DataFrame:
+    return pace.gap_to_leader_by_lap(drop_state(spark, root).fact("lap_times"))
+
+
+def slow_race_periods(spark: SparkSession, root: str, percent: float = 15) -> DataFrame:
+    return pace.slow_race_periods(drop_state(spark, root).fact("lap_times"), percent)
+
+
+def constructor_form_by_circuit(spark: SparkSession, root: str, first_season: int = 2010,
+                                last_season: int = 2020) -> DataFrame:
+    st = drop_state(spark, root)
+    return pace.constructor_form_by_circuit(
+        st.fact("results"), st.dimension("races"), read_circuit_types(spark, root),
+        first_season, last_season)

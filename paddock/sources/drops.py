@@ -34,6 +34,14 @@ def read_driver_updates(spark: SparkSession, root: str) -> DataFrame:
                        for f in DRIVER_UPDATES_SCHEMA.fields])
 
 
+def read_circuit_types(spark: SparkSession, root: str) -> DataFrame:
+    """Type of each circuit in the last drop; unknown types are NULL."""
+    types = spark.read.parquet(table_path(root, "circuit_types"))
+    latest = types.where(F.col(DROP_COL) == F.lit(last_drop(types)))
+    return latest.select(F.col("circuitId").alias("circuit_id"),
+                         F.nullif(F.col("circuitType"), F.lit("\\N")).alias("circuit_type")).distinct()
+
+
 def drop_dates(df: DataFrame, column: str = DROP_COL) -> list:
     """Distinct drop dates in ascending order.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 RAW_TABLES = ("circuits", "constructors", "drivers", "races", "results",
-              "lap_times", "pit_stops", "qualifying", "driver_updates")
+              "lap_times", "pit_stops", "qualifying", "driver_updates", "circuit_types")
 
 
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:

@@ -80,7 +80,7 @@ def test_podium_model_beats_base_rate(spark):
 
 ODD_JOBS = [n for n in dir(jobs) if not n.startswith("_") and n not in (
     "raw_tables", "drop_state", "races_dated", "circuit_races", "DropState",
-    "annotations", "analytics", "drivers", "reports", "drop_dates", "read_raw",
+    "annotations", "analytics", "drivers", "pace", "reports", "drop_dates", "read_circuit_types", "read_raw",
     "Sequence", "DataFrame", "SparkSession", "F", "DROP_COL", "ENTITIES", "DATA_SOURCE",
     "podium_model")]
 
