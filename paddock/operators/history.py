@@ -10,6 +10,7 @@ on any Parquet store without a transaction log.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,8 +42,11 @@ def snapshot_at_version(history: DataFrame, keys: Sequence[str],
 def snapshot_at_time(history: DataFrame, keys: Sequence[str],
                      instant: str | Column) -> DataFrame:
     """The table as it stood at an instant: the latest version committed
-    at or before it (empty before the first commit)."""
-    t = F.lit(instant).cast("timestamp") if isinstance(instant, str) else instant
+    at or before it (empty before the first commit).  Text without a zone is UTC."""
+    t = instant
+    if isinstance(instant, str):
+        moment = dt.datetime.fromisoformat(instant)
+        t = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))
     rows = history.where(F.col("committed_at") <= t)
     return _latest_state(rows, keys).select(*business_columns(history))
 

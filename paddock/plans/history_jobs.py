@@ -25,6 +25,9 @@ from paddock.sources.drops import drop_dates, read_driver_updates
 KEYS = ["driver_id"]
 TARGET_COLUMNS = ["driver_id", "dob", "forename", "surname", "created_date",
                   "updated_date"]
+HISTORY_SCHEMA = (
+    "driver_id bigint, dob date, forename string, surname string, created_date date, "
+    "updated_date date, committed_at timestamp, change_type string, version int")
 
 
 def utc_midnight(date_col: str) -> Column:
@@ -112,26 +115,38 @@ class DriverMerges:
                      clock: Column | None = None) -> tuple[DataFrame, int]:
         """Delete ``ids`` twice, then restore missing rows from a version.
 
-        Returns the extended history and its last version.
+        Every step is appended to a stored history and reads it from there.
+        Returns that history and its last version.
         """
         stamp = clock if clock is not None else F.current_timestamp()
-        hist = self.history()
+        path = self.store()
         last = self.last_version
-        current = H.snapshot_at_version(hist, KEYS, last).select(*TARGET_COLUMNS)
+
+        def state(version: int) -> DataFrame:
+            return H.snapshot_at_version(read_history(self.spark, path), KEYS, version).select(*TARGET_COLUMNS)
+
         if ids is None:
-            smallest = current.agg(F.min("driver_id")).first()[0]
+            smallest = state(last).agg(F.min("driver_id")).first()[0]
             ids = [] if smallest is None else [smallest]
         pred = F.col("driver_id").isin(ids) if ids else F.lit(False)
-        hist = hist.unionByName(H.deletion_rows(current, pred, last + 1, stamp))
-        after_first = H.snapshot_at_version(hist, KEYS, last + 1).select(*TARGET_COLUMNS)
-        hist = hist.unionByName(H.deletion_rows(after_first, pred, last + 2, stamp))
-        after_second = H.snapshot_at_version(hist, KEYS, last + 2).select(*TARGET_COLUMNS)
-        source = H.snapshot_at_version(
-            hist, KEYS, last if from_version is None else from_version)
-        hist = hist.unionByName(
-            H.insertion_rows(after_second, source.select(*TARGET_COLUMNS), KEYS,
-                             last + 3, stamp))
-        return hist, last + 3
+        for version in (last + 1, last + 2):
+            gone = H.deletion_rows(state(version - 1), pred, version, stamp)
+            tables.write_append(gone, path, ["version"])
+        source = state(last if from_version is None else from_version)
+        back = H.insertion_rows(state(last + 2), source, KEYS, last + 3, stamp)
+        tables.write_append(back, path, ["version"])
+        return read_history(self.spark, path), last + 3
+
+    def store(self) -> str:
+        """Write each merge as a version of a new history table; its path."""
+        path = f"{new_work_root(self.spark, 'driver-merges')}/drivers_history"
+        tables.write_append(self.history(), path, ["version"])
+        return path
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """A stored history of the merged drivers."""
+    return tables.read_table(spark, path, HISTORY_SCHEMA)
 
 
 def _merges(spark: SparkSession, root: str) -> DriverMerges:
@@ -139,12 +154,16 @@ def _merges(spark: SparkSession, root: str) -> DriverMerges:
 
 
 def merge_driver_days(spark: SparkSession, root: str) -> DataFrame:
-    return _merges(spark, root).snapshot()
+    """The drivers after all merges, read from their stored history."""
+    return snapshot_at_version(spark, root)
 
 
 def snapshot_at_version(spark: SparkSession, root: str,
                         version: int | None = None) -> DataFrame:
-    return _merges(spark, root).snapshot(version)
+    m = _merges(spark, root)
+    history = read_history(spark, m.store())
+    return H.snapshot_at_version(
+        history, KEYS, m.last_version if version is None else version).select(*TARGET_COLUMNS)
 
 
 def snapshot_at_time(spark: SparkSession, root: str,
@@ -158,14 +177,38 @@ def history_summary(spark: SparkSession, root: str) -> DataFrame:
     return _merges(spark, root).summary()
 
 
+def retain_stored_history(spark: SparkSession, path: str, cutoff: int) -> DataFrame:
+    """Erase superseded states from a stored history.
+
+    ``snapshot_from_retained`` refuses versions before ``cutoff`` from then on.
+    """
+    tables.write_full_refresh(spark, H.retain_history(read_history(spark, path), KEYS, cutoff),
+                              path, ["version"])
+    return read_history(spark, path)
+
+
 def history_retention(spark: SparkSession, root: str,
                       cutoff: int | None = None) -> DataFrame:
+    """What a stored history keeps from ``cutoff`` (default: the last version) on."""
     m = _merges(spark, root)
-    c = m.last_version if cutoff is None else cutoff
-    retained = H.retain_history(m.history(), KEYS, c)
+    retained = retain_stored_history(spark, m.store(), m.last_version if cutoff is None else cutoff)
     return retained.select("version", *TARGET_COLUMNS, "change_type")
 
 
+def driver_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every row change of the merges, a delete and a restore.
+
+    ``real_change`` is false for updates that left birth date and names as they
+    were, upper and lower case being equal.
+    """
+    history, _ = _merges(spark, root).with_restore()
+    values = F.struct("dob", F.upper("forename").alias("forename"), F.upper("surname").alias("surname"))
+    before = F.lag(values).over(Window.partitionBy(*KEYS).orderBy("version"))
+    repeated = (F.col("change_type") == "update") & values.eqNullSafe(before)
+    return history.select("version", "driver_id", "change_type", *TARGET_COLUMNS[1:],
+                          (~repeated).alias("real_change"))
+
+
 def restore_missing_rows(spark: SparkSession, root: str, ids: list | None = None,
                          version: int | None = None) -> DataFrame:
     m = _merges(spark, root)

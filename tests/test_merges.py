@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import history as H
 from paddock.operators.dedupe import split_conflicts
 from paddock.operators.merge import (delete_where, insert_missing, update_where,
                                      upsert_columns, upsert_rows)
-from paddock.plans.history_jobs import KEYS, TARGET_COLUMNS, DriverMerges
+from paddock.plans.history_jobs import (KEYS, TARGET_COLUMNS, DriverMerges,
+                                        driver_change_feed, retain_stored_history)
+from tests.builders import write_table
 
 
 def test_upsert_rows_null_key_is_a_value(spark):
@@ -117,6 +120,38 @@ def test_retention_refuses_earlier_versions(spark):
         pass
 
 
+def test_stored_history_forgets_earlier_versions(spark):
+    m = three_days(spark)
+    kept = retain_stored_history(spark, m.store(), 2)
+    assert {(r.version, r.change_type) for r in kept.collect()} == {(2, "base"), (3, "insert"), (3, "update")}
+    assert sorted(map(tuple, H.snapshot_from_retained(kept, KEYS, 3).select(*TARGET_COLUMNS).collect())) == sorted(
+        map(tuple, m.snapshot(3).collect()))
+    with pytest.raises(ValueError):
+        H.snapshot_from_retained(kept, KEYS, 1)
+
+
+def test_change_feed_marks_real_changes(spark, tmp_path):
+    """Made-up feed: driver 1 changes case only, driver 2 gets a new surname."""
+    days = [dt.date(2021, 3, d) for d in (1, 2)]
+    write_table(spark, str(tmp_path), "driver_updates", [
+        (1, None, ("Ana", None), days[0]), (1, None, ("ANA", None), days[1]),
+        (2, None, ("Bo", "Berg"), days[0]), (2, None, ("Bo", "Lind"), days[1])])
+    got = driver_change_feed(spark, str(tmp_path))
+    assert sorted((r.version, r.driver_id, r.change_type, r.forename, r.real_change) for r in got.collect()) == [
+        (1, 1, "insert", "Ana", True), (1, 2, "insert", "Bo", True),
+        (2, 1, "update", "ANA", False), (2, 2, "update", "Bo", True),
+        (3, 1, "delete", "ANA", True), (5, 1, "insert", "ANA", True)]
+
+
+def test_snapshot_time_is_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert three_days(spark).snapshot_at("2021-03-01 00:00:00").count() == 10
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_snapshot_at_time(spark):
     m = three_days(spark)
     assert m.snapshot_at("2021-02-28 23:59:59").count() == 0
