@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.entities import DROP_COL, ENTITIES
-from paddock.plans import analytics, drivers, pace, reports
+from paddock.plans import analytics, driver_ratings, drivers, pace, reports
 from paddock.plans.presentation import DropState
 from paddock.sources.drops import drop_dates, read_circuit_types, read_raw
 
@@ -45,10 +45,6 @@ def races_dated(state: DropState) -> DataFrame:
 
 # -- presentation state and reports ---------------------------------------------
 
-def race_results_after_drops(spark: SparkSession, root: str) -> DataFrame:
-    return drop_state(spark, root).race_results()
-
-
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
     return drop_state(spark, root).driver_standings()
 
@@ -371,3 +367,8 @@ def constructor_form_by_circuit(spark: SparkSession, root: str, first_season: in
     return pace.constructor_form_by_circuit(
         st.fact("results"), st.dimension("races"), read_circuit_types(spark, root),
         first_season, last_season)
+
+
+def car_adjusted_driver_ratings(spark: SparkSession, root: str) -> DataFrame:
+    st = drop_state(spark, root)
+    return driver_ratings.car_adjusted_driver_ratings(st.fact("results"), st.dimension("races"))
