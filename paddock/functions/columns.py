@@ -6,22 +6,16 @@ whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 __all__ = [
     "with_lineage", "race_timestamp", "full_name", "lap_time_ms",
     "race_bucket", "composite_key", "split_part", "score_from_position",
-    "date_to_text", "move_column_last", "null_safe_match", "col_or_lit",
+    "date_to_text", "move_column_last",
 ]
 
 
-def col_or_lit(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
 def with_lineage(df: DataFrame, data_source: str,
                  ingestion_date: Column | None = None) -> DataFrame:
     """Stamp batch constants: the source label and the load instant.
@@ -95,13 +89,3 @@ def date_to_text(d: str | Column, pattern: str = "dd-MM-yyyy") -> Column:
 def move_column_last(df: DataFrame, column: str) -> DataFrame:
     """Put one column last, as partitioned writes expect."""
     return df.select(*[c for c in df.columns if c != column], column)
-
-
-def null_safe_match(left: DataFrame, right: DataFrame,
-                    keys: Iterable[str]) -> Column:
-    """Join condition that treats NULL keys as ordinary equal values."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

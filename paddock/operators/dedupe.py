@@ -15,9 +15,28 @@ from pyspark.sql import functions as F
 from paddock.entities import DROP_COL
 
 
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Exact repeats count once."""
-    return df.dropDuplicates()
+HELD_COL = "_held"
+
+
+def mark_conflicts(df: DataFrame, keys: Sequence[str],
+                   within: Sequence[str] = (DROP_COL,)) -> DataFrame:
+    """Distinct rows, with ``_held`` true where a key has differing rows in a drop.
+
+    Copies collapse first, in a hash aggregate with a map-side partial
+    stage, so a large group of copies never reaches one task whole.  The
+    distinct rows are then hash-partitioned by the key alone; the version
+    count per (key, drop) and any later per-key window reuse that
+    partitioning without another shuffle.
+    """
+    distinct = df.dropDuplicates().repartition(*keys)
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*keys, *within))
+    return distinct.withColumn(HELD_COL, versions > 1)
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows to load and rows held back."""
+    return (marked.where(~F.col(HELD_COL)).drop(HELD_COL),
+            marked.where(F.col(HELD_COL)).drop(HELD_COL))
 
 
 def split_conflicts(df: DataFrame, keys: Sequence[str],
@@ -29,19 +48,9 @@ def split_conflicts(df: DataFrame, keys: Sequence[str],
     the same drop is held back: those distinct rows form the quarantine,
     and the key is loaded from that drop by neither of them.
 
-    Copies collapse first, in a hash aggregate with a map-side partial
-    stage, so a large group of copies never reaches one task whole.  The
-    distinct rows are then hash-partitioned by the key alone; the version
-    count per (key, drop) and any later per-key window reuse that
-    partitioning without another shuffle.  Returns ``(clean, quarantined)``.
+    Returns ``(clean, quarantined)``.
     """
-    group = [*keys, *within]
-    distinct = df.dropDuplicates().repartition(*keys)
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*group))
-    annotated = distinct.withColumn("_versions", versions)
-    clean = annotated.where(F.col("_versions") == 1).drop("_versions")
-    held = annotated.where(F.col("_versions") > 1).drop("_versions")
-    return clean, held
+    return split_marked(mark_conflicts(df, keys, within))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str],
@@ -56,10 +65,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str],
     w = Window.partitionBy(*keys).orderBy(*order, *tie_break)
     return (df.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
-
-
-def keep_lowest(df: DataFrame, keys: Sequence[str], order_col: str,
-                within: Sequence[str] = (DROP_COL,)) -> DataFrame:
-    """Inside each drop, keep the row with the lowest ``order_col`` per key."""
-    return first_per_key(df, [*keys, *within],
-                         [F.col(order_col).asc_nulls_last()])

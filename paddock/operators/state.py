@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.entities import DROP_COL, Entity
-from paddock.operators.dedupe import split_conflicts
-from paddock.functions.columns import with_lineage
+from paddock.operators.dedupe import HELD_COL, mark_conflicts, split_marked
 
 
 def upto(df: DataFrame, last_drop: str | None) -> DataFrame:
@@ -42,13 +41,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def clean_drop_rows(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
-    """Rows each drop may load, and the rows it must hold back.
+def mark_drop_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Distinct rows of each drop, with ``_held`` true on those it must hold back.
 
     Exact repeats count once.  Results keep the lowest ``resultId`` per race
     and driver; the other entities hold back keys that arrive with
-    differing rows in one drop.  Returns ``(clean, held)`` with the raw
-    columns, one clean row per key and drop.
+    differing rows in one drop.
 
     Copies collapse map-side before the first shuffle; the rows are then
     partitioned by key once, and every per-key step after that (including
@@ -56,25 +54,21 @@ def clean_drop_rows(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFram
     """
     keys = list(entity.raw_keys)
     lowest = entity.extra.get("keep_lowest")
-    if lowest:
-        distinct = raw.dropDuplicates().repartition(*keys)
-        others = [c for c in raw.columns if c not in keys and c != DROP_COL
-                  and c != lowest]
-        w = Window.partitionBy(*keys, DROP_COL).orderBy(
-            F.col(lowest).asc_nulls_last(),
-            *[F.col(c).asc_nulls_last() for c in others])
-        kept = (distinct.withColumn("_rn", F.row_number().over(w))
-                .where(F.col("_rn") == 1).drop("_rn"))
-        return kept, raw.limit(0)
-    return split_conflicts(raw, keys)
-
-
-def to_stored(df: DataFrame, entity: Entity, data_source: str,
-              ingestion_date: Column | None = None) -> DataFrame:
-    """Rename raw columns to stored names and stamp lineage."""
-    cols = [F.col(raw).alias(stored) for raw, stored in entity.renames.items()]
-    out = df.select(*cols, F.col(DROP_COL))
-    return with_lineage(out, data_source, ingestion_date)
+    if not lowest:
+        return mark_conflicts(raw, keys)
+    distinct = raw.dropDuplicates().repartition(*keys)
+    others = [c for c in raw.columns if c not in keys and c != DROP_COL
+              and c != lowest]
+    w = Window.partitionBy(*keys, DROP_COL).orderBy(
+        F.col(lowest).asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in others])
+    return (distinct.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn").withColumn(HELD_COL, F.lit(False)))
+
+
+def clean_drop_rows(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """``(clean, held)``: one clean row per key and drop, and the rows held back."""
+    return split_marked(mark_drop_rows(raw, entity))
 
 
 def effective_drops(fact_drops: Sequence[str], dim_drops: Sequence[str]

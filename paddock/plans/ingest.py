@@ -18,7 +18,8 @@ from paddock.entities import (DROP_COL, ENTITIES, RACE_BUCKET_WIDTH,
                               Entity)
 from paddock.functions.columns import (full_name, race_bucket,
                                        race_timestamp, with_lineage)
-from paddock.operators.state import clean_drop_rows
+from paddock.operators.dedupe import split_marked
+from paddock.operators.state import mark_drop_rows
 from paddock.sinks.tables import (add_once, table_exists, upsert_table,
                                   write_full_refresh)
 from paddock.sources.drops import rows_of_drop
@@ -74,17 +75,17 @@ def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
     read = rows.count() if with_counts else int(bool(rows.limit(1).count()))
     held_count = 0
     if read:
-        clean, held = clean_drop_rows(rows, entity)
-        stored = stored_rows(entity, clean, data_source)
+        marked = mark_drop_rows(rows, entity)
         if entity.mode == "replace":
-            write_full_refresh(spark, stored, path,
+            clean, _ = split_marked(marked)
+            write_full_refresh(spark, stored_rows(entity, clean, data_source), path,
                                [entity.layout] if entity.layout else None)
         else:
-            # clean and held rows come from one cleaning pass: keep it for
-            # the quarantine check, the quarantine write and the upsert
-            clean = clean.persist()
-            held = held.persist()
+            # one cleaning pass serves the quarantine check, the quarantine
+            # write and the upsert
+            marked = marked.persist()
             try:
+                clean, held = split_marked(marked)
                 held_count = held.count()
                 if held_count:
                     add_once(spark, held, f"{processed_root}/_quarantine/{entity.name}", DROP_COL)
@@ -94,8 +95,7 @@ def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
                 upsert_table(spark, bucketed, path, list(entity.keys), BUCKET_COL,
                              partition_from_key="race_id" in entity.keys)
             finally:
-                clean.unpersist()
-                held.unpersist()
+                marked.unpersist()
     total = 0
     if with_counts and table_exists(spark, path):
         total = spark.read.parquet(path).count()

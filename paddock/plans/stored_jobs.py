@@ -19,7 +19,7 @@ from paddock.entities import DROP_COL, ENTITIES, RACE_BUCKET_WIDTH
 from paddock.functions.columns import race_bucket, score_from_position
 from paddock.operators.merge import delete_where, update_where
 from paddock.plans import jobs
-from paddock.plans.ingest import (BUCKET_COL, ingest_entity, processed_columns,
+from paddock.plans.ingest import (BUCKET_COL, ingest_all, ingest_entity, processed_columns,
                                   read_processed)
 from paddock.plans import pipeline
 from paddock.plans.pipeline import (PRESENTATION_INPUTS, Layout, counts_frame,
@@ -105,16 +105,19 @@ def ingest_qualifying(spark: SparkSession, root: str) -> DataFrame:
     return ingest_entity_job(spark, root, "qualifying")
 
 
-def ingest_drop(spark: SparkSession, root: str,
-                file_date: str | None = None) -> DataFrame:
-    """Per-entity counts of loading one drop after the earlier ones."""
+def ingest_drop(spark: SparkSession, root: str, file_date: str | None = None,
+                work_root: str | None = None) -> DataFrame:
+    """Per-entity counts of loading one drop after the earlier ones.
+
+    ``work_root`` holds tables with the earlier drops already loaded; without
+    it, they are loaded into a fresh folder first.
+    """
     raws = jobs.raw_tables(spark, root)
     dates = all_drop_dates(spark, root)
     d = file_date or (dates[-1] if dates else "")
-    layout = Layout(new_work_root(spark, "ingest-drop"))
-    from paddock.plans.ingest import ingest_all
-    for x in [x for x in dates if x < d]:
-        ingest_all(spark, raws, x, DATA_SOURCE, layout.processed)
+    layout = Layout(work_root or new_work_root(spark, "ingest-drop"))
+    for x in [x for x in dates if x < d and work_root is None]:
+        ingest_all(spark, raws, x, DATA_SOURCE, layout.processed, with_counts=False)
     return counts_frame(spark, ingest_all(spark, raws, d, DATA_SOURCE,
                                           layout.processed))
 
@@ -124,29 +127,32 @@ def raw_drop_tables(spark: SparkSession, root: str,
     """Name each raw entity of one drop as a SQL table; count its rows.
 
     The full raw table is laid in place as an external table with its
-    declared schema (dropping it keeps the data); the drop's table is a
-    view over it restricted to the drop.
+    declared schema; the drop's table is a view over it restricted to the
+    drop.  Once counted, the tables are dropped, which keeps the data.
     """
     dates = all_drop_dates(spark, root)
     d = file_date or (dates[-1] if dates else "")
-    rows = None
+    rows, names = None, []
     for name, entity in ENTITIES.items():
         schema = T.StructType([*entity.raw_schema.fields,
                                T.StructField(DROP_COL, T.StringType())])
         ext = _unique(f"raw_{name}")
         create_external_table(spark, ext, schema,
                               f"{root.rstrip('/')}/{name}.parquet", "parquet")
-        view = f"raw_{name}_{d.replace('-', '')}"
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT "
-                  f"{', '.join('`' + c + '`' for c in entity.raw_columns)} "
-                  f"FROM {ext} WHERE {DROP_COL} = :d", args={"d": d})
+        view = f"{ext}_drop"
+        names.append((ext, view))
+        spark.table(ext).where(F.col(DROP_COL) == d).select(entity.raw_columns).createOrReplaceTempView(view)
         first = entity.raw_columns[0]
         part = spark.table(view).agg(
             F.lit(name).alias("entity"),
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(F.col(first).isNull()).cast("long").alias("null_key_rows"))
         rows = part if rows is None else rows.unionByName(part)
-    return rows
+    counts = spark.createDataFrame(rows.collect(), rows.schema)     # one row per entity
+    for ext, view in names:
+        spark.catalog.dropTempView(view)
+        spark.sql(f"DROP TABLE {ext}")
+    return counts
 
 
 # -- presentation upkeep ---------------------------------------------------------------
@@ -187,14 +193,19 @@ def affected_seasons(spark: SparkSession, root: str,
     return jobs.drop_state(spark, root, d).affected_seasons(d)
 
 
-def process_drop(spark: SparkSession, root: str,
-                     file_date: str | None = None) -> DataFrame:
-    """Process one drop after the earlier ones; row counts of all tables."""
+def process_drop(spark: SparkSession, root: str, file_date: str | None = None,
+                 work_root: str | None = None) -> DataFrame:
+    """Process one drop after the earlier ones; row counts of all tables.
+
+    ``work_root`` holds tables with the earlier drops already processed;
+    without it, they are replayed into a fresh folder first.
+    """
     dates = all_drop_dates(spark, root)
     d = file_date or (dates[-1] if dates else "")
     raws = jobs.raw_tables(spark, root)
-    layout = Layout(new_work_root(spark, "process-drop"))
-    replay(spark, raws, layout, [x for x in dates if x < d], DATA_SOURCE)
+    layout = Layout(work_root or new_work_root(spark, "process-drop"))
+    if work_root is None:
+        replay(spark, raws, layout, [x for x in dates if x < d], DATA_SOURCE)
     pipeline.process_drop(spark, raws, layout, d, DATA_SOURCE)
     return table_counts(spark, layout)
 

@@ -40,6 +40,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below a folder."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    fs, p = _fs_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once a write has committed into its folder."""
     fs, p = _fs_path(spark, path)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.entities import ENTITIES
-from paddock.plans import jobs, pipeline
+from paddock.plans import jobs, pipeline, stored_jobs
 from paddock.plans.ingest import processed_columns, read_processed
 from paddock.plans.presentation import CALCULATED_COLUMNS, RACE_RESULT_COLUMNS
 from paddock.sources.drops import all_drop_dates
+from tests.builders import DROP1, DROP2, hand_checked
 
 STAMPS = ("ingestion_date", "created_date", "updated_date", "data_source")
 
@@ -65,3 +66,13 @@ def test_replaying_a_drop_changes_only_stamps(spark, sf0001, replayed):
     pipeline.process_drop(spark, raws, replayed, last, "test")
     for n, rows in before.items():
         assert table_rows(spark.read.parquet(replayed.table(n))) == rows, n
+
+
+def test_a_drop_continues_from_stored_tables(spark):
+    folder, root = (tempfile.mkdtemp(prefix=p) for p in ("drops-", "continued-"))
+    hand_checked(spark, folder)
+    for date in (DROP1, DROP2):
+        counts = stored_jobs.process_drop(spark, folder, date, work_root=root)
+    assert table_rows(counts) == table_rows(stored_jobs.process_drop(spark, folder, DROP2))
+    again = stored_jobs.ingest_drop(spark, folder, DROP2, work_root=root)
+    assert table_rows(again) == table_rows(stored_jobs.ingest_drop(spark, folder, DROP2))
