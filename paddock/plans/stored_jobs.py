@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ from paddock.plans.pipeline import (PRESENTATION_INPUTS, Layout, counts_frame,
                                     replay, table_counts)
 from paddock.plans.presentation import (CALCULATED_COLUMNS,
                                         RACE_RESULT_COLUMNS)
-from paddock.session import new_work_root
+from paddock.session import ensure_checkpoint_dir, new_work_root
 from paddock.sinks import tables
 from paddock.sources.drops import all_drop_dates, drop_dates, read_raw
 from paddock.sources.files import create_external_table
@@ -297,11 +298,12 @@ def managed_table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     tables.write_managed_table(drivers, name)
     try:
         tables.write_managed_table(drivers, name)
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
+    else:
         raise AssertionError("saving over an existing managed table must fail")
-    except AssertionError:
-        raise
-    except Exception:
-        pass
+    ensure_checkpoint_dir(spark)
     kept = spark.table(name).checkpoint(eager=True)
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}") \
         .where(F.col("col_name") == "Location").first()[1]
