@@ -1,30 +1,29 @@
-"""Repeated passages across documents, found by winnowing over line hashes.
+"""Repeated passages across documents, found word by word.
 
-Texts are cut into lines, and lines after their sentences and after twelve words
-without an end of sentence, so that a passage is found also inside a paragraph.
+Every run of ``min_words`` words that occurs earlier in the corpus is deleted,
+wherever it starts in a line or sentence.  White space is not compared.
 
-1. Every pair of neighbouring lines has a hash; of each ``window`` neighbouring
-   pairs the one with the least hash is a fingerprint.  Any repeated run of
-   ``window + 1`` lines is certain to share one.
-2. Each occurrence of a fingerprint is joined with its first one (the least id,
-   then the first position), not with all others, so a passage in a third of
-   all documents costs one row per occurrence.
-3. The match is extended to both sides as far as the lines agree, up to the
-   next fingerprint.  Matches that touch form a run.
-4. Runs of at least ``min_words`` words are deleted, except their first occurrence.
+1. Every word has a hash of it and its successor; of each window of neighbouring
+   words the one with the least hash is an anchor, and the hash of the words from
+   there on is its fingerprint.  Any repeated run is certain to share one.
+2. Only around fingerprints that occur more than once, every run of
+   ``min_words`` words is hashed and joined with its first occurrence (the least
+   id, then the first position), not with all others, so a passage in a third of
+   all documents costs one row per run.
+3. Runs that occur earlier are deleted; those that overlap or touch are one passage.
 
 All steps are DataFrame functions.
 
 Edge cases: null text stays null and empty text empty; repeated rows (same id
 and text) are one document and keep the same text; rows that share an id only
 are different documents, ordered by a hash of their text; null ids come first;
+a run that overlaps its own first occurrence leaves that occurrence whole;
 other columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +32,11 @@ from paddock.llm.storage import store
 
 # Up to eleven words that neither end a sentence nor a line, one more word, and the white space after it.
 LINE = r"(?=[\s\S])\s*+(?:\S*+(?<![.!?])[^\S\n]++){0,11}+\S*+\s*+"
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def lines_of(text: str) -> Column:
-    """The lines of a text; joined, they are the text."""
+def lines_of(text: str | Column) -> Column:
+    """The lines of a text, cut after sentences and after twelve words without an end; joined, they are the text."""
     return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
 
 
@@ -46,59 +45,82 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _winnowed(hashes: Column, window: int) -> Column:
-    """(place, fingerprint, around) of the least of each ``window`` neighbouring pairs of lines."""
-    edge = F.array_repeat(F.lit(0), window)
+def _pairs(text: str) -> Column:
+    """A hash of every word with its successor."""
+    words = F.split(F.btrim(text, F.lit(WHITE_SPACE)), r"\s+")
+    return _with(words, lambda words: F.zip_with(
+        F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda word, after: F.xxhash64(word, after)))
 
-    def marks(pairs: Column, least: Column, padded: Column) -> Column:
-        chosen = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(
-            F.slice(least, F.greatest(F.lit(1), i - window + 1), F.least(i, F.lit(window))), pairs[i - 1]))
-        return F.transform(chosen, lambda i: F.struct(
-            i.alias("place"), pairs[i - 1].alias("fingerprint"), F.slice(padded, i, 2 * window + 2).alias("around")))
 
-    pairs_of = lambda hashes: F.transform(F.sequence(F.lit(1), F.size(hashes) - 1),
-                                          lambda i: F.xxhash64(hashes[i - 1], hashes[i]))
-    least_of = lambda pairs: F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(pairs) - window + 1)),
-                                         lambda i: F.array_min(F.slice(pairs, i, window)))
-    return _with(hashes, lambda hashes: F.when(F.size(hashes) > 1, _with(
-        pairs_of(hashes), lambda pairs: _with(least_of(pairs), lambda least: _with(
-            F.concat(edge, hashes, edge), lambda padded: marks(pairs, least, padded))))))
+def _run(pairs: Column, start: Column, words: int) -> Column:
+    """The hash of the ``words`` words from ``start``."""
+    return F.xxhash64(*[pairs[start - 1 + n] for n in [*range(0, words - 2, 2), words - 2]])
 
 
-def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """(id, print, place, fingerprint, around): ``around`` holds the hashes of
-    the fingerprint's two lines and of ``window`` lines on both sides, 0 outside the text."""
-    hashes = F.transform(lines_of("text"), lambda line: F.hash(F.btrim(line, F.lit(" \t\r\n"))))
-    return (docs.select("id", F.xxhash64("text").alias("print"), F.explode(_winnowed(hashes, window)).alias("mark"))
-            .select("id", "print", "mark.*"))
+def _least(values: Column, window: int) -> Column:
+    """The least of each ``window`` neighbouring values, a power of two."""
+    if window == 1:
+        return values
+    half = window // 2
+    return _with(_least(values, half), lambda values: F.zip_with(
+        F.slice(values, 1, F.size(values) - half), F.slice(values, half + 1, F.size(values)), lambda one, other: F.least(one, other)))
 
 
-def _agreeing(places: list[int]) -> Column:
-    """How many of ``around``'s places agree with the first occurrence, up to the first that doesn't."""
-    differs = lambda i: (F.col("around")[i] != F.col("first.around")[i]) | (F.col("around")[i] == 0)
-    return reduce(lambda rest, n: F.when(differs(places[n]), n).otherwise(rest), reversed(range(len(places))),
-                  F.lit(len(places)))
+def _fingerprints(docs: DataFrame, min_words: int, window: int) -> DataFrame:
+    """(id, print, place, fingerprint) of every anchor."""
+    print_words = min_words - window + 1
 
+    def marks(pairs: Column) -> Column:
+        # The place in the low half, so that the least value tells where it stands.
+        placed = F.transform(F.slice(pairs, 1, F.size(pairs) + 2 - print_words), lambda pair, i: pair.bitwiseAND(
+            F.lit(-1 << 32)).bitwiseOR((i + 1).cast("long")))
+        return F.transform(F.array_distinct(_least(placed, window)), lambda value: _with(
+            value.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"), lambda place: F.struct(
+                place.alias("place"), _run(pairs, place, print_words).alias("fingerprint"))))
 
-def repeated_spans(docs: DataFrame, window: int = 3) -> DataFrame:
-    """(id, print, spans): line ranges of each document that occur earlier.
+    found = _with(_pairs("text"), lambda pairs: F.when(F.size(pairs) >= min_words - 1, marks(pairs)))
+    return docs.select("id", F.xxhash64("text").alias("print"), F.explode(found).alias("mark")).select("id", "print", "mark.*")
 
-    ``docs`` has the columns id and text; ``print`` is the text's 64-bit hash.
-    """
-    found = store(_fingerprints(docs, window), "fingerprints")
+
+def _of_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` with what was found for their ids and texts."""
+    found = found.withColumnsRenamed({"id": "own_id", "print": "own_print"})
+    return docs.join(found, F.col("id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("own_print")), how)
+
+
+def _candidates(docs: DataFrame, min_words: int) -> DataFrame:
+    """(id, print, start, run): the runs of ``min_words`` words around repeated fingerprints."""
+    window = 1 << (2 * min_words // 3).bit_length() - 1
+    found = store(_fingerprints(docs, min_words, window), "fingerprints")
     repeated = store(found.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1").drop("n"),
                      "repeated-fingerprints")
-    rows = store(found.join(repeated, "fingerprint", "left_semi"), "repeated-lines")
-    # Stored, so that the join below can split the rows of a very common fingerprint.
-    first = store(rows.groupBy("fingerprint").agg(F.min(F.struct("id", "print", "place", "around")).alias("first")),
-                  "first-lines")
-    own = F.struct("id", "print", "place")
-    before = _agreeing([window - 1 - i for i in range(window)])
-    after = _agreeing([window + 2 + i for i in range(window)])
-    return (rows.join(first, "fingerprint")
-            .filter(~own.eqNullSafe(F.struct("first.id", "first.print", "first.place")))
-            .select("id", "print", F.struct((F.col("place") - before).alias("start"),
-                                            (F.col("place") + 1 + after).alias("end")).alias("span"))
+    places = store(found.join(repeated, "fingerprint", "left_semi").groupBy("id", "print")
+                   .agg(F.collect_set("place").alias("places")), "repeated-places")
+
+    def runs(pairs: Column) -> Column:
+        last = F.size(pairs) + 2 - min_words
+        starts = F.array_distinct(F.flatten(F.transform("places", lambda place: F.sequence(
+            F.greatest(F.lit(1), place + 1 - window), F.least(last, place)))))
+        return F.transform(starts, lambda start: F.struct(start.alias("start"), _run(pairs, start, min_words).alias("run")))
+
+    return (_of_document(docs, places, "inner")
+            .select("id", F.col("own_print").alias("print"), F.explode(_with(_pairs("text"), runs)).alias("found"))
+            .select("id", "print", "found.*"))
+
+
+def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """(id, print, spans): word ranges of each document that occur earlier.
+
+    ``docs`` has the columns id and text; ``print`` is the text's 64-bit hash.
+    """
+    # Stored, so that the join below can split the rows of a very common run.
+    runs = store(_candidates(docs, min_words), "candidate-runs")
+    first = store(runs.groupBy("run").agg(F.min(F.struct("id", "print", "start")).alias("first"), F.count("*").alias("n"))
+                  .filter("n > 1").drop("n"), "first-runs")
+    same = F.struct("id", "print").eqNullSafe(F.struct("first.id", "first.print"))
+    after_first = F.when(same, F.greatest("start", F.col("first.start") + min_words)).otherwise(F.col("start"))
+    return (runs.join(first, "run").filter(~(same & (F.col("start") == F.col("first.start"))))
+            .select("id", "print", F.struct(after_first.alias("start"), (F.col("start") + min_words - 1).alias("end")).alias("span"))
             .groupBy("id", "print").agg(F.sort_array(F.collect_set("span")).alias("spans")))
 
 
@@ -113,27 +135,27 @@ def _runs(spans: str) -> Column:
     return F.aggregate(spans, F.slice(spans, 1, 0), add)
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
-                        window: int = 3) -> DataFrame:
-    """(id_col, lines_removed, words_removed, text_col) of every document."""
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
+    """(id_col, lines_removed, words_removed, text_col) of every document.
+
+    ``min_words`` is at least 2.  A line of which only a part is deleted counts as removed.
+    """
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spans = store(repeated_spans(docs, window).withColumn("runs", _runs("spans")).drop("spans")
-                  .withColumnsRenamed({"id": "own_id", "print": "own_print"}), "repeated-runs")
-    joined = docs.join(spans, F.col("id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("own_print")), "left")
-
-    def without_runs(lines: Column) -> Column:
-        words = lambda run: F.regexp_count(
-            F.array_join(F.slice(lines, run["start"], run["end"] - run["start"] + 1), ""), F.lit(WORD))
-        counted = F.transform("runs", lambda run: F.struct(
-            run["start"].alias("start"), run["end"].alias("end"), words(run).alias("words")))
-        return _with(F.filter(counted, lambda run: run["words"] >= min_words), lambda runs: F.struct(
-            runs.alias("runs"), F.array_join(F.filter(lines, lambda _, i: ~F.exists(
-                runs, lambda run: (run["start"] <= i + 1) & (i < run["end"]))), "").alias("text")))
-
-    cleaned = joined.withColumn("cleaned", F.when(F.col("runs").isNotNull(), _with(lines_of("text"), without_runs))
-                                ).select("id", "text", "cleaned.runs", F.col("cleaned.text").alias("rest"))
-    total = lambda value: F.coalesce(F.aggregate("runs", F.lit(0), lambda sum_, run: sum_ + value(run)), F.lit(0))
+    runs = store(repeated_spans(docs, min_words).withColumn("runs", _runs("spans")).drop("spans"), "repeated-runs")
+
+    def without_runs(words: Column) -> Column:
+        part = lambda start, end: F.array_join(F.slice(words, start, end - start + 1), "")
+        kept = F.zip_with(F.concat(F.array(F.lit(0)), F.col("runs.end")), F.concat(F.col("runs.start"), F.array(F.size(words) + 1)),
+                          lambda end, start: part(end + 1, start - 1))
+        return F.struct(F.transform("runs", lambda run: F.size(lines_of(part(run["start"], run["end"])))).alias("lines"),
+                        F.array_join(kept, "").alias("text"))
+
+    words = F.regexp_extract_all("text", F.lit(r"\s*+\S++\s*+"), F.lit(0))
+    cleaned = _of_document(docs, runs, "left").withColumn("cleaned", F.when(F.col("runs").isNotNull(), _with(words, without_runs)))
+    total = lambda values, value: F.coalesce(F.aggregate(values, F.lit(0), lambda sum_, x: sum_ + value(x)), F.lit(0))
     return cleaned.select(
-        F.col("id").alias(id_col), total(lambda run: run["end"] - run["start"] + 1).alias("lines_removed"),
-        total(lambda run: run["words"]).alias("words_removed"),
-        F.coalesce("rest", "text").alias(text_col))
+        F.col("id").alias(id_col), total("cleaned.lines", lambda lines: lines).alias("lines_removed"),
+        total("runs", lambda run: run["end"] - run["start"] + 1).alias("words_removed"),
+        F.coalesce("cleaned.text", "text").alias(text_col))

@@ -115,6 +115,35 @@ def test_later_repeated_passages_go(spark):
     assert docs.filter(F.array_join(lines_of("text"), "") != F.col("text")).count() == 0
 
 
+def without_earlier_runs(docs, words=50):
+    """The words of each text that stay, comparing every run of ``words`` words."""
+    first, kept = {}, {}
+    for doc, text in docs:
+        split = text.split()
+        gone = set()
+        for at in range(len(split) - words + 1):
+            seen = first.setdefault(tuple(split[at:at + words]), (doc, at))
+            if seen != (doc, at):
+                gone.update(range(max(at, seen[1] + words) if seen[0] == doc else at, at + words))
+        kept[doc] = [word for at, word in enumerate(split) if at not in gone]
+    return kept
+
+
+def test_passages_at_any_offset_go(spark):
+    draw = np.random.default_rng(8)
+    rows = []
+    for words in (49, 50, 51, 60, 200):
+        for end in ("", "."):
+            passage = " ".join(sentence(draw, 10) + end for _ in range(words // 10)) + " " + sentence(draw, words % 10)
+            for _ in range(3):
+                before, after = sentence(draw, int(draw.integers(1, 30))), sentence(draw, int(draw.integers(1, 30)))
+                rows.append((len(rows), f"{before} {passage} {after}"))
+    rows += [(len(rows), "0 " * 200), (len(rows) + 1, " \n" + "a b c " * 60)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.split() for r in found} == without_earlier_runs(rows)
+    assert sum(r.words_removed > 0 for r in found) == 18
+
+
 def test_url_verdicts_equal_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/e", "block"),
              ("example.com", "/de/", "block")]
