@@ -144,6 +144,17 @@ def test_passages_at_any_offset_go(spark):
     assert sum(r.words_removed > 0 for r in found) == 18
 
 
+def test_passages_go_though_a_part_occurs_still_earlier(spark):
+    draw = np.random.default_rng(9)
+    rows = []
+    for _ in range(20):
+        lines = [sentence(draw, 9) + "." for _ in range(6)]
+        for passage in (lines[2:4], lines, lines):
+            rows.append((len(rows), "\n".join([sentence(draw, 20) + ".", *passage, sentence(draw, 20) + "."])))
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.words_removed for r in found} == {i: 54 if i % 3 == 2 else 0 for i, _ in rows}
+
+
 def test_url_verdicts_equal_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/e", "block"),
              ("example.com", "/de/", "block")]
