@@ -4,7 +4,8 @@ Every job reads the raw tables under ``root`` (one Parquet table per
 entity, each row tagged with the ``file_date`` of its drop) and returns a
 DataFrame.  Parameters have the defaults a weekly run uses.  Jobs that
 report on "the tables after all drops" state them in one plan with
-``DropState``; jobs that exist to store tables run the storing pipeline in
+``DropState``; driver and constructor standings are also stored, by race
+year; jobs that exist to store tables run the storing pipeline.  Both write to
 a fresh folder under the session's shared checkpoint folder.
 """
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from paddock.entities import DROP_COL, ENTITIES
 from paddock.plans import analytics, driver_ratings, drivers, pace, reports
 from paddock.plans.presentation import DropState
+from paddock.session import new_work_root
+from paddock.sinks.tables import write_full_refresh
 from paddock.sources.drops import drop_dates, read_circuit_types, read_raw
 
 DATA_SOURCE = "weekly_feed"
@@ -45,12 +48,19 @@ def races_dated(state: DropState) -> DataFrame:
 
 # -- presentation state and reports ---------------------------------------------
 
+def _stored_by_season(standings: DataFrame, name: str) -> DataFrame:
+    """Write standings by race year and return the stored table."""
+    spark = standings.sparkSession
+    path = f"{new_work_root(spark, 'season-standings')}/{name}"
+    return write_full_refresh(spark, standings, path, ["race_year"]).select(*standings.columns)
+
+
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
-    return drop_state(spark, root).driver_standings()
+    return _stored_by_season(drop_state(spark, root).driver_standings(), "driver_standings")
 
 
 def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
-    return drop_state(spark, root).constructor_standings()
+    return _stored_by_season(drop_state(spark, root).constructor_standings(), "constructor_standings")
 
 
 def calculated_results_after_drops(spark: SparkSession, root: str) -> DataFrame:

@@ -40,3 +40,13 @@ def test_renamed_team_reaches_old_results(spark):
     teams = spark.read.parquet(layout.table("constructor_standings")).select("team").distinct()
     assert {r.team for r in teams.collect()} == {"Aster", "Borealis"}
     assert dimension_history(spark, folder).where("entity = 'constructors'").count() == 3
+
+
+def test_standings_are_stored_by_season(spark):
+    folder = hand_checked(spark, tempfile.mkdtemp(prefix="standings-"))
+    state = jobs.drop_state(spark, folder)
+    for job, computed in ((jobs.driver_standings, state.driver_standings()),
+                          (jobs.constructor_standings, state.constructor_standings())):
+        stored = job(spark, folder)
+        assert stored.inputFiles() and all("/race_year=" in file for file in stored.inputFiles())
+        assert stored.dtypes == computed.dtypes and sorted(stored.collect(), key=str) == sorted(computed.collect(), key=str)
