@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from paddock.llm import bpe
 from paddock.llm.exact_dedup import exact_duplicates
+from paddock.llm.fill_middle import fill_in_middle, restored_text
+from paddock.llm.filter_audit import audit_filters
 from paddock.llm.language import identify_languages
 from paddock.llm.line_dedup import drop_repeated_lines
 from paddock.llm.mixing import mix_sources, word_count
 from paddock.llm.near_dedup import NearDuplicates, near_duplicates
 from paddock.llm.neighbours import nearest_neighbours
+from paddock.llm.packing import pack_documents
 from paddock.llm.toxicity import score_toxicity
 from paddock.llm.url_filters import judge_urls
 from paddock.sources.drops import table_path
@@ -89,3 +92,26 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The document that stays for every document, white space aside."""
     return exact_duplicates(read_table(spark, root, "documents"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens."""
+    packed = pack_documents(read_table(spark, root, "documents"), bpe.read_vocabulary())
+    ids = F.substring("tokens", 4 * F.col("piece.offset").cast("int") + 1, 4 * F.col("piece.length").cast("int"))
+    return packed.withColumn("piece", F.explode("pieces")).select(
+        "piece.doc_id", "piece.start", "piece.length", F.crc32(ids).alias("ids_crc32"), "piece.doc_tokens",
+        "sequence_id", "piece.offset")
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document, half of them rearranged to fill in the middle."""
+    docs = fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text, 256)
+    return docs.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                       digest(F.col("fim.output")).alias("output_sha256"),
+                       digest(restored_text(F.col("fim.output"), F.col("fim.form"))).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
