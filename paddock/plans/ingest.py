@@ -2,8 +2,9 @@
 
 Dimensions (circuits, races, constructors, drivers) are replaced whole by
 each drop.  Facts (results, pit stops, lap times, qualifying) are cleaned
-inside the drop and upserted by key into tables laid out by a range bucket
-of ``race_id``, so a weekly drop rewrites a few folders, not the table.
+inside the drop and upserted by key into tables laid out by a range bucket of
+the key's first column (``race_id``, or ``qualify_id`` for qualifying), so a
+weekly drop rewrites a few folders, not the table, and no key changes folder.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from paddock.functions.columns import (full_name, race_bucket,
                                        race_timestamp, with_lineage)
 from paddock.operators.dedupe import split_marked
 from paddock.operators.state import mark_drop_rows
-from paddock.sinks.tables import (add_once, table_exists, upsert_table,
+from paddock.sinks.tables import (add_once, read_table, table_exists, upsert_partitions,
                                   write_full_refresh)
 from paddock.sources.drops import rows_of_drop
 
@@ -90,23 +91,20 @@ def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
                 if held_count:
                     add_once(spark, held, f"{processed_root}/_quarantine/{entity.name}", DROP_COL)
                 bucketed = stored_rows(entity, clean, data_source).withColumn(
-                    BUCKET_COL, race_bucket("race_id", bucket_width))
-                # a key without race_id may move to another race's bucket
-                upsert_table(spark, bucketed, path, list(entity.keys), BUCKET_COL,
-                             partition_from_key="race_id" in entity.keys)
+                    BUCKET_COL, race_bucket(entity.keys[0], bucket_width))
+                upsert_partitions(spark, bucketed, path, list(entity.keys), BUCKET_COL, partition_from_key=True)
             finally:
                 marked.unpersist()
     total = 0
     if with_counts and table_exists(spark, path):
-        total = spark.read.parquet(path).count()
+        total = read_table(spark, path).count()
     return LoadCounts(entity.name, read, total, held_count)
 
 
 def read_processed(spark: SparkSession, processed_root: str,
                    name: str) -> DataFrame:
     """A stored processed table without its layout-only column."""
-    df = spark.read.parquet(f"{processed_root}/{name}")
-    return df.drop(BUCKET_COL)
+    return read_table(spark, f"{processed_root}/{name}").drop(BUCKET_COL)
 
 
 def processed_columns(name: str) -> list[str]:

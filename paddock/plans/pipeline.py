@@ -21,13 +21,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from paddock.entities import DROP_COL, ENTITIES, RACE_BUCKET_WIDTH
 from paddock.plans import presentation
 from paddock.functions.columns import race_bucket
 from paddock.plans.ingest import LoadCounts, ingest_all
-from paddock.sinks.tables import table_exists
+from paddock.sinks.publish import set_aside
+from paddock.sinks.tables import read_table, table_exists
 
 PRESENTATION_TABLES = ("race_results", "driver_standings",
                        "constructor_standings", "calculated_race_results")
@@ -65,23 +65,21 @@ def transform_drop(spark: SparkSession, layout: Layout, file_date: str,
                    clock: Column | None = None, buckets: list | None = None) -> list:
     """Update the presentation tables from one ingested drop.
 
-    Race results go first; the standings refresh (which reads them) and the
-    calculated merge (which reads the processed tables) are independent, so
-    their jobs are submitted concurrently.
+    The calculated merge reads the processed tables, as race results do, so its
+    jobs run beside those of race results and standings.  Returns the seasons
+    whose standings were recomputed.
     """
-    presentation.update_race_results(spark, layout.processed,
-                                     layout.table("race_results"), file_date,
-                                     clock, buckets)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        seasons = pool.submit(
-            presentation.refresh_standings, spark, layout.table("race_results"),
-            layout.table("driver_standings"), layout.table("constructor_standings"),
-            file_date)
+    with ThreadPoolExecutor(max_workers=1) as pool:
         calculated = pool.submit(
             presentation.update_calculated, spark, layout.processed,
             layout.table("calculated_race_results"), file_date, clock, buckets)
+        seasons = presentation.update_race_results(spark, layout.processed,
+                                                   layout.table("race_results"), file_date,
+                                                   clock, buckets)
+        presentation.refresh_standings(spark, layout.table("race_results"), layout.table("driver_standings"),
+                                       layout.table("constructor_standings"), seasons)
         calculated.result()
-        return seasons.result()
+        return seasons
 
 
 PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
@@ -116,18 +114,14 @@ def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     rows = []
     for name in (*ENTITIES, *PRESENTATION_TABLES):
         path = layout.table(name)
-        n = _count(spark, path)
-        rows.append((name, n))
+        rows.append((name, read_table(spark, path).count() if table_exists(spark, path) else 0))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    if not table_exists(spark, path):
-        return 0
-    try:
-        return spark.read.parquet(path).count()
-    except AnalysisException:
-        return 0  # committed without rows: nothing to infer a schema from
+def reset_layers(spark: SparkSession, layout: Layout) -> None:
+    """Empty both layers: every table, quarantine and index in them is set aside."""
+    for layer in (layout.processed, layout.presentation):
+        set_aside(spark, layer)
 
 
 def replay(spark: SparkSession, raws: dict[str, DataFrame], layout: Layout,

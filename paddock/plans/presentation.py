@@ -23,9 +23,8 @@ from paddock.operators.ranking import points_and_wins, rank_by_points_then_wins
 from paddock.operators.state import (clean_drop_rows, effective_drops,
                                      latest_per_key, upto)
 from paddock.plans.ingest import shape
-from paddock.sinks.tables import (_partition_cond, read_table, replace_partitions,
-                                  table_exists, touched_partitions,
-                                  upsert_table)
+from paddock.sinks.tables import (partition_condition, read_table, replace_partitions,
+                                  update_partitions, upsert_partitions)
 
 RACE_RESULT_COLUMNS = [
     "race_id", "driver_id", "race_year", "race_name", "race_date",
@@ -300,16 +299,20 @@ def drop_results(spark: SparkSession, processed: str, file_date: str,
     partitions, so a weekly update costs the drop, not the whole table.
     """
     from paddock.plans.ingest import BUCKET_COL
-    df = spark.read.parquet(f"{processed}/results")
+    df = read_table(spark, f"{processed}/results")
     if buckets is not None:
-        df = df.where(_partition_cond(BUCKET_COL, list(buckets)))
+        df = df.where(partition_condition(BUCKET_COL, list(buckets)))
     return df.where(F.col(DROP_COL) == F.lit(file_date)).drop(BUCKET_COL)
 
 
 def update_race_results(spark: SparkSession, processed: str, out_path: str,
                         file_date: str, clock: Column | None = None,
-                        buckets: Sequence | None = None) -> None:
-    """Upsert one drop's widened results into stored race results."""
+                        buckets: Sequence | None = None) -> list:
+    """Upsert one drop's widened results into stored race results.
+
+    Returns the seasons that changed: those of the drop's races, and those that
+    a race left.
+    """
     from paddock.plans.ingest import read_processed
     stamp = clock if clock is not None else F.current_timestamp()
     res = drop_results(spark, processed, file_date, buckets)
@@ -318,26 +321,17 @@ def update_race_results(spark: SparkSession, processed: str, out_path: str,
                          read_processed(spark, processed, "drivers"),
                          read_processed(spark, processed, "constructors"),
                          stamp)
-    upsert_table(spark, wide, out_path, ["race_id", "driver_id"], "race_year")
+    return upsert_partitions(spark, wide, out_path, ["race_id", "driver_id"], "race_year")
 
 
 def refresh_standings(spark: SparkSession, race_results_path: str,
                       driver_path: str, constructor_path: str,
-                      file_date: str) -> list:
-    """Recompute only the seasons one drop touched, replacing them whole."""
-    rr = spark.read.parquet(race_results_path)
-    seasons = [r[0] for r in affected_seasons(rr, file_date).collect()]
-    if not seasons:
-        return []
-    scope = rr.where(_partition_cond("race_year", seasons))
+                      seasons: Sequence) -> None:
+    """Recompute only the given seasons, replacing them whole."""
+    scope = read_table(spark, race_results_path).where(partition_condition("race_year", seasons))
     for fn, path in ((driver_standings, driver_path),
                      (constructor_standings, constructor_path)):
-        table = fn(scope)
-        if table_exists(spark, path):
-            replace_partitions(spark, table, path, ["race_year"], seasons)
-        else:
-            replace_partitions(spark, table, path, ["race_year"])
-    return seasons
+        replace_partitions(spark, fn(scope), path, ["race_year"], seasons)
 
 
 def update_calculated(spark: SparkSession, processed: str, out_path: str,
@@ -357,31 +351,16 @@ def update_calculated(spark: SparkSession, processed: str, out_path: str,
         read_processed(spark, processed, "drivers"),
         read_processed(spark, processed, "constructors"))
     keys = ["driver_id", "race_id"]
-    if table_exists(spark, out_path):
-        touched = touched_partitions(spark, cand, out_path, keys, "race_year")
-        target = read_table(spark, out_path, CALCULATED_SCHEMA).select(*CALCULATED_COLUMNS)
-        target = target.where(_partition_cond("race_year", touched))
-    else:
-        touched = None
-        target = spark.createDataFrame([], CALCULATED_SCHEMA)
-    top = cand.where(F.col("in_top_ten"))
-    gone = cand.where(~F.col("in_top_ten"))
-    target = anti_join_keys(target, gone, keys)
-    merged = upsert_columns(
-        target, top, keys,
-        on_update={"position": F.col("src.position"),
-                   "points": F.col("src.points"),
-                   "calculated_points": F.col("src.calculated_points"),
-                   "updated_date": stamp},
-        on_insert={"race_year": F.col("src.race_year"),
-                   "team_name": F.col("src.team_name"),
-                   "driver_name": F.col("src.driver_name"),
-                   "position": F.col("src.position"),
-                   "points": F.col("src.points"),
-                   "calculated_points": F.col("src.calculated_points"),
-                   "created_date": stamp,
-                   "updated_date": F.lit(None).cast("timestamp")})
-    replace_partitions(spark, merged, out_path, ["race_year"], touched)
+
+    def merge(target: DataFrame, candidates: DataFrame) -> DataFrame:
+        target = anti_join_keys(target, candidates.where(~F.col("in_top_ten")), keys)
+        return upsert_columns(
+            target, candidates.where("in_top_ten"), keys,
+            on_update={**{c: F.col(f"src.{c}") for c in ("position", "points", "calculated_points")},
+                       "updated_date": stamp},
+            on_insert={**{c: F.col(f"src.{c}") for c in CALCULATED_COLUMNS[2:8]}, "created_date": stamp})
+
+    update_partitions(spark, cand, out_path, "race_year", merge, CALCULATED_SCHEMA, located_by="race_id")
 
 
 __all__ = ["DropState", "driver_standings", "constructor_standings",

@@ -17,7 +17,7 @@ from paddock.plans.presentation import (RACE_RESULT_COLUMNS, DropState, construc
                                         driver_standings, widen_results)
 from paddock.plans.quality import changed_columns
 from paddock.session import new_work_root
-from paddock.sinks.tables import write_full_refresh
+from paddock.sinks.tables import read_table, write_full_refresh
 
 KEYS = ["race_id", "driver_id"]
 
@@ -42,7 +42,7 @@ def republish(spark: SparkSession, state: DropState, layout: Layout) -> DataFram
     new = widen_results(state.fact("results"), *(state.dimension(n) for n in (
         "races", "circuits", "drivers", "constructors")), state.clock)
     columns = [c for c in RACE_RESULT_COLUMNS if c not in (*KEYS, "created_date")]
-    changes = write_full_refresh(spark, table_changes(spark.read.parquet(path), new, KEYS, columns),
+    changes = write_full_refresh(spark, table_changes(read_table(spark, path), new, KEYS, columns),
                                  f"{new_work_root(spark, 'republished')}/changes")
     current = write_full_refresh(spark, new, path, ["race_year"])
     for name, standings in (("driver_standings", driver_standings),

@@ -158,32 +158,29 @@ def raw_drop_tables(spark: SparkSession, root: str,
 
 # -- presentation upkeep ---------------------------------------------------------------
 
-def _replayed(spark: SparkSession, root: str, label: str,
-              upto: str | None = None,
-              entities: tuple[str, ...] = PRESENTATION_INPUTS) -> Layout:
-    raws = {n: df for n, df in jobs.raw_tables(spark, root).items() if n in entities}
+def _replayed(spark: SparkSession, root: str, label: str) -> Layout:
+    raws = {n: df for n, df in jobs.raw_tables(spark, root).items() if n in PRESENTATION_INPUTS}
     layout = Layout(new_work_root(spark, label))
-    dates = [d for d in all_drop_dates(spark, root) if upto is None or d <= upto]
-    replay(spark, raws, layout, dates, DATA_SOURCE)
+    replay(spark, raws, layout, all_drop_dates(spark, root), DATA_SOURCE)
     return layout
 
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
     """Race results after replaying every drop through storage."""
     layout = _replayed(spark, root, "race-results")
-    return spark.read.parquet(layout.table("race_results")).select(*RACE_RESULT_COLUMNS)
+    return tables.read_table(spark, layout.table("race_results")).select(*RACE_RESULT_COLUMNS)
 
 
 def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
     layout = _replayed(spark, root, "calculated")
-    return spark.read.parquet(layout.table("calculated_race_results")) \
+    return tables.read_table(spark, layout.table("calculated_race_results")) \
         .select(*CALCULATED_COLUMNS)
 
 
 def refresh_standings(spark: SparkSession, root: str) -> DataFrame:
     """Driver standings kept current by refreshing touched seasons only."""
     layout = _replayed(spark, root, "standings")
-    return spark.read.parquet(layout.table("driver_standings")).select(
+    return tables.read_table(spark, layout.table("driver_standings")).select(
         "race_year", "driver_name", "driver_nationality", "team",
         "total_points", "wins", "rank")
 
@@ -211,9 +208,14 @@ def process_drop(spark: SparkSession, root: str, file_date: str | None = None,
     return table_counts(spark, layout)
 
 
-def rebuild_all_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Start from empty layers and replay every drop in date order."""
-    layout = _replayed(spark, root, "rebuild", entities=tuple(ENTITIES))
+def rebuild_all_drops(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Empty both layers below ``work_root`` and replay every drop in date order.
+
+    Without ``work_root``, the layers are built in a fresh folder.
+    """
+    layout = Layout(work_root or new_work_root(spark, "rebuild"))
+    pipeline.reset_layers(spark, layout)
+    replay(spark, jobs.raw_tables(spark, root), layout, all_drop_dates(spark, root), DATA_SOURCE)
     return table_counts(spark, layout)
 
 
@@ -235,11 +237,11 @@ RESULT_CHANGE_COLUMNS = ["race_id", "driver_id", "result_id", "position", "point
 def update_where_points(spark: SparkSession, root: str, base: int = 11) -> DataFrame:
     """Rewrite points of top-ten finishes as ``base - position`` in place."""
     path = _stored_results(spark, root, "update-points")
-    stored = spark.read.parquet(path)
+    stored = tables.read_table(spark, path)
     changed = update_where(stored, F.col("position").between(1, 10),
                            {"points": score_from_position("position", base)})
     tables.write_full_refresh(spark, changed, path, [BUCKET_COL])
-    return spark.read.parquet(path).select(*RESULT_CHANGE_COLUMNS)
+    return tables.read_table(spark, path).select(*RESULT_CHANGE_COLUMNS)
 
 
 def delete_where_results(spark: SparkSession, root: str) -> DataFrame:
@@ -251,21 +253,21 @@ def delete_where_results(spark: SparkSession, root: str) -> DataFrame:
     path = _stored_results(spark, root, "delete-results")
     pred = F.col("position") > 10
     for _ in range(2):
-        stored = spark.read.parquet(path)
+        stored = tables.read_table(spark, path)
         touched = [r[0] for r in stored.where(pred).select(BUCKET_COL)
                    .distinct().collect()]
         if touched:
             scope = stored.where(F.col(BUCKET_COL).isin(touched))
             tables.replace_partitions(spark, delete_where(scope, pred), path,
                                       [BUCKET_COL], touched)
-    return spark.read.parquet(path).select(*RESULT_CHANGE_COLUMNS)
+    return tables.read_table(spark, path).select(*RESULT_CHANGE_COLUMNS)
 
 
 def partition_profile(spark: SparkSession, root: str) -> DataFrame:
     """Partitions of the stored races table with their row counts."""
     work = new_work_root(spark, "partition-profile")
     ingest_entity_job(spark, root, "races", work_root=work)
-    stored = spark.read.parquet(f"{work}/processed/races")
+    stored = tables.read_table(spark, f"{work}/processed/races")
     return stored.groupBy("race_year").agg(F.count(F.lit(1)).alias("row_count"))
 
 

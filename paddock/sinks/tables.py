@@ -2,13 +2,11 @@
 
 Rules every writer follows:
 
-* A plan never overwrites a folder it is reading.  New contents go to a
-  staging folder first and are published from there, so a failed job
-  leaves the old table readable.
-* Upserts and refreshes rewrite only the partitions a batch touches, using
-  Spark's dynamic partition overwrite as a per-write option (never a
-  session-wide setting).
-* The only folders removed are the staging folders this module made.
+* New rows are written once, to a stage, and moved into place when all of them
+  are there (``publish``).  A plan may read the table that it replaces.
+* Upserts and refreshes rewrite only the partitions a batch touches.
+* An upsert finds the stored rows of its keys through a small index from key to
+  partition, not by reading the table.
 
 Publishing is atomic per partition, not across partitions; one writer per
 table is assumed, as with one batch running at a time.
@@ -17,65 +15,39 @@ table is assumed, as with one batch running at a time.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import quote, unquote
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paddock.operators.merge import anti_join_keys, semi_join_keys
-
-
-# -- file system helpers ---------------------------------------------------
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p
+from paddock.operators.merge import anti_join_keys, semi_join_keys, upsert_rows
+from paddock.sinks.publish import data_names, file_system, new_stage, publish
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders directly below a folder."""
-    fs, p = _fs_path(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path with wildcards."""
-    fs, p = _fs_path(spark, pattern)
+    fs, p = file_system(spark, pattern)
     return bool(fs.globStatus(p))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A stored table exists once a write has committed into its folder."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return False
-    return any(not s.getPath().getName().startswith((".", "_"))
-               or s.getPath().getName() == "_SUCCESS"
-               for s in fs.listStatus(p))
+    """Whether a table has been published at a path, with or without rows."""
+    return bool(data_names(spark, path))
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a stored table; with a schema, a table without rows reads empty."""
-    if schema is not None:
-        if not table_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path)
-    return spark.read.parquet(path)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this module created in this run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    """Read a stored table; with a schema, a table never written reads empty."""
+    exists = table_exists(spark, path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path) if exists else spark.createDataFrame([], schema)
 
 
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
@@ -85,32 +57,26 @@ def _partition_text(value) -> str:
     return HIVE_NULL if value is None else str(value)
 
 
-def partition_values(spark: SparkSession, path: str, col: str) -> set[str]:
-    """Partition values present under a folder, read from folder names."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return set()
+def _partition_folders(names: Sequence[str], col: str) -> dict[str, str]:
+    """Folder name of each partition value."""
     prefix = f"{col}="
-    return {unquote(s.getPath().getName()[len(prefix):])
-            for s in fs.listStatus(p)
-            if s.isDirectory() and s.getPath().getName().startswith(prefix)}
+    return {unquote(name[len(prefix):]): name for name in names if name.startswith(prefix)}
 
 
-def _staging_path(path: str) -> str:
-    return f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:12]}"
+def partition_values(spark: SparkSession, path: str, col: str) -> set[str]:
+    """Partition values present under a folder, read from folder names."""
+    return set(_partition_folders(data_names(spark, path), col))
 
 
 # -- writers ---------------------------------------------------------------
 
-def _writer(df: DataFrame, partition_by: Sequence[str] | None,
-            cluster: bool = True):
+def _writer(df: DataFrame, partition_by: Sequence[str] | None):
     """Parquet writer; partitioned output is first clustered by partition.
 
     Clustering gathers each partition value into few files, and splits a
-    value with many rows over several tasks.  Rows read back from a stage
-    are already clustered and skip the shuffle.
+    value with many rows over several tasks.
     """
-    if partition_by and cluster:
+    if partition_by:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.format("parquet")
     if partition_by:
@@ -118,30 +84,27 @@ def _writer(df: DataFrame, partition_by: Sequence[str] | None,
     return w
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None,
-               cluster: bool = True) -> None:
-    """Write a whole table; one without rows still stores its columns."""
-    static = {"partitionOverwriteMode": "static"}
-    _writer(df, partition_by, cluster).options(**static).mode("overwrite").save(path)
-    if partition_by and not partition_values(df.sparkSession, path, partition_by[0]):
-        df.limit(0).write.options(**static).mode("overwrite").parquet(path)
+def _write(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] | None,
+           replaced=lambda stored, staged: stored) -> DataFrame:
+    """Stage rows and publish them in the place of ``replaced(stored names, staged names)``.
+
+    A table left without rows still stores its columns.
+    """
+    stage = new_stage(path)
+    _writer(df, partition_by).save(stage)
+    stored, staged = data_names(spark, path), data_names(spark, stage)
+    gone = set(replaced(stored, staged))
+    if not staged and gone.issuperset(stored):
+        df.limit(0).write.mode("append").parquet(stage)
+    publish(spark, path, stage, gone)
+    return spark.read.parquet(path)
 
 
 def write_full_refresh(spark: SparkSession, df: DataFrame, path: str,
                        partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace all rows of the table at ``path``.
-
-    The rows of an existing table are computed into a stage first, so a
-    failing plan leaves the old table as it was.
-    """
-    if not table_exists(spark, path):
-        _overwrite(df, path, partition_by)
-        return spark.read.parquet(path)
-    stage = _staging_path(path)
-    _writer(df, partition_by).mode("overwrite").save(stage)
-    _overwrite(spark.read.schema(df.schema).parquet(stage), path, partition_by, cluster=False)
-    _remove_own_folder(spark, stage)
-    return spark.read.parquet(path)
+    """Replace all rows of the table at ``path``."""
+    _forget_places(spark, path)
+    return _write(spark, df, path, partition_by)
 
 
 def write_append(df: DataFrame, path: str,
@@ -155,28 +118,25 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
                        touched: Sequence | None = None) -> DataFrame:
     """Replace only the partitions present in ``df``.
 
-    ``touched`` names partitions (single partition column) that the rows
-    of ``df`` replace: one without new rows is emptied on its own.
+    ``touched`` names partitions that the rows of ``df`` replace: one without
+    new rows is removed.
     """
-    if not table_exists(spark, path):
-        _overwrite(df, path, partition_by)
-        return spark.read.parquet(path)
-    stage = _staging_path(path)
-    _writer(df, partition_by).mode("overwrite").save(stage)
-    staged = spark.read.schema(df.schema).parquet(stage)
-    col = partition_by[0]
-    present = partition_values(spark, stage, col)
-    if present:
-        (_writer(staged, partition_by, cluster=False)
-         .option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").save(path))
-    if touched is not None and len(partition_by) == 1:
-        emptied = {_partition_text(t) for t in touched} & partition_values(spark, path, col) - present
-        for value in sorted(emptied):
-            (staged.drop(col).limit(0).write.mode("overwrite")
-             .parquet(f"{path.rstrip('/')}/{col}={quote(value)}"))
-    _remove_own_folder(spark, stage)
-    return spark.read.parquet(path)
+    _forget_places(spark, path)
+    return _replace_partitions(spark, df, path, partition_by, touched or ())
+
+
+def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str],
+                        touched: Sequence) -> DataFrame:
+    [col] = partition_by
+
+    def replaced(stored: list[str], staged: list[str]) -> list[str]:
+        folders = _partition_folders(stored, col)
+        emptied = [folders[text] for text in map(_partition_text, touched) if text in folders]
+        # a file beside the partitions holds the columns of a table without rows
+        without_rows = [name for name in stored if staged and name not in folders.values()]
+        return [*emptied, *without_rows, *(name for name in staged if name in stored)]
+
+    return _write(spark, df, path, partition_by, replaced)
 
 
 def add_once(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
@@ -190,52 +150,95 @@ def add_once(spark: SparkSession, df: DataFrame, path: str, partition_col: str)
     replace_partitions(spark, df.distinct(), path, [partition_col])
 
 
-def touched_partitions(spark: SparkSession, source: DataFrame, path: str,
-                       keys: Sequence[str], partition_col: str,
-                       partition_from_key: bool = False) -> list:
-    """Partitions an upsert must rewrite.
-
-    Those of the new rows, plus those where stored rows with the same keys
-    live (a key may move between partitions, e.g. a race changing
-    season).  When the partition is a function of the key, the stored
-    table is not scanned.  Only partition values reach the driver.
-    """
-    values = source.select(partition_col)
-    if not partition_from_key and table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys, partition_col)
-        values = values.unionByName(
-            semi_join_keys(stored, source, keys).select(partition_col))
-    return [r[0] for r in values.distinct().collect()]
+# -- where the rows of a key are stored --------------------------------------
 
+PLACE_BLOCK = 100_000
 
-def upsert_table(spark: SparkSession, source: DataFrame, path: str,
-                 keys: Sequence[str], partition_col: str,
-                 partition_from_key: bool = False) -> DataFrame:
-    """Keyed upsert into a partitioned Parquet table.
 
-    Creates the table when absent.  Otherwise reads only the touched
-    partitions, keeps stored rows whose key the batch lacks, adds the
-    batch, and publishes those partitions.  Never deletes a key.
+def _places(path: str) -> str:
+    return f"{path.rstrip('/')}__places"
+
+
+def _forget_places(spark: SparkSession, path: str) -> None:
+    """Empty the index of a table whose rows change in another way than by upserts."""
+    if table_exists(spark, _places(path)):
+        stage = new_stage(_places(path))
+        file_system(spark, stage)[0].mkdirs(file_system(spark, stage)[1])
+        publish(spark, _places(path), stage, data_names(spark, _places(path)))
+
+
+def _key_places(rows: DataFrame, key: str, partition_col: str) -> DataFrame:
+    """(key, place, block): the partitions that hold rows of each key."""
+    return rows.select(F.col(key).alias("key"), F.col(partition_col).alias("place"),
+                       F.floor(F.col(key) / PLACE_BLOCK).alias("block")).distinct()
+
+
+def touched_partitions(spark: SparkSession, source: DataFrame, path: str,
+                       partition_col: str, located_by: str | None = None) -> list:
+    """Partitions that an upsert of ``source`` must rewrite.
+
+    Those of the new rows, plus those where stored rows of the same keys lie: a
+    key may move between partitions, as a race changing season.  These come
+    from an index of the integer key column ``located_by``, which may name a
+    partition too many but none too few; new places are recorded before the
+    rows are stored.  Without ``located_by`` the partition is a function of the
+    key.  Only partition values reach the driver.
+    """
+    if located_by is None:
+        return [r[0] for r in source.select(partition_col).distinct().collect()]
+    index, new = _places(path), _key_places(source, located_by, partition_col)
+    if not table_exists(spark, index):
+        held = _key_places(spark.read.parquet(path), located_by, partition_col) if table_exists(spark, path) else new.limit(0)
+        _write(spark, held, index, ["block"])
+    blocks = [r[0] for r in new.select("block").distinct().collect()]
+    known = _in_partitions(spark.read.schema(new.schema).parquet(index), "block", blocks)
+    places = semi_join_keys(known, new, ["key"]).select("place").unionByName(new.select("place"))
+    touched = [r[0] for r in places.distinct().collect()]
+    write_append(anti_join_keys(new, known, ["key", "place"]), index, ["block"])
+    return touched
+
+
+def update_partitions(spark: SparkSession, source: DataFrame, path: str, partition_col: str,
+                      merge: Callable[[DataFrame, DataFrame], DataFrame], schema: StructType | str,
+                      located_by: str | None = None) -> list:
+    """Rewrite the partitions that ``source`` touches as ``merge(stored rows, source)``.
+
+    Only those partitions are read.  Creates the table with ``schema`` when
+    absent; returns the partitions rewritten.
     """
-    if not table_exists(spark, path):
-        _overwrite(source, path, [partition_col])
-        return spark.read.parquet(path)
     # the batch feeds both the partition listing and the merge: keep it
     # rather than recompute its joins (recomputed from lineage if lost)
     source = source.persist()
     try:
-        touched = touched_partitions(spark, source, path, keys, partition_col,
-                                     partition_from_key)
-        stored = spark.read.parquet(path)
-        in_scope = _in_partitions(stored, partition_col, touched)
-        kept = anti_join_keys(in_scope, source, keys)
-        new = kept.unionByName(source.select(*stored.columns))
-        return replace_partitions(spark, new, path, [partition_col], touched)
+        touched = touched_partitions(spark, source, path, partition_col, located_by)
+        stored = _in_partitions(read_table(spark, path, schema), partition_col, touched)
+        _replace_partitions(spark, merge(stored, source), path, [partition_col], touched)
+        return touched
     finally:
         source.unpersist()
 
 
-def _partition_cond(col: str, values: Sequence):
+def upsert_partitions(spark: SparkSession, source: DataFrame, path: str,
+                      keys: Sequence[str], partition_col: str, partition_from_key: bool = False) -> list:
+    """Keyed upsert into a partitioned Parquet table; returns the partitions rewritten.
+
+    Stored rows whose key the batch lacks stay, and the batch is added.  Never
+    deletes a key.  Unless the partition is a function of the key, the first key
+    column must hold integers, as it locates stored rows.
+    """
+    return update_partitions(spark, source, path, partition_col, lambda stored, new: upsert_rows(stored, new, keys),
+                             source.schema, None if partition_from_key else keys[0])
+
+
+def upsert_table(spark: SparkSession, source: DataFrame, path: str,
+                 keys: Sequence[str], partition_col: str, partition_from_key: bool = False) -> DataFrame:
+    """Keyed upsert (see ``upsert_partitions``); returns the stored table."""
+    upsert_partitions(spark, source, path, keys, partition_col, partition_from_key)
+    return spark.read.parquet(path)
+
+
+def partition_condition(col: str, values: Sequence):
+    """Whether a partition column has one of the values, null included."""
     non_null = [v for v in values if v is not None]
     cond = F.col(col).isin(non_null) if non_null else F.lit(False)
     if any(v is None for v in values):
@@ -244,7 +247,7 @@ def _partition_cond(col: str, values: Sequence):
 
 
 def _in_partitions(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    return df.where(_partition_cond(col, values))
+    return df.where(partition_condition(col, values))
 
 
 # -- catalog-facing sinks ------------------------------------------------------
@@ -283,39 +286,3 @@ def create_table_as_select(spark: SparkSession, name: str,
 def insert_select(df: DataFrame, name: str) -> None:
     """Append by column position into a declared table."""
     df.write.insertInto(name, overwrite=False)
-
-
-def upsert_latest(spark: SparkSession, source: DataFrame, path: str,
-                  keys: Sequence[str], partition_col: str,
-                  order_col: str = "file_date",
-                  partition_from_key: bool = True,
-                  tie_col: str | None = None) -> DataFrame:
-    """Keyed upsert where the greatest ``order_col`` wins, not the last write.
-
-    For batches that may arrive out of order (a stream of drops): a stored
-    row survives against a batch row of an older drop.  On equal order the
-    least ``tie_col`` wins, so a drop may arrive in parts; then the batch row,
-    so replaying a batch is idempotent.
-    """
-    from pyspark.sql import Window
-
-    if not table_exists(spark, path):
-        existing = None
-    else:
-        touched = touched_partitions(spark, source, path, keys, partition_col,
-                                     partition_from_key)
-        existing = _in_partitions(spark.read.parquet(path), partition_col, touched)
-    src = source.withColumn("_src", F.lit(1))
-    if existing is None:
-        both, touched = src, None
-    else:
-        both = existing.select(*source.columns).withColumn("_src", F.lit(0)) \
-            .unionByName(src)
-    ties = [F.col(tie_col).asc_nulls_last()] if tie_col else []
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last(),
-                                          *ties, F.col("_src").desc())
-    latest = (both.withColumn("_rn", F.row_number().over(w))
-              .where(F.col("_rn") == 1).drop("_rn", "_src"))
-    if touched is None:
-        return replace_partitions(spark, latest, path, [partition_col])
-    return replace_partitions(spark, latest, path, [partition_col], touched)

@@ -2,11 +2,11 @@
 
 A plain streaming aggregation can only add: it cannot take back a pit stop
 or a lap that a later drop re-sends with new values.  Here the state is
-the processed table itself.  Each micro-batch is merged into it ("greatest
-drop wins"), and only the slices of the aggregate that the batch touched
-(race days for pit-stop windows, race buckets for leaders) are recomputed
-from that state and published.  The stream's checkpoint records consumed
-files, so a restart neither skips nor double-counts a drop.
+the processed table itself.  Each micro-batch is merged into it, and only
+the slices of the aggregate that the batch touched (race days for pit-stop
+windows, race buckets for leaders) are recomputed from that state and
+published.  The stream's checkpoint records consumed files, so a restart
+neither skips nor double-counts a drop.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def stream_pit_stop_windows(spark: SparkSession, landing_root: str,
                 .select("race_day").distinct().collect()]
         if not days:
             return
-        stored = spark.read.parquet(stops_path)
+        stored = tables.read_table(spark, stops_path)
         in_days = races.where(F.col("race_day").isin(days))
         fresh = pit_stop_windows(stored, in_days)
         tables.replace_partitions(spark, fresh, windows_path, ["race_day"], days)
@@ -75,7 +75,7 @@ def stream_pit_stop_windows(spark: SparkSession, landing_root: str,
     run_until_caught_up(q)
     if not tables.table_exists(spark, windows_path):
         return spark.createDataFrame([], "window_start timestamp, stops bigint, mean_ms double")
-    w = spark.read.parquet(windows_path)
+    w = tables.read_table(spark, windows_path)
     return w.groupBy("window_start").agg(
         F.sum("stops").cast("long").alias("stops"),
         F.try_divide(F.sum("sum_ms"), F.sum("n_ms")).cast("double").alias("mean_ms"))
@@ -108,7 +108,7 @@ def stream_race_leaders(spark: SparkSession, landing_root: str, work_root: str,
             race_bucket("raceId", bucket_width).alias("b")).distinct().collect()]
         if not buckets:
             return
-        stored = spark.read.parquet(laps_path).where(F.col(BUCKET_COL).isin(buckets))
+        stored = tables.read_table(spark, laps_path).where(F.col(BUCKET_COL).isin(buckets))
         fresh = race_leaders(stored).withColumn(
             BUCKET_COL, race_bucket("race_id", bucket_width))
         tables.replace_partitions(spark, fresh, leaders_path, [BUCKET_COL], buckets)
@@ -121,5 +121,5 @@ def stream_race_leaders(spark: SparkSession, landing_root: str, work_root: str,
     if not tables.table_exists(spark, leaders_path):
         return spark.createDataFrame(
             [], "race_id bigint, driver_id bigint, last_lap int, leader_ms bigint")
-    return spark.read.parquet(leaders_path).select(
+    return tables.read_table(spark, leaders_path).select(
         "race_id", "driver_id", "last_lap", "leader_ms")

@@ -7,9 +7,10 @@ is merged into the processed table with ``foreachBatch``, and the
 checkpoint records which files were consumed, so a restart after a stop
 loads no drop twice.  Weeks without a drop simply produce no batch.
 
-Drops may land in any order, so batches merge with "greatest drop wins"
-(``upsert_latest``) rather than "last write wins": a late old drop cannot
-undo a newer correction.
+Drops may land in any order and in parts, so a *ledger* keeps every row seen,
+beside the table: the rows of a key always follow from all that has arrived for
+it.  A late old drop cannot undo a newer correction, and a drop in two files
+gives the same tables as in one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.entities import DROP_COL, ENTITIES, RACE_BUCKET_WIDTH, Entity
 from paddock.functions.columns import race_bucket
-from paddock.operators.state import clean_drop_rows, latest_per_key
+from paddock.operators.dedupe import split_marked
+from paddock.operators.merge import anti_join_keys, semi_join_keys
+from paddock.operators.state import clean_drop_rows, latest_per_key, mark_drop_rows
 from paddock.plans.ingest import BUCKET_COL, processed_columns, stored_rows
 from paddock.sinks import tables
 
@@ -44,32 +47,58 @@ def read_landed(spark: SparkSession, landing_root: str, entity: Entity,
     return reader.load(f"{landing_path(landing_root, entity.name)}/*")
 
 
+SEEN_COL = "part"
+
+
+def record_seen(spark: SparkSession, batch: DataFrame, entity: Entity, table_path: str,
+                bucket_width: int) -> tuple[DataFrame, list]:
+    """Add a micro-batch to the ledger of rows seen for a table.
+
+    Facts are laid out by the bucket of their key, dimensions by drop.  A batch
+    that runs again adds copies, which count once.  Returns the ledger and the
+    parts of it that the batch touched.
+    """
+    part = F.col(DROP_COL) if entity.mode == "replace" else race_bucket(entity.raw_keys[0], bucket_width)
+    rows = batch.withColumn(SEEN_COL, part)
+    path = f"{table_path}__seen"
+    tables.write_append(rows, path, [SEEN_COL])
+    parts = [r[0] for r in rows.select(SEEN_COL).distinct().collect()]
+    return spark.read.schema(rows.schema).parquet(path), parts
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, entity: Entity,
                 table_path: str, data_source: str,
                 bucket_width: int = RACE_BUCKET_WIDTH) -> None:
-    """Merge one micro-batch (one or more drops) into a processed table."""
-    clean, held = clean_drop_rows(batch, entity)
-    if entity.mode == "upsert":
+    """Merge one micro-batch (drops or parts of drops) into a processed table.
+
+    The batch's keys get the rows that everything seen of them gives, so drops
+    may arrive in any order and in any number of parts: two parts that disagree
+    on a key hold it back, and its row of an earlier drop returns.
+    """
+    seen, parts = record_seen(spark, batch, entity, table_path, bucket_width)
+    if entity.mode == "replace":
+        newest = max(tables.partition_values(spark, f"{table_path}__seen", SEEN_COL) - {tables.HIVE_NULL}, default=None)
+        if newest in parts:
+            clean, _ = clean_drop_rows(seen.where(F.col(SEEN_COL) == newest).drop(SEEN_COL), entity)
+            tables.write_full_refresh(spark, stored_rows(entity, clean, data_source), table_path,
+                                      [entity.layout] if entity.layout else None)
+        return
+    keys = batch.select(*entity.raw_keys).distinct()
+    of_keys = semi_join_keys(seen.where(tables.partition_condition(SEEN_COL, parts)), keys, entity.raw_keys)
+    marked = mark_drop_rows(of_keys.drop(SEEN_COL), entity).persist()
+    try:
+        clean, held = split_marked(marked)
         if held.limit(1).count():
             tables.add_once(spark, held, f"{table_path}__quarantine", DROP_COL)
-        rows = stored_rows(entity, latest_per_key(clean, list(entity.raw_keys)),
-                           data_source)
-        rows = rows.withColumn(BUCKET_COL, race_bucket("race_id", bucket_width))
-        tables.upsert_latest(spark, rows, table_path, list(entity.keys), BUCKET_COL,
-                             partition_from_key="race_id" in entity.keys,
-                             tie_col="result_id" if entity.name == "results" else None)
-        return
-    # Dimensions arrive whole: the newest drop seen so far replaces the table.
-    newest = clean.agg(F.max(DROP_COL)).first()[0]
-    if newest is None:
-        return
-    if tables.table_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).agg(F.max(DROP_COL)).first()[0]
-        if stored is not None and stored > newest:
-            return
-    rows = stored_rows(entity, clean.where(F.col(DROP_COL) == newest), data_source)
-    tables.write_full_refresh(spark, rows, table_path,
-                              [entity.layout] if entity.layout else None)
+        bucket = race_bucket(entity.keys[0], bucket_width)
+        rows = stored_rows(entity, latest_per_key(clean, list(entity.raw_keys)), data_source).withColumn(BUCKET_COL, bucket)
+        named = keys.select(*[F.col(raw).alias(key) for raw, key in zip(entity.raw_keys, entity.keys)])
+        tables.update_partitions(
+            spark, named.withColumn(BUCKET_COL, bucket), table_path, BUCKET_COL,
+            lambda stored, named: anti_join_keys(stored, named, entity.keys).unionByName(rows.select(*stored.columns)),
+            rows.schema)
+    finally:
+        marked.unpersist()
 
 
 def start_entity_stream(spark: SparkSession, landing_root: str, entity: str,
@@ -105,7 +134,7 @@ def stream_results(spark: SparkSession, landing_root: str, work_root: str,
     q = start_entity_stream(spark, landing_root, "results", table,
                             f"{work_root}/_checkpoints/results", data_source)
     run_until_caught_up(q)
-    return spark.read.parquet(table).select(*processed_columns("results"))
+    return tables.read_table(spark, table).select(*processed_columns("results"))
 
 
 def stream_all(spark: SparkSession, landing_root: str, work_root: str,

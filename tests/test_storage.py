@@ -1,9 +1,11 @@
 """Stored tables: empty batches, emptied partitions, failing refreshes, repeated loads."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.sinks import tables
+from paddock.sinks import publish, tables
 
 
 @pytest.fixture
@@ -55,8 +57,70 @@ def test_quarantine_takes_repeated_rows_once(spark, path):
     assert rows(spark.read.parquet(path)) == [(1, "a", 1), (2, "b", 1), (3, "c", 2)]
 
 
-def test_batch_in_parts_keeps_the_least_tie(spark, path):
-    for part in ([(1, "9", 1)], [(1, "5", 1)], [(1, "7", 1)]):
-        batch = frame(spark, part).withColumn("file_date", F.lit("2021-03-28"))
-        tables.upsert_latest(spark, batch, path, ["id"], "p", tie_col="v")
-    assert rows(spark.read.parquet(path)) == [(1, "5", 1)]
+@pytest.mark.parametrize("moves_made", [0, 1, 2, 3])
+def test_a_stop_while_publishing_loses_nothing(spark, path, monkeypatch, moves_made):
+    """The job dies after so many moves of files; the next reader finds the new rows."""
+    tables.write_full_refresh(spark, frame(spark, [(1, "a", 1), (2, "b", 2), (3, "c", 3)]), path, ["p"])
+    move, made = publish._move, []
+
+    def dying(session, source, target):
+        if len(made) == moves_made:
+            raise KeyboardInterrupt
+        made.append(source)
+        move(session, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(publish, "_move", dying)
+        with pytest.raises(KeyboardInterrupt):
+            tables.write_full_refresh(spark, frame(spark, [(1, "A", 1), (4, "d", 4)]), path, ["p"])
+    assert rows(tables.read_table(spark, path)) == [(1, "A", 1), (4, "d", 4)]
+    assert rows(spark.read.parquet(path)) == [(1, "A", 1), (4, "d", 4)]
+
+
+def test_a_stop_before_publishing_keeps_the_old_rows(spark, path, monkeypatch):
+    tables.write_full_refresh(spark, frame(spark, [(1, "a", 1)]), path, ["p"])
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "publish", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            tables.write_full_refresh(spark, frame(spark, [(2, "b", 2)]), path, ["p"])
+    assert rows(tables.read_table(spark, path)) == [(1, "a", 1)]
+    tables.write_full_refresh(spark, frame(spark, [(3, "c", 3)]), path, ["p"])
+    assert rows(tables.read_table(spark, path)) == [(3, "c", 3)]
+
+
+def test_only_files_of_this_run_are_removed(spark, path, monkeypatch):
+    def kept():
+        return sorted(str(f.relative_to(path).parts[2]) for f in pathlib.Path(path).glob("_superseded/*/*"))
+
+    tables.write_full_refresh(spark, frame(spark, [(1, "a", 1), (2, "b", 2)]), path, ["p"])
+    tables.write_full_refresh(spark, frame(spark, [(1, "b", 1), (2, "b", 2)]), path, ["p"])
+    assert kept() == []
+    monkeypatch.setattr(publish, "_made", set())  # as in a later run
+    tables.replace_partitions(spark, frame(spark, [(1, "c", 1)]), path, ["p"])
+    assert kept() == ["p=1"]
+    assert rows(tables.read_table(spark, path)) == [(1, "c", 1), (2, "b", 2)]
+
+
+def test_emptied_partitions_lose_their_folder(spark, path):
+    tables.write_full_refresh(spark, frame(spark, [(1, "a", 1), (2, "b", None)]), path, ["p"])
+    tables.replace_partitions(spark, frame(spark, []), path, ["p"], touched=[None])
+    assert tables.partition_values(spark, path, "p") == {"1"}
+
+
+def test_upserts_read_only_the_partitions_they_rewrite(spark, path):
+    """A file of another partition is broken: reading it would fail."""
+    upsert = lambda data: tables.upsert_table(spark, frame(spark, data), path, ["id"], "p")
+    upsert([(1, "a", 1), (2, "b", 2), (3, "c", 3)])
+    for file in pathlib.Path(path, "p=3").glob("part-*"):
+        file.write_bytes(b"broken")
+    moved = upsert([(1, "A", 2), (4, "d", 2)])
+    assert rows(moved.where("p < 3")) == [(1, "A", 2), (2, "b", 2), (4, "d", 2)]
+    assert tables.partition_values(spark, path, "p") == {"2", "3"}
+
+
+def test_places_are_found_again_after_a_refresh(spark, path):
+    upsert = lambda data: tables.upsert_table(spark, frame(spark, data), path, ["id"], "p")
+    upsert([(1, "a", 1), (None, "n", 1)])
+    tables.write_full_refresh(spark, frame(spark, [(1, "a", 5), (2, "b", 1), (None, "n", 4)]), path, ["p"])
+    assert rows(upsert([(1, "A", 2)]).where("id is not null")) == [(1, "A", 2), (2, "b", 1)]
+    assert [tuple(r) for r in upsert([(None, "N", 2)]).where("id is null").collect()] == [(None, "N", 2)]

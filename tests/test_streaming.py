@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from paddock.entities import ENTITIES
 from paddock.plans import jobs
+from paddock.plans.ingest import ingest_entity, processed_columns, read_processed
+from paddock.sinks import tables
 from paddock.sources.drops import drop_dates, read_raw
 from paddock.streaming import aggregates, drops
+from tests.builders import DROP1 as D1, DROP2 as D2, circuit, driver, race, raw_schema, result, team
 from tests.test_pipeline import table_rows
 
 
@@ -40,6 +45,46 @@ def test_results_stream_matches_batch_and_restarts(spark, sf0001):
                       .select(*out.columns)) == table_rows(out)
 
 
+PARTS = {  # made-up rows that arrive in two files of one drop, after an earlier drop
+    "circuits": ([circuit(1, D2), circuit(2, D2, "Old")], [circuit(3, D2), circuit(2, D2, "New")]),
+    "races": ([race(1, 2020, 1, 1, D2)], [race(2, 2021, 1, 1, D2), race(1, 2020, 1, 1, D2)]),
+    "constructors": ([team(1, "Aster", D2)], [team(2, "Boreal", D2)]),
+    "drivers": ([driver(1, "Ana", "Lind", D2)], [driver(2, "Bo", "Berg", D2)]),
+    "results": ([result(7, 1, 1, 1, 2, 18, D2), result(9, 1, 2, 1, 3, 15, D2)],
+                [result(5, 1, 1, 1, 1, 25, D2), result(8, 2500, 1, 1, 1, 25, D2)]),
+    "pit_stops": ([(1, 1, 1, 5, "14:00:00", "22.1", 22100, D2), (1, 1, 2, 9, "14:10:00", "23.0", 23000, D2)],
+                  [(1, 1, 1, 5, "14:00:00", "22.9", 22900, D2), (1, 1, 2, 9, "14:10:00", "23.0", 23000, D2)]),
+    "lap_times": ([(1, 1, 1, 1, "1:30.0", 90000, D2)], [(1, 1, 1, 1, "1:31.0", 91000, D2), (2, 1, 1, 1, "1:32.0", None, D2)]),
+    "qualifying": ([(1, 1, 1, 1, "4", 1, "1:20.0", None, None, D2)], [(1, 4000, 1, 1, "4", 1, "1:20.0", None, None, D2)])}
+EARLIER = {"results": [result(3, 1, 1, 1, 5, 10, D1)], "pit_stops": [(1, 1, 1, 5, "14:00:00", "21.0", 21000, D1)],
+           "lap_times": [(1, 1, 1, 2, "1:35.0", 95000, D1)], "qualifying": [(1, 1, 1, 1, "4", 2, "1:25.0", None, None, D1)],
+           "circuits": [circuit(9, D1)]}
+
+
+@pytest.mark.parametrize("name", list(PARTS))
+def test_a_drop_in_parts_gives_the_same_tables(spark, tmp_path, name):
+    entity = ENTITIES[name]
+
+    def loaded(label, batches):
+        path = str(tmp_path / label)
+        for rows in batches:
+            drops.merge_batch(spark, spark.createDataFrame(rows, raw_schema(name)), entity, path, "test")
+        held = f"{path}__quarantine"
+        held = table_rows(spark.read.parquet(held)) if tables.table_exists(spark, held) else []
+        return table_rows(tables.read_table(spark, path).select(*processed_columns(name))), held
+
+    first, second, earlier = *PARTS[name], EARLIER.get(name, [])
+    before = [earlier] if earlier else []
+    whole = loaded("whole", [*before, first + second])
+    assert loaded("parts", [*before, first, second]) == whole
+    assert loaded("swapped", [*before, second, first]) == whole
+    assert loaded("late", [first, *before, second, first]) == whole
+    raw = spark.createDataFrame(earlier + first + second, raw_schema(name))
+    for date in drop_dates(raw):
+        ingest_entity(spark, raw, entity, date, "test", str(tmp_path / "batch"))
+    assert table_rows(read_processed(spark, str(tmp_path / "batch"), name).select(*processed_columns(name))) == whole[0]
+
+
 def test_race_leaders_stream_matches_batch(spark, sf0001):
     raw = read_raw(spark, sf0001, "lap_times")
     work = tempfile.mkdtemp(prefix="leaders-")
