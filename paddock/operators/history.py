@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.merge import anti_join_keys
-
 HISTORY_COLUMNS = ("version", "committed_at", "change_type")
 
 
@@ -32,22 +30,35 @@ def _latest_state(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.where(F.col("change_type") != "delete")
 
 
+def _kept(readable: Column, change_from: str) -> Column:
+    """A filter on rows of a history that fails where the asked state was erased."""
+    erased = (F.col("change_type") == "base") & ~readable
+    return F.when(erased, F.raise_error(F.lit(f"the state {change_from} was erased from this history")).cast("boolean")
+                  ).otherwise(readable)
+
+
 def snapshot_at_version(history: DataFrame, keys: Sequence[str],
                         version: int) -> DataFrame:
-    """The table as it stood after ``version``."""
-    rows = history.where(F.col("version") <= version)
+    """The table as it stood after ``version``.
+
+    Running it fails if the history keeps only a later state than that.
+    """
+    rows = history.where(_kept(F.col("version") <= version, f"after version {version}"))
     return _latest_state(rows, keys).select(*business_columns(history))
 
 
 def snapshot_at_time(history: DataFrame, keys: Sequence[str],
                      instant: str | Column) -> DataFrame:
-    """The table as it stood at an instant: the latest version committed
-    at or before it (empty before the first commit).  Text without a zone is UTC."""
+    """The table as it stood at an instant: the latest version committed at or before it.
+
+    Empty before the first commit; running it fails if the history keeps only a
+    later state.  Text without a zone is UTC.
+    """
     t = instant
     if isinstance(instant, str):
         moment = dt.datetime.fromisoformat(instant)
         t = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))
-    rows = history.where(F.col("committed_at") <= t)
+    rows = history.where(_kept(F.col("committed_at") <= t, "at that time"))
     return _latest_state(rows, keys).select(*business_columns(history))
 
 
@@ -79,16 +90,6 @@ def retain_history(history: DataFrame, keys: Sequence[str],
     return base.unionByName(later.select(*base.columns))
 
 
-def snapshot_from_retained(retained: DataFrame, keys: Sequence[str],
-                           version: int) -> DataFrame:
-    """Rebuild a version from retained history; refuse versions before it."""
-    floor = retained.agg(F.min("version")).first()[0]
-    if floor is not None and version < floor:
-        raise ValueError(
-            f"version {version} precedes the retained history (from {floor})")
-    return snapshot_at_version(retained, keys, version)
-
-
 def adopt(df: DataFrame, committed_at: str | Column,
           version: int = 0) -> DataFrame:
     """Take an existing table as one version of a new change history."""
@@ -96,26 +97,3 @@ def adopt(df: DataFrame, committed_at: str | Column,
         else committed_at.cast("timestamp")
     return df.select("*", F.lit(version).cast("int").alias("version"),
                      t.alias("committed_at"), F.lit("insert").alias("change_type"))
-
-
-def deletion_rows(current: DataFrame, predicate: Column, version: int,
-                  committed_at: Column) -> DataFrame:
-    """History rows recording that rows matching ``predicate`` were deleted.
-
-    A row whose predicate is NULL is not deleted; deleting rows that are
-    no longer present records nothing.
-    """
-    gone = current.where(F.coalesce(predicate, F.lit(False)))
-    return gone.select("*", F.lit(version).cast("int").alias("version"),
-                       committed_at.cast("timestamp").alias("committed_at"),
-                       F.lit("delete").alias("change_type"))
-
-
-def insertion_rows(current: DataFrame, source: DataFrame, keys: Sequence[str],
-                   version: int, committed_at: Column) -> DataFrame:
-    """History rows of an insert-only merge: source keys the table lacks."""
-    missing = anti_join_keys(source.select(*current.columns), current, keys)
-    return missing.select(*current.columns,
-                          F.lit(version).cast("int").alias("version"),
-                          committed_at.cast("timestamp").alias("committed_at"),
-                          F.lit("insert").alias("change_type"))

@@ -20,6 +20,7 @@ from paddock.operators.dedupe import split_conflicts
 from paddock.plans import jobs
 from paddock.session import new_work_root
 from paddock.sinks import tables
+from paddock.sinks.history_store import HistoryStore
 from paddock.sources.drops import drop_dates, read_driver_updates
 
 KEYS = ["driver_id"]
@@ -111,42 +112,26 @@ class DriverMerges:
             "total_rows",
             F.sum(F.col("rows_inserted") - F.col("rows_deleted")).over(w).cast("long"))
 
-    def with_restore(self, ids: list | None = None, from_version: int | None = None,
-                     clock: Column | None = None) -> tuple[DataFrame, int]:
-        """Delete ``ids`` twice, then restore missing rows from a version.
+    def with_restore(self, ids: list | None = None, from_version: int | None = None) -> HistoryStore:
+        """The stored merges, after deleting ``ids`` twice and restoring missing rows from a version.
 
-        Every step is appended to a stored history and reads it from there.
-        Returns that history and its last version.
+        Without ``ids`` the smallest one is deleted.
         """
-        stamp = clock if clock is not None else F.current_timestamp()
-        path = self.store()
-        last = self.last_version
-
-        def state(version: int) -> DataFrame:
-            return H.snapshot_at_version(read_history(self.spark, path), KEYS, version).select(*TARGET_COLUMNS)
-
+        stored = self.store()
         if ids is None:
-            smallest = state(last).agg(F.min("driver_id")).first()[0]
+            smallest = stored.snapshot().agg(F.min("driver_id")).first()[0]
             ids = [] if smallest is None else [smallest]
-        pred = F.col("driver_id").isin(ids) if ids else F.lit(False)
-        for version in (last + 1, last + 2):
-            gone = H.deletion_rows(state(version - 1), pred, version, stamp)
-            tables.write_append(gone, path, ["version"])
-        source = state(last if from_version is None else from_version)
-        back = H.insertion_rows(state(last + 2), source, KEYS, last + 3, stamp)
-        tables.write_append(back, path, ["version"])
-        return read_history(self.spark, path), last + 3
-
-    def store(self) -> str:
-        """Write each merge as a version of a new history table; its path."""
-        path = f"{new_work_root(self.spark, 'driver-merges')}/drivers_history"
-        tables.write_append(self.history(), path, ["version"])
-        return path
-
+        gone = F.col("driver_id").isin(ids) if ids else F.lit(False)
+        stored.delete(gone)
+        stored.delete(gone)
+        stored.insert_missing(stored.snapshot(self.last_version if from_version is None else from_version))
+        return stored
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """A stored history of the merged drivers."""
-    return tables.read_table(spark, path, HISTORY_SCHEMA)
+    def store(self) -> HistoryStore:
+        """Write each merge as a version of a new stored history."""
+        stored = HistoryStore(self.spark, f"{new_work_root(self.spark, 'driver-merges')}/drivers", KEYS, HISTORY_SCHEMA)
+        stored.record(self.history(), self.versions.select("version", utc_midnight("batch_date").alias("committed_at")))
+        return stored
 
 
 def _merges(spark: SparkSession, root: str) -> DriverMerges:
@@ -160,39 +145,25 @@ def merge_driver_days(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_at_version(spark: SparkSession, root: str,
                         version: int | None = None) -> DataFrame:
-    m = _merges(spark, root)
-    history = read_history(spark, m.store())
-    return H.snapshot_at_version(
-        history, KEYS, m.last_version if version is None else version).select(*TARGET_COLUMNS)
+    return _merges(spark, root).store().snapshot(version).select(*TARGET_COLUMNS)
 
 
 def snapshot_at_time(spark: SparkSession, root: str,
                      instant: str | None = None) -> DataFrame:
     """Snapshot at an instant (default: now, i.e. the latest version)."""
-    m = _merges(spark, root)
-    return m.snapshot_at(F.current_timestamp() if instant is None else instant)
+    return _merges(spark, root).store().snapshot_at(instant).select(*TARGET_COLUMNS)
 
 
 def history_summary(spark: SparkSession, root: str) -> DataFrame:
     return _merges(spark, root).summary()
 
 
-def retain_stored_history(spark: SparkSession, path: str, cutoff: int) -> DataFrame:
-    """Erase superseded states from a stored history.
-
-    ``snapshot_from_retained`` refuses versions before ``cutoff`` from then on.
-    """
-    tables.write_full_refresh(spark, H.retain_history(read_history(spark, path), KEYS, cutoff),
-                              path, ["version"])
-    return read_history(spark, path)
-
-
 def history_retention(spark: SparkSession, root: str,
                       cutoff: int | None = None) -> DataFrame:
     """What a stored history keeps from ``cutoff`` (default: the last version) on."""
-    m = _merges(spark, root)
-    retained = retain_stored_history(spark, m.store(), m.last_version if cutoff is None else cutoff)
-    return retained.select("version", *TARGET_COLUMNS, "change_type")
+    stored = _merges(spark, root).store()
+    stored.retain(stored.last if cutoff is None else cutoff)
+    return stored.retained().select("version", *TARGET_COLUMNS, "change_type")
 
 
 def driver_change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +172,7 @@ def driver_change_feed(spark: SparkSession, root: str) -> DataFrame:
     ``real_change`` is false for updates that left birth date and names as they
     were, upper and lower case being equal.
     """
-    history, _ = _merges(spark, root).with_restore()
+    history = _merges(spark, root).with_restore().changes()
     values = F.struct("dob", F.upper("forename").alias("forename"), F.upper("surname").alias("surname"))
     before = F.lag(values).over(Window.partitionBy(*KEYS).orderBy("version"))
     repeated = (F.col("change_type") == "update") & values.eqNullSafe(before)
@@ -211,9 +182,7 @@ def driver_change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def restore_missing_rows(spark: SparkSession, root: str, ids: list | None = None,
                          version: int | None = None) -> DataFrame:
-    m = _merges(spark, root)
-    hist, last = m.with_restore(ids, version)
-    return H.snapshot_at_version(hist, KEYS, last).select(*TARGET_COLUMNS)
+    return _merges(spark, root).with_restore(ids, version).snapshot().select(*TARGET_COLUMNS)
 
 
 ADOPTED_COLUMNS = ["driver_id", "driver_ref", "number", "code", "name", "dob",

@@ -16,6 +16,7 @@ replaying an old drop after a newer one would undo corrections.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -62,43 +63,45 @@ def drop_exists(raws: dict[str, DataFrame], file_date: str) -> bool:
 
 
 def transform_drop(spark: SparkSession, layout: Layout, file_date: str,
-                   clock: Column | None = None, buckets: list | None = None) -> list:
-    """Update the presentation tables from one ingested drop.
+                   clock: Column | None = None, buckets: list | None = None,
+                   outputs: Collection[str] = PRESENTATION_TABLES) -> None:
+    """Update presentation tables from one ingested drop: all, or only the ``outputs``.
 
     The calculated merge reads the processed tables, as race results do, so its
-    jobs run beside those of race results and standings.  Returns the seasons
-    whose standings were recomputed.
+    jobs run beside those of race results and standings.
     """
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        calculated = pool.submit(
-            presentation.update_calculated, spark, layout.processed,
-            layout.table("calculated_race_results"), file_date, clock, buckets)
-        seasons = presentation.update_race_results(spark, layout.processed,
-                                                   layout.table("race_results"), file_date,
-                                                   clock, buckets)
-        presentation.refresh_standings(spark, layout.table("race_results"), layout.table("driver_standings"),
-                                       layout.table("constructor_standings"), seasons)
-        calculated.result()
-        return seasons
+    def calculated() -> None:
+        presentation.update_calculated(spark, layout.processed, layout.table("calculated_race_results"),
+                                       file_date, clock, buckets)
 
+    def results_and_standings() -> None:
+        seasons = presentation.update_race_results(spark, layout.processed, layout.table("race_results"),
+                                                   file_date, clock, buckets)
+        standings = {name: layout.table(name) for name in outputs if name in presentation.STANDINGS}
+        presentation.refresh_standings(spark, layout.table("race_results"), standings, seasons)
 
-PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
+    updates = [calculated] * ("calculated_race_results" in outputs)
+    updates += [results_and_standings] * bool({"race_results", *presentation.STANDINGS}.intersection(outputs))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for update in [pool.submit(update) for update in updates]:
+            update.result()
 
 
 def process_drop(spark: SparkSession, raws: dict[str, DataFrame], layout: Layout,
                  file_date: str, data_source: str,
-                 bucket_width: int = RACE_BUCKET_WIDTH) -> list[LoadCounts] | None:
+                 bucket_width: int = RACE_BUCKET_WIDTH,
+                 outputs: Collection[str] = PRESENTATION_TABLES) -> list[LoadCounts] | None:
     """Ingest one drop, then update presentation tables; skip absent drops.
 
-    ``raws`` names the entities to load: all eight for a full run, or only
-    the presentation inputs when just the presentation tables are wanted.
+    ``raws`` names the entities to load: all eight for a full run, or only those
+    that the presentation tables in ``outputs`` read.
     """
     if not drop_exists(raws, file_date):
         return None
     counts = ingest_all(spark, raws, file_date, data_source, layout.processed,
                         bucket_width, with_counts=False)
     transform_drop(spark, layout, file_date,
-                   buckets=drop_buckets(raws["results"], file_date, bucket_width))
+                   buckets=drop_buckets(raws["results"], file_date, bucket_width), outputs=outputs)
     return counts
 
 
@@ -126,10 +129,10 @@ def reset_layers(spark: SparkSession, layout: Layout) -> None:
 
 def replay(spark: SparkSession, raws: dict[str, DataFrame], layout: Layout,
            file_dates: list[str], data_source: str,
-           bucket_width: int = RACE_BUCKET_WIDTH) -> None:
+           bucket_width: int = RACE_BUCKET_WIDTH, outputs: Collection[str] = PRESENTATION_TABLES) -> None:
     """Process drops in ascending date order."""
     for d in sorted(file_dates):
-        process_drop(spark, raws, layout, d, data_source, bucket_width)
+        process_drop(spark, raws, layout, d, data_source, bucket_width, outputs)
 
 
 def counts_frame(spark: SparkSession, counts: list[LoadCounts]) -> DataFrame:

@@ -11,7 +11,7 @@ Two ways to the same tables:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -283,6 +283,9 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
         points_and_wins(race_results, ["race_year", "team"]))
 
 
+STANDINGS = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
+
+
 def affected_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
     """Distinct seasons among race results written by one drop."""
     return (race_results.where(F.col(DROP_COL) == F.lit(file_date))
@@ -325,13 +328,11 @@ def update_race_results(spark: SparkSession, processed: str, out_path: str,
 
 
 def refresh_standings(spark: SparkSession, race_results_path: str,
-                      driver_path: str, constructor_path: str,
-                      seasons: Sequence) -> None:
-    """Recompute only the given seasons, replacing them whole."""
+                      paths: Mapping[str, str], seasons: Sequence) -> None:
+    """Recompute only the given seasons of the standings in ``paths``, replacing them whole."""
     scope = read_table(spark, race_results_path).where(partition_condition("race_year", seasons))
-    for fn, path in ((driver_standings, driver_path),
-                     (constructor_standings, constructor_path)):
-        replace_partitions(spark, fn(scope), path, ["race_year"], seasons)
+    for name, path in paths.items():
+        replace_partitions(spark, STANDINGS[name](scope), path, ["race_year"], seasons)
 
 
 def update_calculated(spark: SparkSession, processed: str, out_path: str,

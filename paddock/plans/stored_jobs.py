@@ -16,15 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.entities import DROP_COL, ENTITIES, RACE_BUCKET_WIDTH
+from paddock.entities import DIMENSIONS, DROP_COL, ENTITIES, RACE_BUCKET_WIDTH
 from paddock.functions.columns import race_bucket, score_from_position
 from paddock.operators.merge import delete_where, update_where
 from paddock.plans import jobs
 from paddock.plans.ingest import (BUCKET_COL, ingest_all, ingest_entity, processed_columns,
                                   read_processed)
 from paddock.plans import pipeline
-from paddock.plans.pipeline import (PRESENTATION_INPUTS, Layout, counts_frame,
-                                    replay, table_counts)
+from paddock.plans.pipeline import Layout, counts_frame, replay, table_counts
 from paddock.plans.presentation import (CALCULATED_COLUMNS,
                                         RACE_RESULT_COLUMNS)
 from paddock.session import ensure_checkpoint_dir, new_work_root
@@ -158,28 +157,30 @@ def raw_drop_tables(spark: SparkSession, root: str,
 
 # -- presentation upkeep ---------------------------------------------------------------
 
-def _replayed(spark: SparkSession, root: str, label: str) -> Layout:
-    raws = {n: df for n, df in jobs.raw_tables(spark, root).items() if n in PRESENTATION_INPUTS}
-    layout = Layout(new_work_root(spark, label))
-    replay(spark, raws, layout, all_drop_dates(spark, root), DATA_SOURCE)
+def _replayed(spark: SparkSession, root: str, *outputs: str,
+              inputs: Sequence[str] = (*DIMENSIONS, "results")) -> Layout:
+    """Replay every drop through storage, for the presentation tables in ``outputs`` alone."""
+    raws = {name: df for name, df in jobs.raw_tables(spark, root).items() if name in inputs}
+    layout = Layout(new_work_root(spark, outputs[0]))
+    replay(spark, raws, layout, all_drop_dates(spark, root, tuple(raws)), DATA_SOURCE, outputs=outputs)
     return layout
 
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
     """Race results after replaying every drop through storage."""
-    layout = _replayed(spark, root, "race-results")
+    layout = _replayed(spark, root, "race_results")
     return tables.read_table(spark, layout.table("race_results")).select(*RACE_RESULT_COLUMNS)
 
 
 def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
-    layout = _replayed(spark, root, "calculated")
+    layout = _replayed(spark, root, "calculated_race_results", inputs=("races", "constructors", "drivers", "results"))
     return tables.read_table(spark, layout.table("calculated_race_results")) \
         .select(*CALCULATED_COLUMNS)
 
 
 def refresh_standings(spark: SparkSession, root: str) -> DataFrame:
     """Driver standings kept current by refreshing touched seasons only."""
-    layout = _replayed(spark, root, "standings")
+    layout = _replayed(spark, root, "driver_standings", "constructor_standings")
     return tables.read_table(spark, layout.table("driver_standings")).select(
         "race_year", "driver_name", "driver_nationality", "team",
         "total_points", "wins", "rank")

@@ -83,8 +83,12 @@ def publish(spark: SparkSession, path: str, stage: str, replaced: Iterable[str])
 def set_aside(spark: SparkSession, folder: str) -> None:
     """Move everything in a folder to its ``_superseded`` folder."""
     names = [name for name in child_names(spark, folder) if name != SUPERSEDED]
+    if not names:
+        return
+    fs, aside = file_system(spark, f"{folder}/{SUPERSEDED}/{uuid.uuid4().hex[:12]}")
+    fs.mkdirs(aside)
     for name in names:
-        _move(spark, f"{folder}/{name}", f"{folder}/{SUPERSEDED}/{uuid.uuid4().hex[:12]}/{name}")
+        _move(spark, f"{folder}/{name}", f"{aside}/{name}")
     _made.difference_update({made for made in _made if made.startswith(f"{folder.rstrip('/')}/")})
 
 
@@ -94,29 +98,26 @@ def _carry_out(spark: SparkSession, path: str, run: str) -> None:
     stream = fs.open(plan)
     moves = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     stream.close()
+    stage, aside = f"{path}/{moves['stage']}", f"{path}/{SUPERSEDED}/{run}"
+    gone, staged = set(child_names(spark, aside)), set(child_names(spark, stage))
+    replaced = [name for name in moves["replaced"] if name not in gone]
+    if replaced:
+        fs.mkdirs(file_system(spark, aside)[1])
     new = set(moves["new"])
-
-    def aside(name: str) -> None:
-        _move(spark, f"{path}/{name}", f"{path}/{SUPERSEDED}/{run}/{name}")
-
-    for name in moves["replaced"]:
-        if name not in new:
-            aside(name)
+    for name in sorted(replaced, key=lambda name: name in new):
+        _move(spark, f"{path}/{name}", f"{aside}/{name}")
+        if name in staged and name in new:
+            _move(spark, f"{stage}/{name}", f"{path}/{name}")
+            staged.remove(name)
     for name in moves["new"]:
-        if name in moves["replaced"]:
-            aside(name)
-        _move(spark, f"{path}/{moves['stage']}/{name}", f"{path}/{name}")
+        if name in staged:
+            _move(spark, f"{stage}/{name}", f"{path}/{name}")
     fs.rename(plan, file_system(spark, f"{path}/{DONE}{run}")[1])
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename, unless that has been done already."""
     fs, old = file_system(spark, source)
-    _, new = file_system(spark, target)
-    if fs.exists(new) or not fs.exists(old):
-        return
-    fs.mkdirs(new.getParent())
-    if not fs.rename(old, new):
+    if not fs.rename(old, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
         raise OSError(f"could not move {source} to {target}")
 
 

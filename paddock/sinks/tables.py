@@ -187,9 +187,11 @@ def touched_partitions(spark: SparkSession, source: DataFrame, path: str,
     if located_by is None:
         return [r[0] for r in source.select(partition_col).distinct().collect()]
     index, new = _places(path), _key_places(source, located_by, partition_col)
+    if not table_exists(spark, path):
+        _write(spark, new, index, ["block"])
+        return [r[0] for r in source.select(partition_col).distinct().collect()]
     if not table_exists(spark, index):
-        held = _key_places(spark.read.parquet(path), located_by, partition_col) if table_exists(spark, path) else new.limit(0)
-        _write(spark, held, index, ["block"])
+        _write(spark, _key_places(spark.read.parquet(path), located_by, partition_col), index, ["block"])
     blocks = [r[0] for r in new.select("block").distinct().collect()]
     known = _in_partitions(spark.read.schema(new.schema).parquet(index), "block", blocks)
     places = semi_join_keys(known, new, ["key"]).select("place").unionByName(new.select("place"))

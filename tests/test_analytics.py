@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import jobs
+from paddock.plans import dimension_history, history_jobs, jobs, republish, stored_jobs
 from tests.conftest import data_dir
 
 
@@ -78,14 +79,15 @@ def test_podium_model_beats_base_rate(spark):
     assert auc >= 0.7 and model_loss < base_loss
 
 
-ODD_JOBS = [n for n in dir(jobs) if not n.startswith("_") and n not in (
-    "raw_tables", "drop_state", "races_dated", "circuit_races", "DropState",
-    "annotations", "analytics", "drivers", "pace", "reports", "drop_dates", "read_circuit_types", "read_raw",
-    "Sequence", "DataFrame", "SparkSession", "F", "DROP_COL", "ENTITIES", "DATA_SOURCE",
-    "podium_model")]
+HELPERS = ("raw_tables", "drop_state", "races_dated", "circuit_races")
+ODD_JOBS = {f"{module.__name__.rsplit('.', 1)[1]}.{name}": job for module in (jobs, stored_jobs, history_jobs, republish, dimension_history)
+            for name, job in vars(module).items()
+            if inspect.isfunction(job) and job.__module__ == module.__name__
+            and list(inspect.signature(job).parameters)[:2] == ["spark", "root"] and not name.startswith("_")
+            and name not in (*HELPERS, "podium_model", "ingest_entity_job")}
 
 
-@pytest.mark.parametrize("name", ODD_JOBS)
-def test_runs_on_odd_tables(spark, name):
+@pytest.mark.parametrize("job", ODD_JOBS.values(), ids=ODD_JOBS)
+def test_runs_on_odd_tables(spark, job):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    getattr(jobs, name)(spark, odd).write.format("noop").mode("overwrite").save()
+    job(spark, odd).write.format("noop").mode("overwrite").save()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from paddock.operators import history as H
 from paddock.operators.dedupe import split_conflicts
 from paddock.operators.merge import (delete_where, insert_missing, update_where,
                                      upsert_columns, upsert_rows)
-from paddock.plans.history_jobs import (KEYS, TARGET_COLUMNS, DriverMerges,
-                                        driver_change_feed, retain_stored_history)
+from paddock.plans.history_jobs import (HISTORY_SCHEMA, KEYS, TARGET_COLUMNS, DriverMerges,
+                                        driver_change_feed)
+from paddock.sinks.history_store import HistoryStore
 from tests.builders import write_table
 
 
@@ -80,13 +82,15 @@ def test_three_day_merge_versions(spark):
 
 def test_delete_twice_then_restore(spark):
     m = three_days(spark)
-    hist, last = m.with_restore([1], 3)
-    v4 = H.snapshot_at_version(hist, KEYS, 4)
-    v5 = H.snapshot_at_version(hist, KEYS, 5)
-    assert v4.count() == 19 and v5.count() == 19
-    assert hist.where("version = 5").count() == 0      # the second delete changes nothing
-    restored = H.snapshot_at_version(hist, KEYS, last).select(*TARGET_COLUMNS)
-    assert sorted(map(tuple, restored.collect())) == sorted(map(tuple, m.snapshot(3).collect()))
+    stored = m.with_restore([1], 3)
+    assert stored.snapshot(4).count() == 19 and stored.snapshot(5).count() == 19
+    assert stored.changes().where("version = 5").count() == 0      # the second delete changes nothing
+    assert stored.last == 6
+    assert rows_of(stored.snapshot()) == rows_of(m.snapshot(3))
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.select(*TARGET_COLUMNS).collect()))
 
 
 def test_sequential_merge_equals_history(spark):
@@ -111,23 +115,42 @@ def test_sequential_merge_equals_history(spark):
 def test_retention_refuses_earlier_versions(spark):
     m = three_days(spark)
     retained = H.retain_history(m.history(), KEYS, 2)
-    rebuilt = H.snapshot_from_retained(retained, KEYS, 3).select(*TARGET_COLUMNS)
-    assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, m.snapshot(3).collect()))
-    try:
-        H.snapshot_from_retained(retained, KEYS, 1)
-        raise AssertionError("an erased version must be refused")
-    except ValueError:
-        pass
+    assert rows_of(H.snapshot_at_version(retained, KEYS, 3)) == rows_of(m.snapshot(3))
+    assert rows_of(H.snapshot_at_time(retained, KEYS, "2021-03-02 00:00:00")) == rows_of(m.snapshot(2))
+    for erased in (H.snapshot_at_version(retained, KEYS, 1), H.snapshot_at_time(retained, KEYS, "2021-03-01 12:00:00")):
+        with pytest.raises(Exception, match="was erased"):
+            erased.collect()
 
 
 def test_stored_history_forgets_earlier_versions(spark):
     m = three_days(spark)
-    kept = retain_stored_history(spark, m.store(), 2)
-    assert {(r.version, r.change_type) for r in kept.collect()} == {(2, "base"), (3, "insert"), (3, "update")}
-    assert sorted(map(tuple, H.snapshot_from_retained(kept, KEYS, 3).select(*TARGET_COLUMNS).collect())) == sorted(
-        map(tuple, m.snapshot(3).collect()))
-    with pytest.raises(ValueError):
-        H.snapshot_from_retained(kept, KEYS, 1)
+    stored = m.store()
+    assert stored.snapshot(0).count() == 0 and stored.snapshot_at("2021-02-28 00:00:00").count() == 0
+    stored.retain(2)
+    assert {(r.version, r.change_type) for r in stored.retained().collect()} == {(2, "base"), (3, "insert"), (3, "update")}
+    assert [rows_of(stored.snapshot(v)) for v in (2, 3)] == [rows_of(m.snapshot(v)) for v in (2, 3)]
+    assert rows_of(stored.snapshot_at("2021-03-02 12:00:00")) == rows_of(m.snapshot(2))
+    for erased in (lambda: stored.snapshot(1), lambda: stored.snapshot_at("2021-03-01 12:00:00")):
+        with pytest.raises(ValueError, match="erased"):
+            erased()
+    reopened = HistoryStore(spark, stored.path, KEYS, stored.schema)
+    with pytest.raises(ValueError, match="erased"):
+        reopened.snapshot(1)
+    files = {file.relative_to(stored.path).parts[:2] for file in pathlib.Path(stored.path).rglob("*.parquet")}
+    assert files == {("changes", "version=3"), ("bases", "version=2"), ("commits", "version=2"), ("commits", "version=3")}
+
+
+def test_a_snapshot_reads_one_base_and_later_changes(spark, tmp_path):
+    m = three_days(spark)
+    stored = HistoryStore(spark, str(tmp_path), KEYS, HISTORY_SCHEMA, base_every=2)
+    stored.record(m.history(), m.versions.select("version", F.col("batch_date").alias("committed_at")))
+    stored.delete(F.col("driver_id") > 18)
+    stored.delete(F.col("driver_id") > 17)
+    assert rows_of(stored.snapshot(3)) == rows_of(m.snapshot(3))
+    for file in tmp_path.rglob("*.parquet"):  # reading any other file would fail
+        if file.parts[-3] != "commits" and file.parts[-3:-1] not in (("bases", "version=4"), ("changes", "version=5")):
+            file.write_bytes(b"broken")
+    assert sorted(r.driver_id for r in stored.snapshot().collect()) == list(range(1, 18))
 
 
 def test_change_feed_marks_real_changes(spark, tmp_path):

@@ -11,6 +11,7 @@ from paddock.entities import ENTITIES
 from paddock.plans import jobs, pipeline, stored_jobs
 from paddock.plans.ingest import processed_columns, read_processed
 from paddock.plans.presentation import CALCULATED_COLUMNS, RACE_RESULT_COLUMNS
+from paddock.sinks.tables import table_exists
 from paddock.sources.drops import all_drop_dates
 from tests.builders import DROP1, DROP2, hand_checked
 
@@ -76,3 +77,17 @@ def test_a_drop_continues_from_stored_tables(spark):
     assert table_rows(counts) == table_rows(stored_jobs.process_drop(spark, folder, DROP2))
     again = stored_jobs.ingest_drop(spark, folder, DROP2, work_root=root)
     assert table_rows(again) == table_rows(stored_jobs.ingest_drop(spark, folder, DROP2))
+
+
+def test_a_rebuild_empties_both_layers_first(spark):
+    folder, root = (tempfile.mkdtemp(prefix=p) for p in ("drops-", "rebuilt-"))
+    hand_checked(spark, folder)
+    fresh = table_rows(stored_jobs.rebuild_all_drops(spark, folder, root))
+    layout = pipeline.Layout(root)
+    planted = spark.createDataFrame([(1,)], "id int")      # a table and a row that no drop holds
+    planted.write.parquet(f"{layout.processed}/planted")
+    result = spark.read.parquet(layout.table("race_results")).limit(1).withColumn("race_id", F.lit(999).cast("long"))
+    result.write.mode("append").partitionBy("race_year").parquet(layout.table("race_results"))
+    assert table_rows(stored_jobs.rebuild_all_drops(spark, folder, root)) == fresh
+    assert not table_exists(spark, f"{layout.processed}/planted")
+    assert spark.read.parquet(layout.table("race_results")).where("race_id = 999").count() == 0
