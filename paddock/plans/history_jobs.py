@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.entities import DRIVER_UPDATES_SCHEMA
 from paddock.functions.columns import race_timestamp
 from paddock.operators import history as H
 from paddock.operators.dedupe import split_conflicts
@@ -22,6 +23,7 @@ from paddock.session import new_work_root
 from paddock.sinks import tables
 from paddock.sinks.history_store import HistoryStore
 from paddock.sources.drops import drop_dates, read_driver_updates
+from paddock.sources.files import scan_json_untyped
 
 KEYS = ["driver_id"]
 TARGET_COLUMNS = ["driver_id", "dob", "forename", "surname", "created_date",
@@ -143,6 +145,16 @@ def merge_driver_days(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_at_version(spark, root)
 
 
+def merge_json_feed(spark: SparkSession, feed_root: str) -> DataFrame:
+    """The drivers after merging a feed of JSON files whose schema nobody declared.
+
+    Each batch lies in its own folder ``batch_date=<date>``; fields may be missing
+    and numbers quoted in some of them.
+    """
+    updates = scan_json_untyped(spark, feed_root, DRIVER_UPDATES_SCHEMA)
+    return DriverMerges(spark, updates).store().snapshot().select(*TARGET_COLUMNS)
+
+
 def snapshot_at_version(spark: SparkSession, root: str,
                         version: int | None = None) -> DataFrame:
     return _merges(spark, root).store().snapshot(version).select(*TARGET_COLUMNS)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import json
 import os
+import pathlib
 import tempfile
 
-from paddock.plans.raw_files import ingest_raw_files
+from paddock.plans.history_jobs import merge_json_feed
+from paddock.plans.raw_files import ingest_raw_files, reconcile_raw_files
 
 # made-up texts with every character that file formats treat specially
 ODD_TEXTS = [' led by a space', 'a "quoted" name, with comma', "two\nlines", "Zoë\\", "", "\\N", "trailing "]
@@ -40,3 +43,46 @@ def test_files_keep_texts_and_later_drops_win(spark):
     assert profile["lap_times", "milliseconds"] == (2, 1, 1)           # lap 2 has two versions and is held back
     assert profile["results", "race_id"] == (0, 0, 0)
     assert spark.read.parquet(f"{out}/_quarantine/lap_times").count() == 2
+
+
+def test_every_raw_row_has_one_fate(spark):
+    """Files of each kind, CSV with and without header, nested and multi-line JSON, through SQL tables."""
+    root = tempfile.mkdtemp(prefix="fates-")
+    days = ("2021-03-21", "2021-03-28")
+    stop = {"raceId": 1, "driverId": 1, "stop": 1, "lap": 9, "time": "14:00:00", "duration": "22.1"}
+    result = {"resultId": 5, "raceId": 1, "driverId": 1, "constructorId": 1, "points": 10.0}
+    for day in days:
+        header = ["circuitId", "circuitRef", "name", "location", "country", "lat", "lng", "alt", "url"]
+        write(f"{root}/{day}/circuits.csv", lambda f: csv.writer(f).writerows(
+            [header, [1, "a", "two\nlines", "T", "L", 1, 2, 3, "u"], [1, "a", "two\nlines", "T", "L", 1, 2, 3, "u"]]))
+        write(f"{root}/{day}/drivers.json", lambda f: f.write(json.dumps(
+            {"driverId": 1, "name": {"forename": "Ana", "surname": "Lind"}}) + "\n"))
+    write(f"{root}/{days[0]}/lap_times/lap_times_split_0.csv", lambda f: csv.writer(f).writerows(
+        [(1, 1, 1, 1, "1:30.0", 90000), (1, 1, 2, 1, "1:31.0", 91000), (1, 1, 2, 1, "1:32.0", 92000)]))
+    write(f"{root}/{days[1]}/lap_times/lap_times_split_0.csv", lambda f: csv.writer(f).writerow((1, 1, 1, 1, "1:29.0", 89000)))
+    write(f"{root}/{days[0]}/pit_stops.json", lambda f: json.dump([stop, stop, stop | {"stop": 2}], f, indent=1))
+    write(f"{root}/{days[0]}/results.json", lambda f: f.writelines(
+        json.dumps(result | {"resultId": number}) + "\n" for number in (5, 7, 7)))
+    before = sorted(str(p) for p in pathlib.Path(root).rglob("*"))
+    tables = {t.name for t in spark.catalog.listTables()}
+    fates = {(r.entity, r.file_date): tuple(r)[2:] for r in reconcile_raw_files(spark, root).collect()}
+    assert fates == {
+        ("circuits", days[0]): (2, 1, 0, 1, 0), ("circuits", days[1]): (2, 1, 0, 0, 1),
+        ("drivers", days[0]): (1, 0, 0, 1, 0), ("drivers", days[1]): (1, 0, 0, 0, 1),
+        ("lap_times", days[0]): (3, 0, 2, 1, 0), ("lap_times", days[1]): (1, 0, 0, 0, 1),
+        ("pit_stops", days[0]): (3, 1, 0, 0, 2), ("results", days[0]): (3, 1, 1, 0, 1)}
+    assert sorted(str(p) for p in pathlib.Path(root).rglob("*")) == before
+    assert {t.name for t in spark.catalog.listTables()} == tables
+
+
+def test_untyped_feed_is_merged_by_name(spark):
+    """Made-up days: quoted ids, missing fields and texts that look like other types."""
+    root = tempfile.mkdtemp(prefix="feed-")
+    for day, rows in {"2021-03-01": [{"driverId": 1, "name": {"forename": "007"}}, {"name": {}, "driverId": 2}],
+                      "2021-03-02": [{"driverId": "1", "dob": "1990-01-02", "name": {"surname": "2020-01-01", "forename": ""}},
+                                     {"driverId": "3", "dob": "soon", "name": {"forename": " a\n\"b\" "}}]}.items():
+        write(f"{root}/batch_date={day}/part.json", lambda f: f.writelines(json.dumps(row) + "\n" for row in rows))
+    first, second = dt.date(2021, 3, 1), dt.date(2021, 3, 2)
+    assert sorted(map(tuple, merge_json_feed(spark, root).collect())) == [
+        (1, dt.date(1990, 1, 2), "", "2020-01-01", first, second), (2, None, None, None, first, None),
+        (3, None, ' a\n"b" ', None, second, None)]
