@@ -3,9 +3,11 @@
 Texts are equal when identical after deleting every space, tab, line feed,
 vertical tab, form feed and carriage return.
 
-1. Each partition fingerprints its texts (64 bits), sorts the fingerprints and
-   sends each hash range, Golomb-Rice coded, to the range's owner: a few bytes
-   a document instead of its text.
+1. Each partition fingerprints its texts (64 bits), sorts the distinct
+   fingerprints of each batch and sends each hash range, Golomb-Rice coded, to
+   the range's owner: a few bytes a document instead of its text.  A bit tells
+   whether a fingerprint repeated in its batch, so a text in a third of all rows
+   costs its owner one value a batch.
 2. Each owner decodes what it received and answers every sender with a bitmap
    of the fingerprints that occur more than once.
 3. Only the texts of those suspects are compared, byte by byte, as grouping
@@ -80,21 +82,27 @@ def range_start(owner: int, owners: int) -> np.uint64:
 
 
 def coded_ranges(prints: DataFrame, owners: int) -> DataFrame:
-    """(sender, owner, parameter, n, coded): each partition's sorted prints."""
+    """(sender, owner, n, parameter, coded, repeats): each batch's distinct prints, sorted."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
         sender = TaskContext.get().partitionId()
         for part, batch in enumerate(batches):
-            values = np.sort(batch["print"].to_numpy().astype(np.uint64))
+            values, counts = np.unique(batch["print"].to_numpy().astype(np.uint64), return_counts=True)
             owner = (values >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)
+            cuts = np.flatnonzero(np.diff(owner)) + 1
             rows = []
-            for at in np.split(values, np.flatnonzero(np.diff(owner)) + 1) if len(values) else []:
+            for at, copies in zip(np.split(values, cuts), np.split(counts, cuts)) if len(values) else []:
                 first = int(at[0] >> np.uint64(32)) * owners >> 32
-                rows.append((f"{sender}-{part}", first, len(at), *golomb_encode(at - range_start(first, owners))))
-            yield pd.DataFrame(rows, columns=["sender", "owner", "n", "parameter", "coded"])
+                rows.append((f"{sender}-{part}", first, len(at), *golomb_encode(at - range_start(first, owners)),
+                             np.packbits(copies > 1).tobytes()))
+            yield pd.DataFrame(rows, columns=["sender", "owner", "n", "parameter", "coded", "repeats"])
 
-    return prints.mapInPandas(send, "sender string, owner int, n int, parameter int, coded binary")
+    return prints.mapInPandas(send, "sender string, owner int, n int, parameter int, coded binary, repeats binary")
+
+
+def unpacked(bitmap: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count).astype(bool)
 
 
 def duplicate_bitmaps(coded: DataFrame) -> DataFrame:
@@ -103,6 +111,7 @@ def duplicate_bitmaps(coded: DataFrame) -> DataFrame:
     def answer(received: pd.DataFrame) -> pd.DataFrame:
         lists = [golomb_decode(*row) for row in zip(received["parameter"], received["n"], received["coded"])]
         _, inverse, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+        counts[inverse[np.concatenate([*map(unpacked, received["repeats"], received["n"])])]] = 2
         repeated = np.split(counts[inverse] > 1, np.cumsum([len(x) for x in lists])[:-1])
         return pd.DataFrame({"sender": received["sender"], "owner": received["owner"],
                              "bitmap": [np.packbits(x).tobytes() if x.any() else None for x in repeated]})
@@ -116,9 +125,8 @@ def marked_prints(coded: DataFrame, bitmaps: DataFrame, owners: int) -> DataFram
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                marks = np.unpackbits(np.frombuffer(row.bitmap, np.uint8), count=row.n).astype(bool)
-                values = golomb_decode(row.parameter, row.n, row.coded)[marks] + range_start(row.owner, owners)
-                yield pd.DataFrame({"print": np.unique(values).astype(np.int64)})
+                values = golomb_decode(row.parameter, row.n, row.coded)[unpacked(row.bitmap, row.n)]
+                yield pd.DataFrame({"print": (values + range_start(row.owner, owners)).astype(np.int64)})
 
     return coded.join(bitmaps, ["sender", "owner"]).mapInPandas(read, "print bigint").distinct()
 
@@ -146,11 +154,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                .groupBy("norm", F.char_length("text").alias("length"))
                .agg(F.min("id").alias("id"), F.count("*").alias("n")))
     groups = (lengths.select(F.unhex(F.sha2("norm", 256)).alias("digest"), "length", "id", "n")
-              .groupBy("digest").agg(F.max(F.struct("length", F.col("id").isNotNull(), -F.col("id"))).alias("best"),
+              .groupBy("digest").agg(F.min(F.struct(-F.col("length"), F.col("id").isNull(), "id")).alias("best"),
                                      F.sum("n").alias("n")))
     return (prints.select("id", "digest").distinct().join(groups, "digest", "left")
             .select(F.col("id").alias(id_col),
-                    F.when(F.col("n").isNull(), F.col("id")).otherwise(-F.col("best")["col3"]).alias("keep_id"),
+                    F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("best")["id"]).alias("keep_id"),
                     F.coalesce("n", F.lit(1)).alias("group_size"), F.lower(F.hex("digest")).alias("text_sha256"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
             .select(id_col, "keep_id", "group_size", "kept", "text_sha256"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.llm import bpe
 from paddock.llm.chat_format import ChatTemplate, conversation_digests, format_conversations
 from paddock.llm.components import connected_components
-from paddock.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, golomb_decode, golomb_encode
+from paddock.llm.exact_dedup import coded_ranges, drop_exact_duplicates, exact_duplicates, golomb_decode, golomb_encode
 from paddock.llm.line_dedup import drop_repeated_lines, lines_of
 from paddock.llm.mixing import mix_sources, mixed_documents
 from paddock.llm.near_dedup import NearDuplicates, drop_near_duplicates, near_duplicates
@@ -241,3 +241,23 @@ def test_empty_tables(spark, copies):
     for operator in (near_duplicates, drop_near_duplicates, exact_duplicates, drop_exact_duplicates, drop_repeated_lines,
                      mix_sources, mixed_documents):
         assert operator(none).count() == 0
+
+
+def test_exact_duplicates_with_one_very_common_text_and_text_ids(spark):
+    """A third of all rows share a text; ids are text, one of them null."""
+    rows = [(f"d{i:05}", "the same  text" if i % 3 == 0 else f"text {i}") for i in range(6000)]
+    rows += [(None, "the same text"), ("a", "the same  text"), ("z", "text 1")]
+    docs = spark.createDataFrame(rows, "name string, text string").repartition(5)
+    found = {r.name: r for r in exact_duplicates(docs, id_col="name", prints_per_owner=1000).collect()}
+    assert len(found) == len(rows)
+    for name, text in rows:
+        common = text.startswith("the")
+        group = 2002 if common else 2 if text == "text 1" else 1
+        keep = "a" if common else "d00001" if text == "text 1" else name
+        assert (found[name].keep_id, found[name].group_size, found[name].kept) == (keep, group, keep == name)
+
+
+def test_a_common_fingerprint_is_sent_once_a_batch(spark):
+    prints = spark.range(9000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.xxhash64("id")).alias("print"))
+    coded = coded_ranges(prints.coalesce(1), 1).collect()
+    assert sum(row.n for row in coded) == 6000 + len(coded)
