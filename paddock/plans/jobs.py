@@ -315,7 +315,7 @@ def circuit_races_cross_join(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_quality_report(spark: SparkSession, root: str) -> DataFrame:
     from paddock.plans.quality import drop_quality
-    return drop_quality(spark, raw_tables(spark, root))
+    return drop_quality(raw_tables(spark, root))
 
 
 def changed_results_audit(spark: SparkSession, root: str) -> DataFrame:

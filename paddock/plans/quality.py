@@ -9,11 +9,12 @@ as one array expression per row, so they stay inside generated code.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.entities import DROP_COL, ENTITIES
+from paddock.entities import DROP_COL, ENTITIES, Entity
 from paddock.operators.state import clean_drop_rows
 from paddock.sources.drops import drop_dates
 
@@ -30,59 +31,52 @@ def changed_columns(left_prefix: str, right_prefix: str,
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def drop_quality(spark: SparkSession, raws: dict[str, DataFrame]) -> DataFrame:
-    """Per entity and drop: rows, repeats, NULL keys, conflicting keys, orphans.
+def key_profile(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Per drop: rows, repeats, rows with a NULL key and keys with differing rows.
 
-    Orphans are checked against races and drivers (and circuits for races)
-    over all drops; each reference check is a left-anti join on distinct
-    ids, so dimensions of any size work.
+    Distinct rows are counted once, then their keys; all figures follow from that.
     """
-    race_ids = raws["races"].select(F.col("raceId").alias("_rid")).distinct()
-    driver_ids = raws["drivers"].select(F.col("driverId").alias("_did")).distinct()
-    circuit_ids = raws["circuits"].select(F.col("circuitId").alias("_cid")).distinct()
-    parts = []
-    for name, entity in ENTITIES.items():
-        raw = raws[name]
-        keys = list(entity.raw_keys)
-        any_null = F.lit(False)
-        for k in keys:
-            any_null = any_null | F.col(k).isNull()
-        basic = raw.groupBy(DROP_COL).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(any_null).cast("long").alias("null_key_rows"))
-        distinct = raw.dropDuplicates().groupBy(DROP_COL).agg(
-            F.count(F.lit(1)).alias("_distinct"))
-        non_null = raw
-        for k in keys:
-            non_null = non_null.where(F.col(k).isNotNull())
-        conflicts = (non_null.dropDuplicates()
-                     .groupBy(*keys, DROP_COL).agg(F.count(F.lit(1)).alias("_v"))
-                     .where(F.col("_v") > 1)
-                     .groupBy(DROP_COL).agg(F.count(F.lit(1)).alias("conflicting_keys")))
-        if name in ORPHAN_CHECKED:
-            orphan = (raw.join(race_ids, raw["raceId"] == race_ids["_rid"], "left")
-                      .join(driver_ids, raw["driverId"] == driver_ids["_did"], "left")
-                      .where(F.col("_rid").isNull()
-                             | (F.col("driverId").isNotNull() & F.col("_did").isNull())))
-        elif name == "races":
-            orphan = (raw.join(circuit_ids, raw["circuitId"] == circuit_ids["_cid"], "left")
-                      .where(F.col("_cid").isNull()))
-        else:
-            orphan = raw.limit(0)
-        orphans = orphan.groupBy(DROP_COL).agg(F.count(F.lit(1)).alias("orphan_rows"))
-        part = (basic.join(distinct, DROP_COL, "left")
-                .join(conflicts, DROP_COL, "left")
-                .join(orphans, DROP_COL, "left")
-                .select(F.lit(name).alias("entity"), F.col(DROP_COL), "rows",
-                        (F.col("rows") - F.col("_distinct")).alias("repeat_rows"),
-                        "null_key_rows",
-                        F.coalesce("conflicting_keys", F.lit(0)).cast("long").alias("conflicting_keys"),
-                        F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows")))
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = list(entity.raw_keys)
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = distinct.groupBy(*keys, DROP_COL).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+    any_null = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    return per_key.groupBy(DROP_COL).agg(
+        F.sum("_rows").alias("rows"), F.sum(F.col("_rows") - F.col("_versions")).alias("repeat_rows"),
+        F.sum(F.when(any_null, F.col("_rows")).otherwise(0)).alias("null_key_rows"),
+        F.count_if(~any_null & (F.col("_versions") > 1)).alias("conflicting_keys")).withColumn("entity", F.lit(entity.name))
+
+
+def orphan_rows(raws: dict[str, DataFrame]) -> DataFrame:
+    """(entity, drop, orphan_rows): rows that refer to ids no drop knows.
+
+    Rows are counted per drop and referenced ids before they meet the
+    dimensions, so a driver with very many laps is a few rows there.
+    """
+    ids = {key: raws[name].select(F.col(key).alias(f"_{key}")).distinct()
+           for name, key in (("races", "raceId"), ("drivers", "driverId"), ("circuits", "circuitId"))}
+
+    def references(name: str, *keys: str) -> DataFrame:
+        return (raws[name].groupBy(DROP_COL, *keys).agg(F.count(F.lit(1)).alias("_rows"))
+                .withColumn("entity", F.lit(name)))
+
+    known = lambda key: F.col(key) == F.col(f"_{key}")
+    facts = (reduce(DataFrame.unionByName, [references(name, "raceId", "driverId") for name in ORPHAN_CHECKED])
+             .join(ids["raceId"], known("raceId"), "left").join(ids["driverId"], known("driverId"), "left")
+             .where(F.col("_raceId").isNull() | (F.col("driverId").isNotNull() & F.col("_driverId").isNull())))
+    races = references("races", "circuitId").join(ids["circuitId"], known("circuitId"), "left_anti")
+    columns = ["entity", DROP_COL, "_rows"]
+    return (facts.select(columns).unionByName(races.select(columns))
+            .groupBy("entity", DROP_COL).agg(F.sum("_rows").alias("orphan_rows")))
+
+
+def drop_quality(raws: dict[str, DataFrame]) -> DataFrame:
+    """Per entity and drop: rows, repeats, NULL keys, conflicting keys, orphans."""
+    profile = reduce(DataFrame.unionByName, [key_profile(raws[name], entity) for name, entity in ENTITIES.items()])
+    orphans = orphan_rows(raws).select(F.col("entity").alias("_entity"), F.col(DROP_COL).alias("_drop"), "orphan_rows")
+    same = (F.col("entity") == F.col("_entity")) & F.col(DROP_COL).eqNullSafe(F.col("_drop"))
+    return profile.join(orphans, same, "left").select(
+        "entity", DROP_COL, "rows", "repeat_rows", "null_key_rows", "conflicting_keys",
+        F.coalesce("orphan_rows", F.lit(0)).alias("orphan_rows"))
 
 
 def changed_results(results_raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.entities import ENTITIES
 from paddock.plans import dimension_history, history_jobs, jobs, republish, stored_jobs
 from tests.conftest import data_dir
 
@@ -79,12 +80,15 @@ def test_podium_model_beats_base_rate(spark):
     assert auc >= 0.7 and model_loss < base_loss
 
 
-HELPERS = ("raw_tables", "drop_state", "races_dated", "circuit_races")
+HELPERS = ("raw_tables", "drop_state", "races_dated", "circuit_races", "ingest_entity_job")
+# rebuild_all_drops runs all that these do
+IN_REBUILD = (*(f"ingest_{name}" for name in ENTITIES), "ingest_drop", "process_drop", "race_results",
+              "calculated_race_results", "refresh_standings")
 ODD_JOBS = {f"{module.__name__.rsplit('.', 1)[1]}.{name}": job for module in (jobs, stored_jobs, history_jobs, republish, dimension_history)
             for name, job in vars(module).items()
             if inspect.isfunction(job) and job.__module__ == module.__name__
             and list(inspect.signature(job).parameters)[:2] == ["spark", "root"] and not name.startswith("_")
-            and name not in (*HELPERS, "podium_model", "ingest_entity_job")}
+            and name not in (*HELPERS, *IN_REBUILD, "podium_model")}
 
 
 @pytest.mark.parametrize("job", ODD_JOBS.values(), ids=ODD_JOBS)

@@ -39,3 +39,19 @@ def test_drop_listing_reads_one_column(spark, sf0001):
     from paddock.sources.drops import read_raw
     df = read_raw(spark, sf0001, "lap_times").select("file_date").distinct()
     assert "ReadSchema: struct<file_date:string>" in plan_text(df)
+
+
+def test_quality_report_reads_each_table_at_most_twice(spark, sf0001):
+    """Plus once for the ids of races, drivers and circuits."""
+    text = plan_text(jobs.drop_quality_report(spark, sf0001))
+    assert text.count("FileScan parquet") <= 16
+    assert text.count("Exchange hashpartitioning") <= 36
+
+
+@pytest.mark.parametrize("name", ["driver_standings", "constructor_standings"])
+def test_standings_plan_is_declarative(spark, sf0001, name):
+    """The jobs return stored tables, so the plan that computes them is checked here."""
+    text = plan_text(getattr(jobs.drop_state(spark, sf0001), name)())
+    assert text.count("FileScan parquet") == 5
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in text
