@@ -38,32 +38,46 @@ def with_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFra
 
 @with_small_batches
 def identify(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in missing labels."""
+    """Drop documents without a recognisable language; fill in missing labels.
+
+    Null, empty and letterless texts have none.
+    """
     found = identify_languages(docs, F.col("lang").isNotNull()).filter(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 @with_small_batches
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one of the documents that differ in white space at most."""
+    """Keep one of the documents that differ in white space at most: the longest, then the least id.
+
+    Null counts as empty, so one of all null and empty texts stays; of repeated
+    rows, one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 @with_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each near-duplicate group (similarity 0.8)."""
+    """Keep one document of each near-duplicate group (similarity 0.8): that with the least id.
+
+    Texts without words have no near duplicates and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 @with_small_batches
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take documents so that the sources' words follow the weights 1, 2, 3."""
+    """Take documents so that the sources' words follow the weights 1, 2, 3.
+
+    A document may be taken up to three times; those without words are left out.
+    A null source is a source of its own.
+    """
     return mixed_documents(docs)
 
 
 @with_small_batches
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the documents; returns (doc_id, lang, source, ids)."""
+    """Encode the documents; returns (doc_id, lang, source, ids), without ids for null texts."""
     return bpe.encode_texts(docs, bpe.read_vocabulary()).select("doc_id", "lang", "source", "ids")
 
 
