@@ -3,14 +3,19 @@
 Every run of ``min_words`` words that occurs earlier in the corpus is deleted,
 wherever it starts in a line or sentence.  White space is not compared.
 
-1. Every word has a hash of it and its successor; of each window of neighbouring
-   words the one with the least hash is an anchor, and the hash of the words from
-   there on is its fingerprint.  Any repeated run is certain to share one.
-2. Only around fingerprints that occur more than once, every run of
-   ``min_words`` words is hashed and joined with its first occurrence (the least
-   id, then the first position), not with all others, so a passage in a third of
-   all documents costs one row per run.
-3. Runs that occur earlier are deleted; those that overlap or touch are one passage.
+1. Every word is hashed; of each window of neighbouring words the one with the
+   least hash is an anchor, and the hash of the words from there on is its
+   fingerprint.  Any repeated run is certain to share one.
+2. A fingerprint that occurs more than once is extended both ways, over all runs
+   that can hold it.  Where that whole stretch occurs in an earlier document, it is
+   deleted as one; this settles the inside of long passages and whole copies.
+3. Around the fingerprints left, which lie where passages begin or end, every run
+   of ``min_words`` words is joined with its first occurrence (the least id, then
+   the first position), not with all others, so a passage in a third of all
+   documents costs one row per run.
+4. Deleted stretches that overlap or touch are one passage.
+
+Two stretches count as equal if two 64-bit hashes agree, each over other words.
 
 All steps are DataFrame functions.
 
@@ -45,16 +50,8 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _pairs(text: str) -> Column:
-    """A hash of every word with its successor."""
-    words = F.split(F.btrim(text, F.lit(WHITE_SPACE)), r"\s+")
-    return _with(words, lambda words: F.zip_with(
-        F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda word, after: F.xxhash64(word, after)))
-
-
-def _run(pairs: Column, start: Column, words: int) -> Column:
-    """The hash of the ``words`` words from ``start``."""
-    return F.xxhash64(*[pairs[start - 1 + n] for n in [*range(0, words - 2, 2), words - 2]])
+def _words(text: str) -> Column:
+    return F.split(F.btrim(text, F.lit(WHITE_SPACE)), r"\s+")
 
 
 def _least(values: Column, window: int) -> Column:
@@ -66,20 +63,43 @@ def _least(values: Column, window: int) -> Column:
         F.slice(values, 1, F.size(values) - half), F.slice(values, half + 1, F.size(values)), lambda one, other: F.least(one, other)))
 
 
-def _fingerprints(docs: DataFrame, min_words: int, window: int) -> DataFrame:
-    """(id, print, place, fingerprint) of every anchor."""
-    print_words = min_words - window + 1
+def _anchors(words: Column, window: int) -> Column:
+    """The places of the words with the least hash of each ``window`` neighbouring words."""
+    # The place in the low half, so that the least value tells where it stands.
+    placed = F.transform(words, lambda word, i: F.xxhash64(word).bitwiseAND(F.lit(-1 << 32)).bitwiseOR((i + 1).cast("long")))
+    return F.transform(F.array_distinct(_least(placed, window)), lambda value: value.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+
 
-    def marks(pairs: Column) -> Column:
-        # The place in the low half, so that the least value tells where it stands.
-        placed = F.transform(F.slice(pairs, 1, F.size(pairs) + 2 - print_words), lambda pair, i: pair.bitwiseAND(
-            F.lit(-1 << 32)).bitwiseOR((i + 1).cast("long")))
-        return F.transform(F.array_distinct(_least(placed, window)), lambda value: _with(
-            value.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"), lambda place: F.struct(
-                place.alias("place"), _run(pairs, place, print_words).alias("fingerprint"))))
+def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
+    """(id, print, place, start, end, fingerprint, around) of every anchor.
 
-    found = _with(_pairs("text"), lambda pairs: F.when(F.size(pairs) >= min_words - 1, marks(pairs)))
-    return docs.select("id", F.xxhash64("text").alias("print"), F.explode(found).alias("mark")).select("id", "print", "mark.*")
+    The runs that hold a fingerprint's words lie between ``start`` and ``end``;
+    ``around`` is the hash of all words there.
+    """
+    window = 1 << (2 * min_words // 3).bit_length() - 1
+    print_words = min_words + 1 - window
+
+    def marks(words: Column) -> Column:
+        anchors = _anchors(F.slice(words, 1, F.size(words) + 1 - print_words), window)
+        return F.transform(anchors, lambda place: _with(
+            F.struct(F.greatest(F.lit(1), place + print_words - min_words).alias("start"),
+                     F.least(F.size(words), place + min_words - 1).alias("end")),
+            lambda span: F.struct(
+                place.alias("place"), span["start"].alias("start"), span["end"].alias("end"),
+                F.xxhash64(F.slice(words, place, print_words)).alias("fingerprint"),
+                F.xxhash64(place - span["start"], F.slice(words, span["start"], span["end"] - span["start"] + 1)).alias("around"))))
+
+    found = _with(_words("text"), lambda words: F.when(F.size(words) >= min_words, marks(words)))
+    return _rows(docs.select("id", F.xxhash64("text").alias("print"), found.alias("found")))
+
+
+def _rows(found: DataFrame) -> DataFrame:
+    """(id, print, ...): a row for each struct of ``found``.
+
+    For a plain ``inline`` the planner would first filter out empty arrays, and
+    compute every array again for that.
+    """
+    return found.select("id", "print", F.inline_outer("found")).filter(F.col("start").isNotNull())
 
 
 def _of_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -88,24 +108,29 @@ def _of_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.join(found, F.col("id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("own_print")), how)
 
 
-def _candidates(docs: DataFrame, min_words: int) -> DataFrame:
-    """(id, print, start, run): the runs of ``min_words`` words around repeated fingerprints."""
-    window = 1 << (2 * min_words // 3).bit_length() - 1
-    found = store(_fingerprints(docs, min_words, window), "fingerprints")
-    repeated = store(found.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1").drop("n"),
-                     "repeated-fingerprints")
-    places = store(found.join(repeated, "fingerprint", "left_semi").groupBy("id", "print")
-                   .agg(F.collect_set("place").alias("places")), "repeated-places")
-
-    def runs(pairs: Column) -> Column:
-        last = F.size(pairs) + 2 - min_words
+def _more_than_once(rows: DataFrame, label: str) -> DataFrame:
+    """The rows whose fingerprint occurs more than once."""
+    repeated = store(rows.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), label)
+    return rows.join(repeated, "fingerprint", "left_semi")
+
+
+def _runs_around(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
+    """(id, print, start, run, rest): the runs of ``min_words`` words that hold the fingerprints at ``places``.
+
+    ``run`` and ``rest`` are the hashes of a run's two halves.
+    """
+    half = min_words // 2
+    places = places.groupBy("id", "print").agg(F.collect_set(F.struct("start", "place", "end")).alias("places"))
+
+    def runs(words: Column) -> Column:
         starts = F.array_distinct(F.flatten(F.transform("places", lambda place: F.sequence(
-            F.greatest(F.lit(1), place + 1 - window), F.least(last, place)))))
-        return F.transform(starts, lambda start: F.struct(start.alias("start"), _run(pairs, start, min_words).alias("run")))
+            place["start"], F.least(place["place"], place["end"] + 1 - min_words)))))
+        return F.transform(starts, lambda start: F.struct(
+            start.alias("start"), F.xxhash64(F.slice(words, start, half)).alias("run"),
+            F.xxhash64(F.slice(words, start + half, min_words - half)).alias("rest")))
 
-    return (_of_document(docs, places, "inner")
-            .select("id", F.col("own_print").alias("print"), F.explode(_with(_pairs("text"), runs)).alias("found"))
-            .select("id", "print", "found.*"))
+    return _rows(_of_document(docs, places, "inner")
+                 .select("id", F.col("own_print").alias("print"), _with(_words("text"), runs).alias("found")))
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -113,15 +138,24 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     ``docs`` has the columns id and text; ``print`` is the text's 64-bit hash.
     """
-    # Stored, so that the join below can split the rows of a very common run.
-    runs = store(_candidates(docs, min_words), "candidate-runs")
-    first = store(runs.groupBy("run").agg(F.min(F.struct("id", "print", "start")).alias("first"), F.count("*").alias("n"))
+    document = F.struct("id", "print")
+    # Stored, so that the joins below can split the rows of a very common passage.
+    places = store(_more_than_once(store(_fingerprints(docs, min_words), "fingerprints"), "repeated-fingerprints"), "repeated-places")
+    first = store(places.groupBy("fingerprint", "around").agg(F.min(document).alias("first"), F.count("*").alias("n"))
+                  .filter("n > 1").drop("n"), "first-places")
+    places = store(places.join(first, ["fingerprint", "around"], "left").select(
+        "id", "print", "place", "start", "end", "fingerprint", (F.col("first").isNotNull() & ~document.eqNullSafe(F.col("first"))).alias("earlier")),
+        "extended-places")
+
+    runs = store(_runs_around(docs, _more_than_once(places.filter("not earlier"), "open-fingerprints"), min_words), "candidate-runs")
+    first = store(runs.groupBy("run", "rest").agg(F.min(F.struct("id", "print", "start")).alias("first"), F.count("*").alias("n"))
                   .filter("n > 1").drop("n"), "first-runs")
-    same = F.struct("id", "print").eqNullSafe(F.struct("first.id", "first.print"))
+    same = document.eqNullSafe(F.struct("first.id", "first.print"))
     after_first = F.when(same, F.greatest("start", F.col("first.start") + min_words)).otherwise(F.col("start"))
-    return (runs.join(first, "run").filter(~(same & (F.col("start") == F.col("first.start"))))
-            .select("id", "print", F.struct(after_first.alias("start"), (F.col("start") + min_words - 1).alias("end")).alias("span"))
-            .groupBy("id", "print").agg(F.sort_array(F.collect_set("span")).alias("spans")))
+    later = (runs.join(first, ["run", "rest"]).filter(~(same & (F.col("start") == F.col("first.start"))))
+             .select("id", "print", after_first.alias("start"), (F.col("start") + min_words - 1).alias("end")))
+    return (places.filter("earlier").select("id", "print", "start", "end").unionByName(later)
+            .groupBy("id", "print").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
 
 def _runs(spans: str) -> Column:
