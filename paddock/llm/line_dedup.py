@@ -15,7 +15,8 @@ wherever it starts in a line or sentence.  White space is not compared.
    documents costs one row per run.
 4. Deleted stretches that overlap or touch are one passage.
 
-Two stretches count as equal if two 64-bit hashes agree, each over other words.
+Words are compared by two 64-bit hashes: of a fingerprint and the whole stretch
+around it, or of the two halves of a run.
 
 All steps are DataFrame functions.
 

@@ -144,6 +144,18 @@ def test_passages_at_any_offset_go(spark):
     assert sum(r.words_removed > 0 for r in found) == 18
 
 
+def test_copies_with_changed_words_keep_only_what_is_new(spark):
+    """Whole copies, copies with one word changed, and a text that repeats itself, in no order."""
+    draw = np.random.default_rng(12)
+    words = sentence(draw, 400).split()
+    rows = [(0, " ".join(words)), (1, " ".join(words)), (9, " ".join(words[100:260] * 2))]
+    for n, changed in enumerate((0, 49, 50, 200, 399), 2):
+        rows.append((n, " ".join([*words[:changed], f"new{n}", *words[changed + 1:]])))
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.text.split() for r in drop_repeated_lines(docs).collect()}
+    assert found == without_earlier_runs(sorted(rows))
+
+
 def test_passages_go_though_a_part_occurs_still_earlier(spark):
     draw = np.random.default_rng(9)
     rows = []
