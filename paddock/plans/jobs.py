@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.entities import DROP_COL, ENTITIES
-from paddock.plans import analytics, driver_ratings, drivers, pace, reports
+from paddock.plans import analytics, driver_ratings, drivers, pace, reports, track
+from paddock.plans import title_odds as titles
 from paddock.plans.presentation import DropState
 from paddock.session import new_work_root
 from paddock.sinks.tables import write_full_refresh
@@ -382,3 +383,17 @@ def constructor_form_by_circuit(spark: SparkSession, root: str, first_season: in
 def car_adjusted_driver_ratings(spark: SparkSession, root: str) -> DataFrame:
     st = drop_state(spark, root)
     return driver_ratings.car_adjusted_driver_ratings(st.fact("results"), st.dimension("races"))
+
+
+def tyre_wear(spark: SparkSession, root: str) -> DataFrame:
+    st = drop_state(spark, root)
+    return track.tyre_wear(st.fact("lap_times"), st.fact("pit_stops"))
+
+
+def track_battles(spark: SparkSession, root: str, max_gap_ms: int = 1000, min_laps: int = 3) -> DataFrame:
+    return track.track_battles(drop_state(spark, root).fact("lap_times"), max_gap_ms, min_laps)
+
+
+def title_odds(spark: SparkSession, root: str, share: float = 0.5) -> DataFrame:
+    st = drop_state(spark, root)
+    return titles.title_odds(st.fact("results"), st.dimension("races"), share)
