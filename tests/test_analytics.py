@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.entities import ENTITIES
-from paddock.plans import dimension_history, history_jobs, jobs, republish, spellings, stored_jobs
+from paddock.plans import dimension_history, history_jobs, jobs, republish, spellings, stored_jobs, withdraw
 from tests.conftest import data_dir
 
 
@@ -84,7 +84,7 @@ HELPERS = ("raw_tables", "drop_state", "races_dated", "circuit_races", "ingest_e
 # rebuild_all_drops runs all that these do
 IN_REBUILD = (*(f"ingest_{name}" for name in ENTITIES), "ingest_drop", "process_drop", "race_results",
               "calculated_race_results", "refresh_standings")
-ODD_JOBS = {f"{module.__name__.rsplit('.', 1)[1]}.{name}": job for module in (jobs, stored_jobs, history_jobs, republish, dimension_history, spellings)
+ODD_JOBS = {f"{module.__name__.rsplit('.', 1)[1]}.{name}": job for module in (jobs, stored_jobs, history_jobs, republish, dimension_history, spellings, withdraw)
             for name, job in vars(module).items()
             if inspect.isfunction(job) and job.__module__ == module.__name__
             and list(inspect.signature(job).parameters)[:2] == ["spark", "root"] and not name.startswith("_")
