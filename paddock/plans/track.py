@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.pace import CAR, gap_to_leader_by_lap, slow_race_periods
+from paddock.session import ensure_checkpoint_dir
 
 
 def tyre_wear(laps: DataFrame, stops: DataFrame) -> DataFrame:
@@ -19,9 +20,12 @@ def tyre_wear(laps: DataFrame, stops: DataFrame) -> DataFrame:
     level for each.  Clean laps are timed, don't start or end a stint, and lie in
     no slow period of the race.  The slope is the sum of the stints' covariances
     of lap and time over that of their variances of lap, each weighted by laps.
-    Races without stops on record are left out, as their stints are unknown.
+    Races without stops on record are left out, as their stints are unknown.  The
+    other races' times are checkpointed: stints and slow periods both read them.
     """
-    laps = laps.join(stops.select("race_id").distinct(), "race_id", "left_semi")
+    ensure_checkpoint_dir(laps.sparkSession)
+    laps = (laps.select(*CAR, "lap", "milliseconds")
+            .join(stops.select("race_id").distinct(), "race_id", "left_semi").checkpoint())
     timed = laps.select(*CAR, "lap", "milliseconds", F.lit(1).alias("_timed"), F.lit(0).alias("_pit"))
     pits = stops.select(*CAR, "lap", F.lit(None).cast("int").alias("milliseconds"),
                         F.lit(0).alias("_timed"), F.lit(1).alias("_pit"))
