@@ -12,9 +12,9 @@ Inner products become a metric by one more component that gives all vectors of
 a shard the same length.  Equal vectors are one node, which keeps its smallest
 ids: as ties go to smaller ids, the rest can't be among the nearest.
 
-The cost of a search grows with queries times shards, so raise ``shard_rows``
-with the data as far as a task's memory allows (a shard of a million vectors of
-64 components takes about 0.5 GB).
+The cost of a search grows with queries times shards.  Larger shards make searches
+cheaper, but building one compares all its vectors: four times the ``shard_rows``
+took seven times as long, and a shard of a million vectors would need several GB.
 
 Edge cases: vectors that are null, empty, zero, or hold a null or non-finite component
 take no part, neither do null ids; only vectors of equal length are compared; rows
