@@ -1,8 +1,8 @@
 """Within-drop cleaning: exact repeats, conflicting keys, one row per key.
 
-All operators partition once by the key (plus the drop), then do their
-work without another exchange: Spark's hash partitioning on a subset of
-the columns already clusters exact repeats and every finer grouping.
+All operators partition once by the first key column, then do their work
+without another exchange: Spark's hash partitioning on a subset of the
+columns already clusters exact repeats and every finer grouping.
 """
 
 from __future__ import annotations
@@ -22,15 +22,18 @@ def mark_conflicts(df: DataFrame, keys: Sequence[str],
                    within: Sequence[str] = (DROP_COL,)) -> DataFrame:
     """Distinct rows, with ``_held`` true where a key has differing rows in a drop.
 
-    Copies collapse first, in a hash aggregate with a map-side partial
-    stage, so a large group of copies never reaches one task whole.  The
-    distinct rows are then hash-partitioned by the key alone; the version
-    count per (key, drop) and any later per-key window reuse that
-    partitioning without another shuffle.
+    Every row is shuffled once, by the first key column, and sorted once.  Copies
+    are then neighbours of equal rank, of which the first stays; a key has
+    differing rows if one of them ranks after the first.  Later steps per key,
+    and reports per race, reuse the partitioning and the order.
     """
-    distinct = df.dropDuplicates().repartition(*keys)
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*keys, *within))
-    return distinct.withColumn(HELD_COL, versions > 1)
+    others = [c for c in df.columns if c not in (*keys, *within)]
+    per_drop = Window.partitionBy(*keys, *within)
+    ordered = per_drop.orderBy(*(others or keys))
+    distinct = (df.repartition(keys[0])
+                .withColumns({"_rn": F.row_number().over(ordered), "_rank": F.rank().over(ordered)})
+                .where(F.col("_rn") == F.col("_rank")))
+    return distinct.withColumn(HELD_COL, F.max("_rank").over(per_drop) > 1).drop("_rn", "_rank")
 
 
 def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:

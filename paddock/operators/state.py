@@ -41,6 +41,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
+def last_loaded(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Row of the latest drop per key, of rows that hold one per key and drop.
+
+    Takes the order in which cleaning leaves the rows, so they are not sorted again.
+    """
+    newest = F.max(DROP_COL).over(Window.partitionBy(*keys))
+    return clean.withColumn("_newest", newest).where(F.col(DROP_COL).eqNullSafe(F.col("_newest"))).drop("_newest")
+
+
 def mark_drop_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """Distinct rows of each drop, with ``_held`` true on those it must hold back.
 
@@ -48,21 +57,19 @@ def mark_drop_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     and driver; the other entities hold back keys that arrive with
     differing rows in one drop.
 
-    Copies collapse map-side before the first shuffle; the rows are then
-    partitioned by key once, and every per-key step after that (including
-    ``latest_per_key``) runs without another exchange.
+    The rows are partitioned once, and every per-key step after that (including
+    ``last_loaded``) runs without another exchange.
     """
     keys = list(entity.raw_keys)
     lowest = entity.extra.get("keep_lowest")
     if not lowest:
         return mark_conflicts(raw, keys)
-    distinct = raw.dropDuplicates().repartition(*keys)
     others = [c for c in raw.columns if c not in keys and c != DROP_COL
               and c != lowest]
     w = Window.partitionBy(*keys, DROP_COL).orderBy(
         F.col(lowest).asc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in others])
-    return (distinct.withColumn("_rn", F.row_number().over(w))
+    return (raw.repartition(keys[0]).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn").withColumn(HELD_COL, F.lit(False)))
 
 

@@ -21,7 +21,7 @@ from paddock.functions.columns import score_from_position
 from paddock.operators.merge import anti_join_keys, upsert_columns
 from paddock.operators.ranking import points_and_wins, rank_by_points_then_wins
 from paddock.operators.state import (clean_drop_rows, effective_drops,
-                                     latest_per_key, upto)
+                                     last_loaded, latest_per_key, upto)
 from paddock.plans.ingest import shape
 from paddock.sinks.tables import (partition_condition, read_table, replace_partitions,
                                   update_partitions, upsert_partitions)
@@ -165,7 +165,7 @@ class DropState:
         """Stored fact table after the drops: one row per key."""
         entity = ENTITIES[name]
         clean, _ = clean_drop_rows(self.raws[name], entity)
-        latest = latest_per_key(clean, list(entity.raw_keys))
+        latest = last_loaded(clean, list(entity.raw_keys))
         from paddock.plans.ingest import stored_rows
         return stored_rows(entity, latest, self.data_source, self.clock)
 
