@@ -50,7 +50,7 @@ def last_loaded(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
     return clean.withColumn("_newest", newest).where(F.col(DROP_COL).eqNullSafe(F.col("_newest"))).drop("_newest")
 
 
-def mark_drop_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+def mark_drop_rows(raw: DataFrame, entity: Entity, place: str | None = None) -> DataFrame:
     """Distinct rows of each drop, with ``_held`` true on those it must hold back.
 
     Exact repeats count once.  Results keep the lowest ``resultId`` per race
@@ -58,9 +58,10 @@ def mark_drop_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     differing rows in one drop.
 
     The rows are partitioned once, and every per-key step after that (including
-    ``last_loaded``) runs without another exchange.
+    ``last_loaded``) runs without another exchange.  ``place`` names a column that
+    follows from the key: the rows are then partitioned by it, ready to be stored so.
     """
-    keys = list(entity.raw_keys)
+    keys = [place, *entity.raw_keys] if place else list(entity.raw_keys)
     lowest = entity.extra.get("keep_lowest")
     if not lowest:
         return mark_conflicts(raw, keys)

@@ -19,9 +19,10 @@ from paddock.entities import (DROP_COL, ENTITIES, RACE_BUCKET_WIDTH,
                               Entity)
 from paddock.functions.columns import (full_name, race_bucket,
                                        race_timestamp, with_lineage)
-from paddock.operators.dedupe import split_marked
-from paddock.operators.state import mark_drop_rows
-from paddock.sinks.tables import (add_once, read_table, table_exists, upsert_partitions,
+from paddock.operators.dedupe import HELD_COL
+from paddock.operators.state import clean_drop_rows, mark_drop_rows
+from paddock.sinks.publish import new_stage, remove_stage
+from paddock.sinks.tables import (add_once, path_exists, read_table, table_exists, upsert_staged,
                                   write_full_refresh)
 from paddock.sources.drops import rows_of_drop
 
@@ -75,32 +76,49 @@ def ingest_entity(spark: SparkSession, raw: DataFrame, entity: Entity,
     rows = rows_of_drop(raw, file_date)
     read = rows.count() if with_counts else int(bool(rows.limit(1).count()))
     held_count = 0
-    if read:
-        marked = mark_drop_rows(rows, entity)
-        if entity.mode == "replace":
-            clean, _ = split_marked(marked)
-            write_full_refresh(spark, stored_rows(entity, clean, data_source), path,
-                               [entity.layout] if entity.layout else None)
-        else:
-            # one cleaning pass serves the quarantine check, the quarantine
-            # write and the upsert
-            marked = marked.persist()
-            try:
-                clean, held = split_marked(marked)
-                held_count = held.count()
-                if held_count:
-                    add_once(spark, held, f"{processed_root}/_quarantine/{entity.name}", DROP_COL)
-                bucketed = stored_rows(entity, clean, data_source).withColumn(
-                    BUCKET_COL, race_bucket(entity.keys[0], bucket_width))
-                upsert_partitions(spark, bucketed, path, list(entity.keys), BUCKET_COL, partition_from_key=True)
-            finally:
-                marked.unpersist()
+    if read and entity.mode == "replace":
+        clean, _ = clean_drop_rows(rows, entity)
+        write_full_refresh(spark, stored_rows(entity, clean, data_source), path,
+                           [entity.layout] if entity.layout else None)
+    elif read:
+        held_count = _upsert_drop(spark, rows, entity, data_source, processed_root, bucket_width)
     total = 0
     if with_counts and table_exists(spark, path):
         total = read_table(spark, path).count()
     return LoadCounts(entity.name, read, total, held_count)
 
 
+def _upsert_drop(spark: SparkSession, rows: DataFrame, entity: Entity, data_source: str,
+                 processed_root: str, bucket_width: int) -> int:
+    """Upsert a drop's rows of a fact; returns how many it held back."""
+    placed = rows.withColumn(BUCKET_COL, race_bucket(entity.raw_keys[0], bucket_width))
+    return upsert_marked(spark, mark_drop_rows(placed, entity, BUCKET_COL), entity, data_source,
+                         f"{processed_root}/{entity.name}", f"{processed_root}/_quarantine/{entity.name}")
+
+
+def upsert_marked(spark: SparkSession, marked: DataFrame, entity: Entity, data_source: str,
+                  path: str, quarantine: str) -> int:
+    """Upsert marked rows that carry their bucket; returns how many are held back.
+
+    One pass cleans the rows and writes them next to the table, where those to
+    load and those to hold back lie apart.
+    """
+    rows = stored_rows(entity, marked, data_source)
+    schema = rows.drop(HELD_COL).schema
+    stage = new_stage(path)
+    rows.write.partitionBy(HELD_COL, BUCKET_COL).parquet(stage)
+    held_count = 0
+    if path_exists(spark, f"{stage}/{HELD_COL}=true"):
+        held = spark.read.schema(schema).parquet(f"{stage}/{HELD_COL}=true")
+        held_count = held.count()
+        # entities that hold rows back store all their raw columns
+        raw = [F.col(stored).alias(name) for name, stored in entity.renames.items()]
+        add_once(spark, held.select(*raw, DROP_COL), quarantine, DROP_COL)
+    upsert_staged(spark, f"{stage}/{HELD_COL}=false", path, entity.keys, BUCKET_COL, schema)
+    remove_stage(spark, stage)
+    return held_count
+
+
 def read_processed(spark: SparkSession, processed_root: str,
                    name: str) -> DataFrame:
     """A stored processed table without its layout-only column."""

@@ -59,13 +59,18 @@ def new_stage(path: str) -> str:
     return f"{path.rstrip('/')}/_stage-{uuid.uuid4().hex[:12]}"
 
 
-def publish(spark: SparkSession, path: str, stage: str, replaced: Iterable[str]) -> None:
-    """Put the staged files and partitions in the place of the ``replaced`` ones."""
+def publish(spark: SparkSession, path: str, stage: str, replaced: Iterable[str],
+            names: Iterable[str] | None = None) -> None:
+    """Put the staged files and partitions in the place of the ``replaced`` ones.
+
+    ``names`` are those to publish, if not all that are staged.
+    """
     path = path.rstrip("/")
     fs, _ = file_system(spark, path)
     run = uuid.uuid4().hex[:12]
-    moves = {"stage": stage.rsplit("/", 1)[1], "replaced": sorted(replaced),
-             "new": [name for name in child_names(spark, stage) if is_data(name)]}
+    staged = child_names(spark, stage) if names is None else names
+    moves = {"stage": stage.removeprefix(f"{path}/"), "replaced": sorted(replaced),
+             "new": [name for name in staged if is_data(name)]}
     _, draft = file_system(spark, f"{stage}/_moves")
     out = fs.create(draft)
     out.write(bytearray(json.dumps(moves).encode()))
@@ -121,6 +126,11 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_stage(spark: SparkSession, stage: str) -> None:
+    """Remove what is left of a stage that this run wrote."""
+    _remove_own(spark, [stage])
+
+
 def _remove_own(spark: SparkSession, paths: Iterable[str]) -> None:
     """Remove files and folders that this module made in this run."""
     for path in paths:

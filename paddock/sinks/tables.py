@@ -15,6 +15,7 @@ table is assumed, as with one batch running at a time.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
@@ -232,6 +233,58 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, path: str,
                              source.schema, None if partition_from_key else keys[0])
 
 
+# From so many files on, a partition's rows are gathered again when it is written to.
+MANY_FILES = 16
+
+
+def upsert_staged(spark: SparkSession, stage: str, path: str, keys: Sequence[str], partition_col: str,
+                  schema: StructType) -> None:
+    """Keyed upsert of rows staged below ``path``, by an integer partition that follows from the key.
+
+    New partitions are moved into place as they are.  Rows of which no key is
+    stored are added to their partitions.  Only partitions that hold a key of the
+    batch are rewritten, and there the rows of other races (the first key column)
+    are copied where they lie, without a shuffle.
+    """
+    new = _partition_folders(data_names(spark, stage), partition_col)
+    stored = _partition_folders(data_names(spark, path), partition_col)
+    if not new:
+        if not table_exists(spark, path):
+            spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        return
+    source = spark.read.schema(schema).parquet(stage)
+    shared = _partition_numbers(new.keys() & stored.keys())
+    if shared:
+        table = _in_partitions(spark.read.schema(schema).parquet(path), partition_col, shared)
+        near = semi_join_keys(table, source, keys[:1])
+        hit = {row[0] for row in semi_join_keys(near, source, keys).select(partition_col).distinct().collect()}
+        files = Counter(file.rsplit("/", 2)[-2] for file in table.inputFiles())
+        full = _partition_numbers(text for text in new.keys() & stored.keys() if files[stored[text]] >= MANY_FILES)
+        hit.update(full)
+        added = [number for number in shared if number not in hit]
+        if hit:
+            far = anti_join_keys(_in_partitions(table, partition_col, [*hit]), source, keys[:1])
+            moved = (anti_join_keys(_in_partitions(near, partition_col, [*hit]), source, keys)
+                     .unionByName(_in_partitions(source, partition_col, [*hit]))
+                     .unionByName(_in_partitions(far, partition_col, full)))
+            rows = far.where(~partition_condition(partition_col, full)).unionByName(
+                moved.hint("rebalance", F.col(partition_col)))
+            merged = new_stage(path)
+            rows.write.partitionBy(partition_col).parquet(merged)
+            publish(spark, path, merged, [stored[_partition_text(number)] for number in hit])
+        if added:
+            write_append(_in_partitions(source, partition_col, added), path, [partition_col])
+    fresh = [new[text] for text in new.keys() - stored.keys()]
+    if fresh:
+        # a file beside the partitions holds the columns of a table without rows
+        without_rows = [name for name in data_names(spark, path) if "=" not in name]
+        publish(spark, path, stage, without_rows, fresh)
+
+
+def _partition_numbers(texts) -> list[int | None]:
+    return [None if text == HIVE_NULL else int(text) for text in texts]
+
+
 def upsert_table(spark: SparkSession, source: DataFrame, path: str,
                  keys: Sequence[str], partition_col: str, partition_from_key: bool = False) -> DataFrame:
     """Keyed upsert (see ``upsert_partitions``); returns the stored table."""

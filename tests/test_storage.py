@@ -124,3 +124,24 @@ def test_places_are_found_again_after_a_refresh(spark, path):
     tables.write_full_refresh(spark, frame(spark, [(1, "a", 5), (2, "b", 1), (None, "n", 4)]), path, ["p"])
     assert rows(upsert([(1, "A", 2)]).where("id is not null")) == [(1, "A", 2), (2, "b", 1)]
     assert [tuple(r) for r in upsert([(None, "N", 2)]).where("id is null").collect()] == [(None, "N", 2)]
+
+
+def test_staged_upsert_leaves_partitions_without_stored_keys(spark, path):
+    """Rows with new keys are added to a partition; one that holds a key of the batch is rewritten."""
+    schema = "race long, lap int, ms int, p long"
+
+    def upsert(rows):
+        stage = publish.new_stage(path)
+        df = spark.createDataFrame(rows, schema)
+        df.write.partitionBy("p").parquet(stage)
+        tables.upsert_staged(spark, stage, path, ["race", "lap"], "p", df.schema)
+
+    def files(part):
+        return {file.name for file in pathlib.Path(path, f"p={part}").glob("*.parquet")}
+
+    upsert([(1, 1, 10, 0), (1, 2, 11, 0), (1001, 1, 12, 1)])
+    first, second = files(0), files(1)
+    upsert([(2, 1, 20, 0), (1001, 1, 21, 1), (2001, 1, 22, 2)])
+    assert first < files(0) and not second & files(1)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [
+        (1, 1, 10, 0), (1, 2, 11, 0), (2, 1, 20, 0), (1001, 1, 21, 1), (2001, 1, 22, 2)]
