@@ -15,17 +15,17 @@ gives the same tables as in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.entities import DROP_COL, ENTITIES, RACE_BUCKET_WIDTH, Entity
 from paddock.functions.columns import race_bucket
-from paddock.operators.dedupe import split_marked
+from paddock.operators.dedupe import HELD_COL, split_marked
 from paddock.operators.merge import anti_join_keys, semi_join_keys
 from paddock.operators.state import clean_drop_rows, latest_per_key, mark_drop_rows
-from paddock.plans.ingest import BUCKET_COL, processed_columns, stored_rows
+from paddock.plans.ingest import BUCKET_COL, processed_columns, stored_rows, upsert_marked
 from paddock.sinks import tables
 
 
@@ -51,19 +51,36 @@ SEEN_COL = "part"
 
 
 def record_seen(spark: SparkSession, batch: DataFrame, entity: Entity, table_path: str,
-                bucket_width: int) -> tuple[DataFrame, list]:
+                bucket_width: int) -> tuple[DataFrame, list, list]:
     """Add a micro-batch to the ledger of rows seen for a table.
 
     Facts are laid out by the bucket of their key, dimensions by drop.  A batch
-    that runs again adds copies, which count once.  Returns the ledger and the
-    parts of it that the batch touched.
+    that runs again adds copies, which count once.  Returns the ledger, the
+    parts of it that the batch touched, and those of them that it began.
     """
     part = F.col(DROP_COL) if entity.mode == "replace" else race_bucket(entity.raw_keys[0], bucket_width)
     rows = batch.withColumn(SEEN_COL, part)
     path = f"{table_path}__seen"
+    before = tables.partition_values(spark, path, SEEN_COL)
     tables.write_append(rows, path, [SEEN_COL])
     parts = [r[0] for r in rows.select(SEEN_COL).distinct().collect()]
-    return spark.read.schema(rows.schema).parquet(path), parts
+    begun = [value for value in parts if value is not None and str(value) not in before]
+    return spark.read.schema(rows.schema).parquet(path), parts, begun
+
+
+def load_begun_parts(spark: SparkSession, seen: DataFrame, begun: list, entity: Entity, table_path: str,
+                     data_source: str) -> None:
+    """Load the parts of the ledger that no earlier batch touched.
+
+    All that was seen there is new, so nothing stored is looked up.
+    """
+    rows = seen.where(tables.partition_condition(SEEN_COL, begun)).withColumnRenamed(SEEN_COL, BUCKET_COL)
+    marked = mark_drop_rows(rows, entity, BUCKET_COL)
+    loaded = F.when(~F.col(HELD_COL), F.col(DROP_COL))
+    newest = F.max(loaded).over(Window.partitionBy(BUCKET_COL, *entity.raw_keys))
+    kept = (marked.withColumn("_newest", newest)
+            .where(F.col(HELD_COL) | F.col(DROP_COL).eqNullSafe(F.col("_newest"))).drop("_newest"))
+    upsert_marked(spark, kept, entity, data_source, table_path, f"{table_path}__quarantine")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, entity: Entity,
@@ -75,7 +92,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, entity: Entity,
     may arrive in any order and in any number of parts: two parts that disagree
     on a key hold it back, and its row of an earlier drop returns.
     """
-    seen, parts = record_seen(spark, batch, entity, table_path, bucket_width)
+    seen, parts, begun = record_seen(spark, batch, entity, table_path, bucket_width)
     if entity.mode == "replace":
         newest = max(tables.partition_values(spark, f"{table_path}__seen", SEEN_COL) - {tables.HIVE_NULL}, default=None)
         if newest in parts:
@@ -83,6 +100,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, entity: Entity,
             tables.write_full_refresh(spark, stored_rows(entity, clean, data_source), table_path,
                                       [entity.layout] if entity.layout else None)
         return
+    if begun:
+        load_begun_parts(spark, seen, begun, entity, table_path, data_source)
+        parts = [value for value in parts if value not in begun]
+        if not parts:
+            return
+        batch = batch.withColumn(SEEN_COL, race_bucket(entity.raw_keys[0], bucket_width)).where(
+            tables.partition_condition(SEEN_COL, parts))
     keys = batch.select(*entity.raw_keys).distinct()
     of_keys = semi_join_keys(seen.where(tables.partition_condition(SEEN_COL, parts)), keys, entity.raw_keys)
     marked = mark_drop_rows(of_keys.drop(SEEN_COL), entity).persist()

@@ -111,3 +111,13 @@ def test_pit_stop_windows_stream_matches_batch(spark, sf0001):
         F.sum("stops").cast("long").alias("stops"),
         (F.sum("sum_ms") / F.sum("n_ms")).alias("mean_ms"))
     assert table_rows(out) == table_rows(want)
+
+
+def test_a_first_batch_looks_up_no_stored_rows(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "update_partitions", None)
+    path = str(tmp_path / "pit_stops")
+    drops.merge_batch(spark, read_raw(spark, sf0001, "pit_stops"), ENTITIES["pit_stops"], path, "feed")
+    want = jobs.drop_state(spark, sf0001).fact("pit_stops")
+    columns = [c for c in want.columns if c not in ("data_source", "ingestion_date")]
+    stored = spark.read.parquet(path).select(*columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, want.select(*columns).collect()))
