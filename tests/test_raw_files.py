@@ -10,7 +10,8 @@ import pathlib
 import tempfile
 
 from paddock.plans.history_jobs import merge_json_feed
-from paddock.plans.raw_files import ingest_raw_files, reconcile_raw_files
+from paddock.entities import ENTITIES
+from paddock.plans.raw_files import ingest_raw_files, reconcile_raw_files, row_fates
 
 # made-up texts with every character that file formats treat specially
 ODD_TEXTS = [' led by a space', 'a "quoted" name, with comma', "two\nlines", "Zoë\\", "", "\\N", "trailing "]
@@ -75,6 +76,16 @@ def test_every_raw_row_has_one_fate(spark):
     assert {t.name for t in spark.catalog.listTables()} == tables
 
 
+def test_fates_share_one_shuffle_of_whole_rows(spark):
+    laps = spark.createDataFrame([(1, 1, 1, 1, "1:30.0", 90000, "2021-03-21")] * 2,
+                                 "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds int, file_date string")
+    fates = row_fates(laps, ENTITIES["lap_times"])
+    assert [tuple(row) for row in fates.collect()] == [("lap_times", "2021-03-21", 2, 1, 0, 0, 1)]
+    plan = fates._jdf.queryExecution().executedPlan().toString()
+    whole = [line for line in plan.split("== Initial Plan ==")[0].splitlines() if "Exchange hashpartitioning(raceId" in line]
+    assert sum("ReusedExchange" not in line for line in whole) == 1
+
+
 def test_untyped_feed_is_merged_by_name(spark):
     """Made-up days: quoted ids, missing fields and texts that look like other types."""
     root = tempfile.mkdtemp(prefix="feed-")
