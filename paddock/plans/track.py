@@ -52,22 +52,22 @@ def tyre_wear(laps: DataFrame, stops: DataFrame) -> DataFrame:
 def close_pairs(elapsed: DataFrame, max_gap_ms: int) -> DataFrame:
     """Pairs of cars within ``max_gap_ms`` of each other after the same lap.
 
-    Elapsed times fall into slots as wide as the gap, so that partners lie in
-    the same slot or the next: only these meet, not all cars of a lap.
+    Each car meets only those that follow it within the gap, in a window over
+    the lap's field.  So the rows stay partitioned by race, as they come.
     ``lead_ms`` is how far the car with the smaller id is ahead.
     """
-    slot = F.floor(F.col("elapsed_ms") / max(max_gap_ms, 1))
-    cars = (elapsed.where(F.col("elapsed_ms").isNotNull() & F.col("driver_id").isNotNull())
-            .select("race_id", "lap", "driver_id", "elapsed_ms", slot.alias("_slot")))
-    ahead = cars.select("race_id", "lap", F.col("driver_id").alias("_a"), F.col("elapsed_ms").alias("_a_ms"),
-                        F.col("_slot").alias("_own"), F.explode(F.array("_slot", F.col("_slot") + 1)).alias("_slot"))
-    behind = cars.withColumnsRenamed({"driver_id": "_b", "elapsed_ms": "_b_ms"})
-    once = (F.col("_own") != F.col("_slot")) | (F.col("_a") < F.col("_b"))
-    lead = F.when(F.col("_a") < F.col("_b"), F.col("_b_ms") - F.col("_a_ms")).otherwise(F.col("_a_ms") - F.col("_b_ms"))
-    return (ahead.join(behind, ["race_id", "lap", "_slot"])
-            .where(once & (F.abs(F.col("_b_ms") - F.col("_a_ms")) <= max_gap_ms))
-            .select("race_id", "lap", F.least("_a", "_b").alias("driver_id"),
-                    F.greatest("_a", "_b").alias("rival_id"), lead.alias("lead_ms")))
+    following = (Window.partitionBy("race_id", "lap").orderBy("elapsed_ms")
+                 .rangeBetween(Window.currentRow, max_gap_ms))
+    close = F.collect_list(F.struct("driver_id", "elapsed_ms")).over(following)
+    pairs = (elapsed.where(F.col("race_id").isNotNull() & F.col("elapsed_ms").isNotNull() & F.col("driver_id").isNotNull())
+             .withColumn("_close", close)
+             .select("race_id", "lap", F.col("driver_id").alias("_a"), F.col("elapsed_ms").alias("_a_ms"),
+                     F.inline("_close").alias("_b", "_b_ms")))
+    behind = F.col("_b_ms") - F.col("_a_ms")
+    # cars level with each other meet twice, and each car meets itself
+    return (pairs.where((behind > 0) | (F.col("_a") < F.col("_b")))
+            .select("race_id", "lap", F.least("_a", "_b").alias("driver_id"), F.greatest("_a", "_b").alias("rival_id"),
+                    F.when(F.col("_a") < F.col("_b"), behind).otherwise(-behind).alias("lead_ms")))
 
 
 def track_battles(laps: DataFrame, max_gap_ms: int = 1000, min_laps: int = 3) -> DataFrame:

@@ -46,6 +46,12 @@ def test_battles_equal_a_search_of_all_pairs(spark):
     assert got == want and any(row[-1] for row in want)
 
 
+def test_battles_keep_laps_partitioned_by_race(spark):
+    laps = spark.createDataFrame([(1, 1, 1, 100), (1, 2, 1, 100)], LAPS).repartition("race_id")
+    plan = track.track_battles(laps)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_title_chances_equal_all_ways_to_finish(spark):
     rounds = [{1: 10.0, 2: 6.0, 3: 0.0}, {2: 10.0, 1: 6.0}, {3: 10.0, 1: 4.0, 2: 4.0}]
     results = [(race, driver, points) for race, row in enumerate(rounds, 1) for driver, points in row.items()]
