@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from paddock.entities import DROP_COL, ENTITIES, RACE_BUCKET_WIDTH, Entity
 from paddock.functions.columns import race_bucket
-from paddock.operators.state import clean_drop_rows
+from paddock.operators.dedupe import split_marked
+from paddock.operators.merge import anti_join_keys, semi_join_keys
+from paddock.operators.state import clean_drop_rows, last_loaded, mark_drop_rows
 from paddock.plans import jobs
-from paddock.plans.ingest import BUCKET_COL
+from paddock.plans.ingest import BUCKET_COL, stored_rows
 from paddock.plans.pipeline import PRESENTATION_TABLES, Layout
 from paddock.plans.presentation import STANDINGS, DropState
 from paddock.session import new_work_root
@@ -46,8 +48,13 @@ def differing_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
             .where(~F.col("before").eqNullSafe(F.col("after"))).select("before", "after"))
 
 
-def _bucketed(state: DropState, entity: Entity) -> DataFrame:
-    return state.fact(entity.name).withColumn(BUCKET_COL, race_bucket(entity.keys[0], RACE_BUCKET_WIDTH))
+def _bucketed(state: DropState, entity: Entity, races: DataFrame | None = None) -> DataFrame:
+    """A fact after the drops of ``state``, partitioned by its bucket; all of it, or the rows of some first keys."""
+    raw = state.raws[entity.name]
+    raw = raw if races is None else semi_join_keys(raw, races, entity.raw_keys[:1])
+    placed = raw.withColumn(BUCKET_COL, race_bucket(entity.raw_keys[0], RACE_BUCKET_WIDTH))
+    clean, _ = split_marked(mark_drop_rows(placed, entity, BUCKET_COL))
+    return stored_rows(entity, last_loaded(clean, [BUCKET_COL, *entity.raw_keys]), state.data_source, state.clock)
 
 
 def store_tables(spark: SparkSession, state: DropState, layout: Layout) -> None:
@@ -60,7 +67,8 @@ def store_tables(spark: SparkSession, state: DropState, layout: Layout) -> None:
             place = BUCKET_COL if fact else entity.layout
         else:
             rows, place = getattr(state, name)(), "race_year"
-        write_full_refresh(spark, rows, layout.table(name), [place] if place else None)
+        write_full_refresh(spark, rows, layout.table(name), [place] if place else None,
+                           gathered=place == BUCKET_COL)
 
     state.prefetch(list(ENTITIES))
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -84,13 +92,21 @@ def restate_drop(spark: SparkSession, raws: dict[str, DataFrame], state: DropSta
         return new, write_full_refresh(spark, differing_rows(before, new, KEYS[name]), f"{work}/{name}_differences")
 
     def restate_fact(name: str) -> DataFrame:
+        """Only races (the first key column) in the drop can change; other rows are copied where they lie.
+
+        The races are stored first, so that the planner knows how few they are.
+        """
         entity, path = ENTITIES[name], layout.table(name)
         delivered = rows_of_drop(raws[name], file_date)
         buckets = [row[0] for row in delivered.select(race_bucket(entity.raw_keys[0], RACE_BUCKET_WIDTH)).distinct().collect()]
-        touched = partition_condition(BUCKET_COL, buckets)
-        new, differences = compare(name, read_table(spark, path).where(touched), _bucketed(state, entity).where(touched))
+        races = write_full_refresh(spark, delivered.select(entity.raw_keys[0]).distinct(), f"{work}/{name}_races")
+        named = races.withColumnRenamed(entity.raw_keys[0], entity.keys[0])
+        stored = read_table(spark, path).where(partition_condition(BUCKET_COL, buckets))
+        new, differences = compare(name, semi_join_keys(stored, named, entity.keys[:1]),
+                                   _bucketed(state, entity, races))
         if buckets:
-            replace_partitions(spark, new, path, [BUCKET_COL], buckets)
+            rows = anti_join_keys(stored, named, entity.keys[:1]).unionByName(new.hint("rebalance", F.col(BUCKET_COL)))
+            replace_partitions(spark, rows, path, [BUCKET_COL], buckets, gathered=True)
         quarantine = f"{layout.processed}/_quarantine/{name}"
         if table_exists(spark, quarantine):
             _, held = clean_drop_rows(rows_of_drop(state.raws[name], file_date), entity)

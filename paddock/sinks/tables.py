@@ -71,13 +71,14 @@ def partition_values(spark: SparkSession, path: str, col: str) -> set[str]:
 
 # -- writers ---------------------------------------------------------------
 
-def _writer(df: DataFrame, partition_by: Sequence[str] | None):
+def _writer(df: DataFrame, partition_by: Sequence[str] | None, gathered: bool = False):
     """Parquet writer; partitioned output is first clustered by partition.
 
     Clustering gathers each partition value into few files, and splits a
-    value with many rows over several tasks.
+    value with many rows over several tasks.  Rows that are ``gathered``
+    already are written where they lie, without a shuffle.
     """
-    if partition_by:
+    if partition_by and not gathered:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.format("parquet")
     if partition_by:
@@ -86,13 +87,13 @@ def _writer(df: DataFrame, partition_by: Sequence[str] | None):
 
 
 def _write(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] | None,
-           replaced=lambda stored, staged: stored) -> DataFrame:
+           replaced=lambda stored, staged: stored, gathered: bool = False) -> DataFrame:
     """Stage rows and publish them in the place of ``replaced(stored names, staged names)``.
 
     A table left without rows still stores its columns.
     """
     stage = new_stage(path)
-    _writer(df, partition_by).save(stage)
+    _writer(df, partition_by, gathered).save(stage)
     stored, staged = data_names(spark, path), data_names(spark, stage)
     gone = set(replaced(stored, staged))
     if not staged and gone.issuperset(stored):
@@ -102,10 +103,10 @@ def _write(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence
 
 
 def write_full_refresh(spark: SparkSession, df: DataFrame, path: str,
-                       partition_by: Sequence[str] | None = None) -> DataFrame:
+                       partition_by: Sequence[str] | None = None, gathered: bool = False) -> DataFrame:
     """Replace all rows of the table at ``path``."""
     _forget_places(spark, path)
-    return _write(spark, df, path, partition_by)
+    return _write(spark, df, path, partition_by, gathered=gathered)
 
 
 def write_append(df: DataFrame, path: str,
@@ -116,18 +117,18 @@ def write_append(df: DataFrame, path: str,
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
                        partition_by: Sequence[str],
-                       touched: Sequence | None = None) -> DataFrame:
+                       touched: Sequence | None = None, gathered: bool = False) -> DataFrame:
     """Replace only the partitions present in ``df``.
 
     ``touched`` names partitions that the rows of ``df`` replace: one without
     new rows is removed.
     """
     _forget_places(spark, path)
-    return _replace_partitions(spark, df, path, partition_by, touched or ())
+    return _replace_partitions(spark, df, path, partition_by, touched or (), gathered)
 
 
 def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str],
-                        touched: Sequence) -> DataFrame:
+                        touched: Sequence, gathered: bool = False) -> DataFrame:
     [col] = partition_by
 
     def replaced(stored: list[str], staged: list[str]) -> list[str]:
@@ -137,7 +138,7 @@ def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition
         without_rows = [name for name in stored if staged and name not in folders.values()]
         return [*emptied, *without_rows, *(name for name in staged if name in stored)]
 
-    return _write(spark, df, path, partition_by, replaced)
+    return _write(spark, df, path, partition_by, replaced, gathered)
 
 
 def add_once(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:

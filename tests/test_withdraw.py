@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import jobs, pipeline
 from paddock.plans.presentation import DropState
-from paddock.plans.withdraw import KEYS, STAMPS, differing_rows, restate_drop, without_drop
+from paddock.plans.withdraw import KEYS, STAMPS, differing_rows, restate_drop, store_tables, without_drop
 from paddock.session import new_work_root
 from paddock.sinks.tables import read_table
 from paddock.sources.drops import all_drop_dates
@@ -51,6 +51,17 @@ def test_withdrawn_and_delivered_again(spark, sf0001, raws):
     assert stored(spark, layout) == before
 
 
+def test_laps_of_other_races_are_not_restated(spark, sf0001, raws):
+    drop = all_drop_dates(spark, sf0001)[-2]
+    first, second = (F.to_timestamp(F.lit(f"{year}-06-01")) for year in (2001, 2002))
+    layout = pipeline.Layout(new_work_root(spark, "test-copied"))
+    store_tables(spark, DropState(spark, raws, clock=first), layout)
+    restate_drop(spark, raws, DropState(spark, without_drop(raws, drop), clock=second), layout, drop)
+    delivered = {row[0] for row in raws["lap_times"].where(F.col("file_date") == drop).select("raceId").collect()}
+    laps = read_table(spark, layout.table("lap_times")).select("race_id", "ingestion_date").distinct().collect()
+    assert delivered and {row.ingestion_date.year for row in laps if row.race_id not in delivered} == {2001}
+
+
 def test_null_keys_equal_each_other(spark):
     schema = "race_id int, driver_id int, points int, created_date int"
     before = spark.createDataFrame([(1, None, 5, 1), (2, None, 5, 1), (3, 1, None, 1), (4, 1, 1, 1)], schema)
