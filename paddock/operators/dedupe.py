@@ -17,9 +17,33 @@ from paddock.entities import DROP_COL
 
 HELD_COL = "_held"
 
+# Rows are sorted in memory after a shuffle.  Packed in files, so many bytes of them fit there;
+# tables of a few partitions are left to the session's settings.
+PARTITION_BYTES, FEW_PARTITIONS = 8 * 2**20, 16
+# Up to so many partitions, a shuffle writes rows as they come; beyond, it sorts them and may spill.
+MOST_PARTITIONS = 200
+
+
+def sort_partitions(df: DataFrame) -> int | None:
+    """How many partitions a large table needs to be sorted without spilling to disk.
+
+    None for small tables and rows that are not read from files.
+    """
+    if not df.inputFiles():
+        return None
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    count = min(size // PARTITION_BYTES, MOST_PARTITIONS)
+    return count if count > FEW_PARTITIONS else None
+
+
+def partition_by(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Bring the rows of a key together, in ``partitions`` or as many as their size asks for."""
+    partitions = partitions or sort_partitions(df)
+    return df.repartition(partitions, key) if partitions else df.repartition(key)
+
 
 def mark_conflicts(df: DataFrame, keys: Sequence[str],
-                   within: Sequence[str] = (DROP_COL,)) -> DataFrame:
+                   within: Sequence[str] = (DROP_COL,), partitions: int | None = None) -> DataFrame:
     """Distinct rows, with ``_held`` true where a key has differing rows in a drop.
 
     Every row is shuffled once, by the first key column, and sorted once.  Copies
@@ -30,7 +54,7 @@ def mark_conflicts(df: DataFrame, keys: Sequence[str],
     others = [c for c in df.columns if c not in (*keys, *within)]
     per_drop = Window.partitionBy(*keys, *within)
     ordered = per_drop.orderBy(*(others or keys))
-    distinct = (df.repartition(keys[0])
+    distinct = (partition_by(df, keys[0], partitions)
                 .withColumns({"_rn": F.row_number().over(ordered), "_rank": F.rank().over(ordered)})
                 .where(F.col("_rn") == F.col("_rank")))
     return distinct.withColumn(HELD_COL, F.max("_rank").over(per_drop) > 1).drop("_rn", "_rank")

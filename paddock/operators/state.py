@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.entities import DROP_COL, Entity
-from paddock.operators.dedupe import HELD_COL, mark_conflicts, split_marked
+from paddock.operators.dedupe import HELD_COL, mark_conflicts, partition_by, split_marked
 
 
 def upto(df: DataFrame, last_drop: str | None) -> DataFrame:
@@ -50,7 +50,8 @@ def last_loaded(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
     return clean.withColumn("_newest", newest).where(F.col(DROP_COL).eqNullSafe(F.col("_newest"))).drop("_newest")
 
 
-def mark_drop_rows(raw: DataFrame, entity: Entity, place: str | None = None) -> DataFrame:
+def mark_drop_rows(raw: DataFrame, entity: Entity, place: str | None = None,
+                   partitions: int | None = None) -> DataFrame:
     """Distinct rows of each drop, with ``_held`` true on those it must hold back.
 
     Exact repeats count once.  Results keep the lowest ``resultId`` per race
@@ -60,23 +61,26 @@ def mark_drop_rows(raw: DataFrame, entity: Entity, place: str | None = None) ->
     The rows are partitioned once, and every per-key step after that (including
     ``last_loaded``) runs without another exchange.  ``place`` names a column that
     follows from the key: the rows are then partitioned by it, ready to be stored so.
+    Tables that are combined later need the same number of ``partitions``; by default
+    it follows from the size of the rows.
     """
     keys = [place, *entity.raw_keys] if place else list(entity.raw_keys)
     lowest = entity.extra.get("keep_lowest")
     if not lowest:
-        return mark_conflicts(raw, keys)
+        return mark_conflicts(raw, keys, partitions=partitions)
     others = [c for c in raw.columns if c not in keys and c != DROP_COL
               and c != lowest]
     w = Window.partitionBy(*keys, DROP_COL).orderBy(
         F.col(lowest).asc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in others])
-    return (raw.repartition(keys[0]).withColumn("_rn", F.row_number().over(w))
+    return (partition_by(raw, keys[0], partitions).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn").withColumn(HELD_COL, F.lit(False)))
 
 
-def clean_drop_rows(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+def clean_drop_rows(raw: DataFrame, entity: Entity,
+                    partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``(clean, held)``: one clean row per key and drop, and the rows held back."""
-    return split_marked(mark_drop_rows(raw, entity))
+    return split_marked(mark_drop_rows(raw, entity, partitions=partitions))
 
 
 def effective_drops(fact_drops: Sequence[str], dim_drops: Sequence[str]

@@ -12,12 +12,14 @@ Two ways to the same tables:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.entities import DROP_COL, ENTITIES
+from paddock.entities import DROP_COL, ENTITIES, FACTS
 from paddock.functions.columns import score_from_position
+from paddock.operators.dedupe import sort_partitions
 from paddock.operators.merge import anti_join_keys, upsert_columns
 from paddock.operators.ranking import points_and_wins, rank_by_points_then_wins
 from paddock.operators.state import (clean_drop_rows, effective_drops,
@@ -142,6 +144,11 @@ class DropState:
         self.clock = clock if clock is not None else F.current_timestamp()
         self._drops: dict[str, list[str]] = {}
 
+    @cached_property
+    def partitions(self) -> int | None:
+        """One number of partitions for all facts, so that they combine by race without a shuffle."""
+        return max((sort_partitions(self.raws[name]) or 0 for name in FACTS if name in self.raws), default=0) or None
+
     def prefetch(self, names: Sequence[str]) -> None:
         """List the drop dates of several entities in one small job."""
         missing = [n for n in names if n not in self._drops]
@@ -164,7 +171,7 @@ class DropState:
     def fact(self, name: str) -> DataFrame:
         """Stored fact table after the drops: one row per key."""
         entity = ENTITIES[name]
-        clean, _ = clean_drop_rows(self.raws[name], entity)
+        clean, _ = clean_drop_rows(self.raws[name], entity, self.partitions)
         latest = last_loaded(clean, list(entity.raw_keys))
         from paddock.plans.ingest import stored_rows
         return stored_rows(entity, latest, self.data_source, self.clock)
@@ -172,7 +179,7 @@ class DropState:
     def fact_drop_rows(self, name: str) -> DataFrame:
         """Rows each drop stores for a fact (stored shape, all drops)."""
         entity = ENTITIES[name]
-        clean, _ = clean_drop_rows(self.raws[name], entity)
+        clean, _ = clean_drop_rows(self.raws[name], entity, self.partitions)
         return shape(entity, clean)
 
     def dimension(self, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from paddock.operators import dedupe
 from paddock.plans import jobs
 
 DECLARATIVE = [
@@ -54,6 +55,17 @@ def test_laps_are_shuffled_once(spark, sf0001, name):
     assert plan_text(getattr(jobs, name)(spark, sf0001)).count("Exchange hashpartitioning") == 1
 
 
+def test_large_tables_get_partitions_by_their_size(spark, sf0001, monkeypatch):
+    """Whatever the session's number; laps and stops still combine without another shuffle."""
+    small = jobs.stint_lengths(spark, sf0001)
+    monkeypatch.setattr(dedupe, "PARTITION_BYTES", 2000)
+    large = jobs.stint_lengths(spark, sf0001)
+    text = plan_text(large)
+    assert text.count("REPARTITION_BY_NUM") == text.count("Exchange hashpartitioning") == 2
+    assert "REPARTITION_BY_NUM" not in plan_text(small)
+    assert sorted(large.collect()) == sorted(small.collect())
+
+
 @pytest.mark.parametrize("name", ["driver_standings", "constructor_standings"])
 def test_standings_plan_is_declarative(spark, sf0001, name):
     """The jobs return stored tables, so the plan that computes them is checked here."""
