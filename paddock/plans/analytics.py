@@ -42,13 +42,12 @@ def driver_lap_summary(laps: DataFrame) -> DataFrame:
 def fastest_lap_per_race(laps: DataFrame) -> DataFrame:
     """Every (race, driver, lap) that set its race's least lap time.
 
-    The per-race minimum is an aggregate (one row per race after the
-    map-side combine), joined back on (race, time); no window has to hold
-    a whole race.
+    The window holds one race's laps and takes them in the order in which
+    cleaning leaves them, so they are neither shuffled nor sorted again.
     """
-    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return (laps.where(F.col("milliseconds").isNotNull())
-            .join(best, ["race_id", "milliseconds"])
+    best = F.min("milliseconds").over(Window.partitionBy("race_id"))
+    return (laps.where(F.col("milliseconds").isNotNull() & F.col("race_id").isNotNull())
+            .withColumn("_best", best).where(F.col("milliseconds") == F.col("_best"))
             .select("race_id", "driver_id", "lap",
                     F.col("milliseconds").cast("int")))
 

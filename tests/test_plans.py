@@ -49,7 +49,8 @@ def test_quality_report_reads_each_table_at_most_twice(spark, sf0001):
     assert text.count("Exchange hashpartitioning") <= 36
 
 
-@pytest.mark.parametrize("name", ["driver_lap_summary", "gap_to_leader_by_lap", "lap_position_changes"])
+@pytest.mark.parametrize("name", ["driver_lap_summary", "gap_to_leader_by_lap", "lap_position_changes",
+                                  "fastest_lap_per_race"])
 def test_laps_are_shuffled_once(spark, sf0001, name):
     """Cleaning partitions laps by race; reports per race take them from there."""
     assert plan_text(getattr(jobs, name)(spark, sf0001)).count("Exchange hashpartitioning") == 1
