@@ -431,14 +431,13 @@ def lap_time_consistency(laps: DataFrame, within_percent: int = 107) -> DataFram
 
     Per race and driver: the sample standard deviation of lap times, and
     the share of timed laps within ``within_percent`` of the driver's best lap
-    (slow pit, safety-car and incident laps fall outside).  The best lap is
-    an aggregate joined back, so no window holds a race.  The comparison
-    is in integers, so a lap exactly at the limit counts.
+    (slow pit, safety-car and incident laps fall outside).  The window holds
+    one driver's race.  The comparison is in integers, so a lap exactly at
+    the limit counts.
     """
-    timed = laps.where(F.col("milliseconds").isNotNull())
-    best = timed.groupBy("race_id", "driver_id").agg(
-        F.min("milliseconds").alias("_best"))
-    return (timed.join(best, ["race_id", "driver_id"])
+    known = F.col("race_id").isNotNull() & F.col("driver_id").isNotNull()
+    best = F.min("milliseconds").over(Window.partitionBy("race_id", "driver_id"))
+    return (laps.where(known & F.col("milliseconds").isNotNull()).withColumn("_best", best)
             .groupBy("race_id", "driver_id")
             .agg(F.count(F.lit(1)).alias("laps_with_ms"),
                  F.stddev_samp("milliseconds").alias("stddev_ms"),

@@ -50,7 +50,7 @@ def test_quality_report_reads_each_table_at_most_twice(spark, sf0001):
 
 
 @pytest.mark.parametrize("name", ["driver_lap_summary", "gap_to_leader_by_lap", "lap_position_changes",
-                                  "fastest_lap_per_race"])
+                                  "fastest_lap_per_race", "lap_time_consistency"])
 def test_laps_are_shuffled_once(spark, sf0001, name):
     """Cleaning partitions laps by race; reports per race take them from there."""
     assert plan_text(getattr(jobs, name)(spark, sf0001)).count("Exchange hashpartitioning") == 1
