@@ -43,18 +43,20 @@ def partition_by(df: DataFrame, key: str, partitions: int | None = None) -> Data
 
 
 def mark_conflicts(df: DataFrame, keys: Sequence[str],
-                   within: Sequence[str] = (DROP_COL,), partitions: int | None = None) -> DataFrame:
+                   within: Sequence[str] = (DROP_COL,), partitions: int | None = None,
+                   gathered: bool = False) -> DataFrame:
     """Distinct rows, with ``_held`` true where a key has differing rows in a drop.
 
     Every row is shuffled once, by the first key column, and sorted once.  Copies
     are then neighbours of equal rank, of which the first stays; a key has
     differing rows if one of them ranks after the first.  Later steps per key,
-    and reports per race, reuse the partitioning and the order.
+    and reports per race, reuse the partitioning and the order.  Rows that are
+    ``gathered`` by that column already are not shuffled.
     """
     others = [c for c in df.columns if c not in (*keys, *within)]
     per_drop = Window.partitionBy(*keys, *within)
     ordered = per_drop.orderBy(*(others or keys))
-    distinct = (partition_by(df, keys[0], partitions)
+    distinct = ((df if gathered else partition_by(df, keys[0], partitions))
                 .withColumns({"_rn": F.row_number().over(ordered), "_rank": F.rank().over(ordered)})
                 .where(F.col("_rn") == F.col("_rank")))
     return distinct.withColumn(HELD_COL, F.max("_rank").over(per_drop) > 1).drop("_rn", "_rank")

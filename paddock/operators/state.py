@@ -51,7 +51,7 @@ def last_loaded(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def mark_drop_rows(raw: DataFrame, entity: Entity, place: str | None = None,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, gathered: bool = False) -> DataFrame:
     """Distinct rows of each drop, with ``_held`` true on those it must hold back.
 
     Exact repeats count once.  Results keep the lowest ``resultId`` per race
@@ -62,18 +62,20 @@ def mark_drop_rows(raw: DataFrame, entity: Entity, place: str | None = None,
     ``last_loaded``) runs without another exchange.  ``place`` names a column that
     follows from the key: the rows are then partitioned by it, ready to be stored so.
     Tables that are combined later need the same number of ``partitions``; by default
-    it follows from the size of the rows.
+    it follows from the size of the rows.  Rows that are ``gathered`` by the first of
+    these columns already are not shuffled.
     """
     keys = [place, *entity.raw_keys] if place else list(entity.raw_keys)
     lowest = entity.extra.get("keep_lowest")
     if not lowest:
-        return mark_conflicts(raw, keys, partitions=partitions)
+        return mark_conflicts(raw, keys, partitions=partitions, gathered=gathered)
     others = [c for c in raw.columns if c not in keys and c != DROP_COL
               and c != lowest]
     w = Window.partitionBy(*keys, DROP_COL).orderBy(
         F.col(lowest).asc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in others])
-    return (partition_by(raw, keys[0], partitions).withColumn("_rn", F.row_number().over(w))
+    rows = raw if gathered else partition_by(raw, keys[0], partitions)
+    return (rows.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn").withColumn(HELD_COL, F.lit(False)))
 
 

@@ -9,6 +9,7 @@ weekly drop rewrites a few folders, not the table, and no key changes folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -22,8 +23,8 @@ from paddock.functions.columns import (full_name, race_bucket,
 from paddock.operators.dedupe import HELD_COL
 from paddock.operators.state import clean_drop_rows, mark_drop_rows
 from paddock.sinks.publish import new_stage, remove_stage
-from paddock.sinks.tables import (add_once, path_exists, read_table, table_exists, upsert_staged,
-                                  write_full_refresh)
+from paddock.sinks.tables import (add_once, path_exists, read_table, replace_staged, table_exists,
+                                  upsert_staged, write_full_refresh)
 from paddock.sources.drops import rows_of_drop
 
 BUCKET_COL = "race_bucket"
@@ -92,18 +93,19 @@ def _upsert_drop(spark: SparkSession, rows: DataFrame, entity: Entity, data_sour
                  processed_root: str, bucket_width: int) -> int:
     """Upsert a drop's rows of a fact; returns how many it held back."""
     placed = rows.withColumn(BUCKET_COL, race_bucket(entity.raw_keys[0], bucket_width))
-    return upsert_marked(spark, mark_drop_rows(placed, entity, BUCKET_COL), entity, data_source,
+    marked = stored_rows(entity, mark_drop_rows(placed, entity, BUCKET_COL), data_source)
+    return upsert_marked(spark, marked, entity,
                          f"{processed_root}/{entity.name}", f"{processed_root}/_quarantine/{entity.name}")
 
 
-def upsert_marked(spark: SparkSession, marked: DataFrame, entity: Entity, data_source: str,
-                  path: str, quarantine: str) -> int:
-    """Upsert marked rows that carry their bucket; returns how many are held back.
+def upsert_marked(spark: SparkSession, rows: DataFrame, entity: Entity, path: str, quarantine: str,
+                  replaced: Sequence | None = None) -> int:
+    """Upsert marked rows in stored shape, with their bucket; returns how many are held back.
 
     One pass cleans the rows and writes them next to the table, where those to
-    load and those to hold back lie apart.
+    load and those to hold back lie apart.  If they are all there is of some
+    buckets, these are ``replaced`` whole.
     """
-    rows = stored_rows(entity, marked, data_source)
     schema = rows.drop(HELD_COL).schema
     stage = new_stage(path)
     rows.write.partitionBy(HELD_COL, BUCKET_COL).parquet(stage)
@@ -114,7 +116,11 @@ def upsert_marked(spark: SparkSession, marked: DataFrame, entity: Entity, data_s
         # entities that hold rows back store all their raw columns
         raw = [F.col(stored).alias(name) for name, stored in entity.renames.items()]
         add_once(spark, held.select(*raw, DROP_COL), quarantine, DROP_COL)
-    upsert_staged(spark, f"{stage}/{HELD_COL}=false", path, entity.keys, BUCKET_COL, schema)
+    loaded = f"{stage}/{HELD_COL}=false"
+    if replaced is None:
+        upsert_staged(spark, loaded, path, entity.keys, BUCKET_COL, schema)
+    else:
+        replace_staged(spark, loaded, path, BUCKET_COL, replaced, schema)
     remove_stage(spark, stage)
     return held_count
 

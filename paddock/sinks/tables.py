@@ -282,6 +282,19 @@ def upsert_staged(spark: SparkSession, stage: str, path: str, keys: Sequence[str
         publish(spark, path, stage, without_rows, fresh)
 
 
+def replace_staged(spark: SparkSession, stage: str, path: str, partition_col: str, values: Sequence,
+                   schema: StructType) -> None:
+    """Put the rows staged below ``path`` in the place of all rows of some partitions."""
+    names, new = data_names(spark, path), data_names(spark, stage)
+    stored = _partition_folders(names, partition_col)
+    gone = [stored[text] for text in map(_partition_text, values) if text in stored]
+    if not new and len(gone) == len(names):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    # a file beside the partitions holds the columns of a table without rows
+    without_rows = [name for name in names if new and "=" not in name]
+    publish(spark, path, stage, [*gone, *without_rows], new)
+
+
 def _partition_numbers(texts) -> list[int | None]:
     return [None if text == HIVE_NULL else int(text) for text in texts]
 

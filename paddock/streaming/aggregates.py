@@ -83,14 +83,13 @@ def stream_pit_stop_windows(spark: SparkSession, landing_root: str,
 
 def race_leaders(laps: DataFrame) -> DataFrame:
     """Leader(s) at each race's furthest lap, with their total lap time."""
-    last = laps.groupBy("race_id").agg(F.max("lap").alias("last_lap"))
-    leaders = (laps.join(last, "race_id").where(
-        (F.col("lap") == F.col("last_lap")) & (F.col("position") == 1))
-        .select("race_id", "driver_id", "last_lap"))
-    totals = laps.groupBy("race_id", "driver_id").agg(
-        F.sum("milliseconds").cast("long").alias("leader_ms"))
-    return leaders.join(totals, ["race_id", "driver_id"]).select(
-        "race_id", "driver_id", "last_lap", "leader_ms")
+    cars = (laps.where(F.col("race_id").isNotNull()).groupBy("race_id", "driver_id")
+            .agg(F.max("lap").alias("last_lap"), F.max_by("position", "lap").alias("_position"),
+                 F.sum("milliseconds").cast("long").alias("leader_ms")))
+    furthest = F.max("last_lap").over(Window.partitionBy("race_id"))
+    return (cars.withColumn("_furthest", furthest)
+            .where((F.col("last_lap") == F.col("_furthest")) & (F.col("_position") == 1) & F.col("driver_id").isNotNull())
+            .select("race_id", "driver_id", "last_lap", "leader_ms"))
 
 
 def stream_race_leaders(spark: SparkSession, landing_root: str, work_root: str,

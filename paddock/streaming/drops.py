@@ -21,11 +21,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.entities import DROP_COL, ENTITIES, RACE_BUCKET_WIDTH, Entity
-from paddock.functions.columns import race_bucket
-from paddock.operators.dedupe import HELD_COL, split_marked
-from paddock.operators.merge import anti_join_keys, semi_join_keys
-from paddock.operators.state import clean_drop_rows, latest_per_key, mark_drop_rows
-from paddock.plans.ingest import BUCKET_COL, processed_columns, stored_rows, upsert_marked
+from paddock.functions.columns import race_bucket, with_lineage
+from paddock.operators.dedupe import HELD_COL, partition_by
+from paddock.operators.state import clean_drop_rows, mark_drop_rows
+from paddock.plans.ingest import BUCKET_COL, processed_columns, shape, stored_rows, upsert_marked
 from paddock.sinks import tables
 
 
@@ -48,39 +47,40 @@ def read_landed(spark: SparkSession, landing_root: str, entity: Entity,
 
 
 SEEN_COL = "part"
+LINEAGE = ("ingestion_date", "data_source")
 
 
-def record_seen(spark: SparkSession, batch: DataFrame, entity: Entity, table_path: str,
-                bucket_width: int) -> tuple[DataFrame, list, list]:
+def record_seen(spark: SparkSession, batch: DataFrame, entity: Entity, table_path: str, data_source: str,
+                bucket_width: int) -> tuple[DataFrame, list]:
     """Add a micro-batch to the ledger of rows seen for a table.
 
     Facts are laid out by the bucket of their key, dimensions by drop.  A batch
-    that runs again adds copies, which count once.  Returns the ledger, the
-    parts of it that the batch touched, and those of them that it began.
+    that runs again adds copies, which count once.  Returns the ledger and the
+    parts of it that the batch touched.
     """
     part = F.col(DROP_COL) if entity.mode == "replace" else race_bucket(entity.raw_keys[0], bucket_width)
-    rows = batch.withColumn(SEEN_COL, part)
+    rows = with_lineage(batch.withColumn(SEEN_COL, part), data_source)
     path = f"{table_path}__seen"
-    before = tables.partition_values(spark, path, SEEN_COL)
     tables.write_append(rows, path, [SEEN_COL])
     parts = [r[0] for r in rows.select(SEEN_COL).distinct().collect()]
-    begun = [value for value in parts if value is not None and str(value) not in before]
-    return spark.read.schema(rows.schema).parquet(path), parts, begun
+    return spark.read.schema(rows.schema).parquet(path), parts
 
 
-def load_begun_parts(spark: SparkSession, seen: DataFrame, begun: list, entity: Entity, table_path: str,
-                     data_source: str) -> None:
-    """Load the parts of the ledger that no earlier batch touched.
+def load_parts(spark: SparkSession, seen: DataFrame, parts: list, entity: Entity, table_path: str) -> None:
+    """Load buckets of a fact anew from all that was seen of them.
 
-    All that was seen there is new, so nothing stored is looked up.
+    One shuffle brings a bucket's rows together; nothing stored is looked up.
+    Rows keep the lineage of the last batch that brought their key.
     """
-    rows = seen.where(tables.partition_condition(SEEN_COL, begun)).withColumnRenamed(SEEN_COL, BUCKET_COL)
-    marked = mark_drop_rows(rows, entity, BUCKET_COL)
-    loaded = F.when(~F.col(HELD_COL), F.col(DROP_COL))
-    newest = F.max(loaded).over(Window.partitionBy(BUCKET_COL, *entity.raw_keys))
+    of_key = Window.partitionBy(BUCKET_COL, *entity.raw_keys)
+    rows = seen.where(tables.partition_condition(SEEN_COL, parts)).withColumnRenamed(SEEN_COL, BUCKET_COL)
+    rows = partition_by(rows, BUCKET_COL).withColumn("_last", F.max(F.struct(*LINEAGE)).over(of_key)).drop(*LINEAGE)
+    marked = mark_drop_rows(rows, entity, BUCKET_COL, gathered=True)
+    newest = F.max(F.when(~F.col(HELD_COL), F.col(DROP_COL))).over(of_key)
     kept = (marked.withColumn("_newest", newest)
             .where(F.col(HELD_COL) | F.col(DROP_COL).eqNullSafe(F.col("_newest"))).drop("_newest"))
-    upsert_marked(spark, kept, entity, data_source, table_path, f"{table_path}__quarantine")
+    upsert_marked(spark, shape(entity, kept).select("*", "_last.*").drop("_last"), entity, table_path,
+                  f"{table_path}__quarantine", parts)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, entity: Entity,
@@ -92,37 +92,16 @@ def merge_batch(spark: SparkSession, batch: DataFrame, entity: Entity,
     may arrive in any order and in any number of parts: two parts that disagree
     on a key hold it back, and its row of an earlier drop returns.
     """
-    seen, parts, begun = record_seen(spark, batch, entity, table_path, bucket_width)
-    if entity.mode == "replace":
-        newest = max(tables.partition_values(spark, f"{table_path}__seen", SEEN_COL) - {tables.HIVE_NULL}, default=None)
-        if newest in parts:
-            clean, _ = clean_drop_rows(seen.where(F.col(SEEN_COL) == newest).drop(SEEN_COL), entity)
-            tables.write_full_refresh(spark, stored_rows(entity, clean, data_source), table_path,
-                                      [entity.layout] if entity.layout else None)
+    seen, parts = record_seen(spark, batch, entity, table_path, data_source, bucket_width)
+    if entity.mode == "upsert":
+        if parts:
+            load_parts(spark, seen, parts, entity, table_path)
         return
-    if begun:
-        load_begun_parts(spark, seen, begun, entity, table_path, data_source)
-        parts = [value for value in parts if value not in begun]
-        if not parts:
-            return
-        batch = batch.withColumn(SEEN_COL, race_bucket(entity.raw_keys[0], bucket_width)).where(
-            tables.partition_condition(SEEN_COL, parts))
-    keys = batch.select(*entity.raw_keys).distinct()
-    of_keys = semi_join_keys(seen.where(tables.partition_condition(SEEN_COL, parts)), keys, entity.raw_keys)
-    marked = mark_drop_rows(of_keys.drop(SEEN_COL), entity).persist()
-    try:
-        clean, held = split_marked(marked)
-        if held.limit(1).count():
-            tables.add_once(spark, held, f"{table_path}__quarantine", DROP_COL)
-        bucket = race_bucket(entity.keys[0], bucket_width)
-        rows = stored_rows(entity, latest_per_key(clean, list(entity.raw_keys)), data_source).withColumn(BUCKET_COL, bucket)
-        named = keys.select(*[F.col(raw).alias(key) for raw, key in zip(entity.raw_keys, entity.keys)])
-        tables.update_partitions(
-            spark, named.withColumn(BUCKET_COL, bucket), table_path, BUCKET_COL,
-            lambda stored, named: anti_join_keys(stored, named, entity.keys).unionByName(rows.select(*stored.columns)),
-            rows.schema)
-    finally:
-        marked.unpersist()
+    newest = max(tables.partition_values(spark, f"{table_path}__seen", SEEN_COL) - {tables.HIVE_NULL}, default=None)
+    if newest in parts:
+        clean, _ = clean_drop_rows(seen.where(F.col(SEEN_COL) == newest).drop(SEEN_COL, *LINEAGE), entity)
+        tables.write_full_refresh(spark, stored_rows(entity, clean, data_source), table_path,
+                                  [entity.layout] if entity.layout else None)
 
 
 def start_entity_stream(spark: SparkSession, landing_root: str, entity: str,

@@ -121,3 +121,13 @@ def test_a_first_batch_looks_up_no_stored_rows(spark, sf0001, tmp_path, monkeypa
     columns = [c for c in want.columns if c not in ("data_source", "ingestion_date")]
     stored = spark.read.parquet(path).select(*columns)
     assert sorted(map(str, stored.collect())) == sorted(map(str, want.select(*columns).collect()))
+
+
+def test_a_late_batch_looks_up_no_stored_rows(spark, tmp_path, monkeypatch):
+    """Its buckets are loaded anew from the rows seen; keys that it lacks keep their lineage."""
+    monkeypatch.setattr(tables, "update_partitions", None)
+    path = str(tmp_path / "lap_times")
+    for source, lap in (("first", (1, 1, 1, 1, "1:30.0", 90000, D2)), ("late", (1, 1, 2, 1, "1:31.0", 91000, D1))):
+        batch = spark.createDataFrame([lap], raw_schema("lap_times"))
+        drops.merge_batch(spark, batch, ENTITIES["lap_times"], path, source)
+    assert {r.lap: r.data_source for r in spark.read.parquet(path).collect()} == {1: "first", 2: "late"}
