@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
+import time
 
 from paddock.entities import ENTITIES
-from paddock.plans.ingest import ingest_entity, read_processed
+from paddock.plans import ingest
+from paddock.plans.ingest import ingest_all, ingest_entity, read_processed
 from paddock.sources.drops import read_raw
 from tests.builders import write_table
 
@@ -56,3 +59,39 @@ def test_races_are_laid_out_by_season(spark):
     assert counts.rows_stored == 2
     assert sorted(p for p in os.listdir(os.path.join(processed, "races"))
                   if p.startswith("race_year=")) == ["race_year=2020", "race_year=2021"]
+
+
+def test_a_large_fact_loaded_in_slices_is_the_same_table(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "sort_partitions", lambda rows: 32)      # as for a large table
+    folder = tempfile.mkdtemp(prefix="slices-")
+    write_table(spark, folder, "pit_stops", [
+        *[stop(race, 7, 1, 10, "22.100", 22100, D1) for race in range(500, 9500, 1000)],
+        stop(None, 7, 1, 10, "22.100", 22100, D1),
+        stop(3500, 8, 1, 30, "24.000", 24000, D1),      # differing rows of one key
+        stop(3500, 8, 1, 30, "24.500", 24500, D1),
+    ])
+    raw = read_raw(spark, folder, "pit_stops")
+    loads, stored = [], []
+    for slices in (1, 4):
+        processed = os.path.join(tempfile.mkdtemp(prefix="slices-out-"), "processed")
+        loads.append(ingest_entity(spark, raw, ENTITIES["pit_stops"], D1, "test", processed, slices=slices))
+        table = read_processed(spark, processed, "pit_stops")
+        assert table.select("ingestion_date").distinct().count() == 1
+        stored.append(sorted(map(str, table.drop("ingestion_date").collect())))
+    assert loads[0] == loads[1]
+    assert (loads[1].rows_stored, loads[1].rows_quarantined) == (10, 2)
+    assert stored[0] == stored[1]
+
+
+def test_loads_leave_no_shuffle_files(spark):
+    folder = tempfile.mkdtemp(prefix="freed-")
+    write_table(spark, folder, "pit_stops", [stop(race, 7, 1, 10, "22.100", 22100, D1) for race in range(50)])
+    local = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffles = lambda: {file for d in local for file in glob.glob(f"{d}/*/shuffle_*")}
+    before = shuffles()
+    processed = os.path.join(tempfile.mkdtemp(prefix="freed-out-"), "processed")
+    ingest_all(spark, {"pit_stops": read_raw(spark, folder, "pit_stops")}, D1, "test", processed)
+    until = time.time() + 10
+    while shuffles() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffles() - before
