withdraw_drop: sort fewer rows in each task while cleaning

Symptom: storing the lap times spilled to disk before a drop was taken back.
Evidence: event log, 15.5 million laps, local[6], 3 GB heap: the stage that cleans and stores laps by bucket spilled 43 MB. Its largest task sorted 2.5 of 15.5 million rows, as few buckets fall unevenly on few partitions. In memory, rows take about 25 times their size in files.
Fix: a partition takes 4 MB of files instead of 8, for all tables that are cleaned. Slicing of large loads begins at about the same size as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4303 -> 4014 s, shuffle 9.58 -> 9.59 GB, spill 1.36 -> 0.00 GB, read 5.74 -> 5.82 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 1107 -> 615 MB; at 6 GB of input CPU 18902 -> 18443 s, shuffle 87.11 -> 87.02 GB, spill 19.21 -> 10.42 GB, read 35.37 -> 35.38 GB, longest task 56 -> 46 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 3996 -> 3719 s, shuffle 9.93 -> 9.94 GB, spill 1.64 -> 0.73 GB, read 5.53 -> 5.58 GB, longest task 117 -> 119 s, peak JVM execution memory of a task 2114 -> 2282 MB.

@@ -17,9 +17,10 @@ from paddock.entities import DROP_COL
 
 HELD_COL = "_held"
 
-# Rows are sorted in memory after a shuffle.  Packed in files, so many bytes of them fit there;
-# tables of a few partitions are left to the session's settings.
-PARTITION_BYTES, FEW_PARTITIONS = 8 * 2**20, 16
+# Rows are sorted in memory after a shuffle, where they take about 25 times the bytes that they do in files.
+# So many bytes in files fit there, also when a task gets two or three times its share, as buckets are dealt out
+# unevenly.  Tables of a few partitions are left to the session's settings.
+PARTITION_BYTES, FEW_PARTITIONS = 4 * 2**20, 16
 # Up to so many partitions, a shuffle writes rows as they come; beyond, it sorts them and may spill.
 MOST_PARTITIONS = 200
 

@@ -30,6 +30,8 @@ from paddock.sinks.tables import (add_once, path_exists, read_table, replace_sta
 from paddock.sources.drops import rows_of_drop
 
 BUCKET_COL = "race_bucket"
+# Smaller tables take little disk while they are loaded, so they aren't sliced.
+SLICED_PARTITIONS = 32
 
 
 def shape(entity: Entity, df: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def _upsert_drop(spark: SparkSession, rows: DataFrame, entity: Entity, data_sour
     marked = stored_rows(entity, mark_drop_rows(placed, entity, BUCKET_COL), data_source, loaded_at)
     return upsert_marked(spark, marked, entity,
                          f"{processed_root}/{entity.name}", f"{processed_root}/_quarantine/{entity.name}",
-                         slices=slices if slices > 1 and sort_partitions(rows) else 1)
+                         slices=slices if slices > 1 and (sort_partitions(rows) or 0) >= SLICED_PARTITIONS else 1)
 
 
 def upsert_marked(spark: SparkSession, rows: DataFrame, entity: Entity, path: str, quarantine: str,

@@ -3,6 +3,8 @@ accidental Cartesian products."""
 
 from __future__ import annotations
 
+from unittest.mock import MagicMock
+
 import pytest
 
 from paddock.operators import dedupe
@@ -67,6 +69,13 @@ def test_large_tables_get_partitions_by_their_size(spark, sf0001, monkeypatch):
     assert sorted(large.collect()) == sorted(small.collect())
 
 
+def test_a_task_sorts_few_megabytes_of_files():
+    """In memory, their rows take about 25 times as much."""
+    table = MagicMock()
+    table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes.return_value = 600 * 2**20
+    assert 600 / dedupe.sort_partitions(table) * 25 <= 100
+
+
 @pytest.mark.parametrize("name", ["driver_standings", "constructor_standings"])
 def test_standings_plan_is_declarative(spark, sf0001, name):
     """The jobs return stored tables, so the plan that computes them is checked here."""
