@@ -23,7 +23,7 @@ from paddock.functions.columns import (full_name, race_bucket,
                                        race_timestamp, with_lineage)
 from paddock.operators.dedupe import HELD_COL, sort_partitions
 from paddock.operators.state import clean_drop_rows, mark_drop_rows
-from paddock.session import shuffles_freed
+from paddock.session import shuffles_freed, written_unsorted
 from paddock.sinks.publish import new_stage, remove_stage
 from paddock.sinks.tables import (add_once, path_exists, read_table, replace_staged, table_exists,
                                   upsert_staged, write_full_refresh)
@@ -167,5 +167,5 @@ def ingest_all(spark: SparkSession, raws: dict[str, DataFrame],
                              with_counts, slices)
 
     names = [n for n in ENTITIES if n in raws]
-    with shuffles_freed(spark), ThreadPoolExecutor(max_workers=len(names)) as pool:
+    with shuffles_freed(spark), written_unsorted(spark), ThreadPoolExecutor(max_workers=len(names)) as pool:
         return list(pool.map(load, names))

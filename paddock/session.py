@@ -40,6 +40,20 @@ def build_session(master: str | None = None, app_name: str = "paddock",
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Inside, the session has another value of a setting."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Inside, the shuffle files of each query go when it ends.
@@ -47,15 +61,22 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     Otherwise they stay until the driver next collects garbage, and a chain of
     large writes holds the files of all of them.
     """
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
+    with setting(spark, FREE_SHUFFLES, "true"):
+        yield
+
+
+OPEN_FILES, MOST_OPEN = "spark.sql.maxConcurrentOutputFileWriters", 32
+
+
+@contextmanager
+def written_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Inside, tasks write partitioned tables without sorting their rows by partition first.
+
+    A task keeps the files of so many partitions open and sorts only the rows of
+    further ones.  A sort would hold all its rows in memory, or spill them.
+    """
+    with setting(spark, OPEN_FILES, str(MOST_OPEN)):
         yield
-    finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

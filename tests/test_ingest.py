@@ -6,10 +6,12 @@ import glob
 import os
 import tempfile
 import time
+import uuid
 
 from paddock.entities import ENTITIES
 from paddock.plans import ingest
 from paddock.plans.ingest import ingest_all, ingest_entity, read_processed
+from paddock.session import MOST_OPEN
 from paddock.sources.drops import read_raw
 from tests.builders import write_table
 
@@ -83,6 +85,33 @@ def test_a_large_fact_loaded_in_slices_is_the_same_table(spark, monkeypatch):
     assert stored[0] == stored[1]
 
 
+def test_loads_write_buckets_without_sorting_them(spark, monkeypatch):
+    """A second sort in the tasks that clean a fact would hold all their rows once more."""
+    table = f"unsorted_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (id bigint, bucket bigint) USING parquet PARTITIONED BY (bucket)")
+    explained = f"EXPLAIN INSERT INTO {table} SELECT id, id % 3 FROM range(9)"
+    monkeypatch.setattr(ingest, "ingest_entity", lambda spark, *args: spark.sql(explained).first()[0])
+    try:
+        [plan] = ingest_all(spark, {"pit_stops": None}, D1, "test", "unused")
+        assert "Sort" not in plan and "Sort" in spark.sql(explained).first()[0]
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_task_may_write_more_buckets_than_it_keeps_open(spark):
+    folder = tempfile.mkdtemp(prefix="buckets-")
+    races = [None, *range(0, 3 * MOST_OPEN * 1000, 1000)]
+    write_table(spark, folder, "pit_stops", [
+        *[stop(race, 7, n, 10, "22.100", 22100, D1) for n in (1, 2) for race in races],
+        stop(5000, 7, 1, 10, "23.000", 23000, D1)])         # differs from the first stop of that race
+    processed = os.path.join(tempfile.mkdtemp(prefix="buckets-out-"), "processed")
+    raw = read_raw(spark, folder, "pit_stops").coalesce(1)
+    [counts] = ingest_all(spark, {"pit_stops": raw}, D1, "test", processed)
+    assert (counts.rows_stored, counts.rows_quarantined) == (2 * len(races) - 1, 2)
+    stored = read_processed(spark, processed, "pit_stops").select("race_id", "stop").collect()
+    assert {tuple(r) for r in stored} == {(race, n) for n in (1, 2) for race in races} - {(5000, 1)}
+
+
 def test_loads_leave_no_shuffle_files(spark):
     folder = tempfile.mkdtemp(prefix="freed-")
     write_table(spark, folder, "pit_stops", [stop(race, 7, 1, 10, "22.100", 22100, D1) for race in range(50)])
