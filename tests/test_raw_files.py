@@ -11,7 +11,10 @@ import tempfile
 
 from paddock.plans.history_jobs import merge_json_feed
 from paddock.entities import ENTITIES
+from paddock.operators import dedupe
 from paddock.plans.raw_files import ingest_raw_files, reconcile_raw_files, row_fates
+from paddock.sources.drops import read_raw
+from tests.builders import write_table
 
 # made-up texts with every character that file formats treat specially
 ODD_TEXTS = [' led by a space', 'a "quoted" name, with comma', "two\nlines", "Zoë\\", "", "\\N", "trailing "]
@@ -86,6 +89,19 @@ def test_fates_share_one_shuffle_of_whole_rows(spark):
     assert sum("ReusedExchange" not in line for line in whole) == 1
 
 
+def test_fates_of_a_large_table_scan_it_once(spark, monkeypatch):
+    """Cleaning partitions it by its size; repeats are counted in the same partitions, null keys included."""
+    monkeypatch.setattr(dedupe, "PARTITION_BYTES", 50)
+    folder = tempfile.mkdtemp(prefix="large-")
+    day = "2021-03-21"
+    write_table(spark, folder, "lap_times", [
+        *[(race, 1, 1, 1, "1:30.0", 90000, day) for race in (1, 1, 2, None, None)], (2, 1, 1, 1, "1:31.0", 91000, day)])
+    fates = row_fates(read_raw(spark, folder, "lap_times"), ENTITIES["lap_times"])
+    assert [tuple(row) for row in fates.collect()] == [("lap_times", day, 6, 2, 2, 0, 2)]
+    plan = fates._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "REPARTITION_BY_NUM" in plan and plan.count("FileScan") == 1
+
+
 def test_untyped_feed_is_merged_by_name(spark):
     """Made-up days: quoted ids, missing fields and texts that look like other types."""
     root = tempfile.mkdtemp(prefix="feed-")
