withdraw_drop: rewrite buckets without sorting their rows

Symptom: taking back a drop sorted nearly the whole lap table once more while rewriting its buckets.
Evidence: event log, 15.5 million laps, local[6], 3 GB heap: the stage that rewrites the buckets sorted 12.6 million rows by bucket for the writer. What a task holds there grows with the files that it reads, so it spills on larger tables.
Fix: stored tables are restated with up to 32 partition files open in a task instead of rows sorted by partition, as in loading.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4303 -> 4014 s, shuffle 9.58 -> 9.59 GB, spill 1.36 -> 0.00 GB, read 5.74 -> 5.82 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 1107 -> 615 MB; at 6 GB of input CPU 18902 -> 18443 s, shuffle 87.11 -> 87.02 GB, spill 19.21 -> 10.42 GB, read 35.37 -> 35.38 GB, longest task 56 -> 46 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 3996 -> 3719 s, shuffle 9.93 -> 9.94 GB, spill 1.64 -> 0.73 GB, read 5.53 -> 5.58 GB, longest task 117 -> 119 s, peak JVM execution memory of a task 2114 -> 2282 MB.

@@ -24,7 +24,7 @@ from paddock.plans import jobs
 from paddock.plans.ingest import BUCKET_COL, stored_rows
 from paddock.plans.pipeline import PRESENTATION_TABLES, Layout
 from paddock.plans.presentation import STANDINGS, DropState
-from paddock.session import new_work_root
+from paddock.session import new_work_root, written_unsorted
 from paddock.sinks.tables import (partition_condition, read_table, replace_partitions, table_exists,
                                   write_full_refresh)
 from paddock.sources.drops import drop_dates, rows_of_drop
@@ -133,7 +133,7 @@ def restate_drop(spark: SparkSession, raws: dict[str, DataFrame], state: DropSta
         return (restate_fact if ENTITIES[name].mode == "upsert" else restate_dimension)(name)
 
     state.prefetch(list(ENTITIES))
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with written_unsorted(spark), ThreadPoolExecutor(max_workers=4) as pool:
         differences = dict(zip(ENTITIES, pool.map(restate_entity, ENTITIES)))
     differences["calculated_race_results"], _ = restate_results("calculated_race_results")
     differences["race_results"], seasons = restate_results("race_results")
