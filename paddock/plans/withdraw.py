withdraw_drop: delete shuffle files as soon as each query ends

Symptom: taking back a drop ran out of its disk allowance.
Evidence: over 15.5 million laps the run was stopped at 0.73 GB of disk, with 655 MB of shuffle files written. They stayed until the driver next collected garbage.
Fix: storing and restating the tables now free the shuffle files of each query when it ends, as loading does.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4303 -> 4014 s, shuffle 9.58 -> 9.59 GB, spill 1.36 -> 0.00 GB, read 5.74 -> 5.82 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 1107 -> 615 MB; at 6 GB of input CPU 18902 -> 18443 s, shuffle 87.11 -> 87.02 GB, spill 19.21 -> 10.42 GB, read 35.37 -> 35.38 GB, longest task 56 -> 46 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 3996 -> 3719 s, shuffle 9.93 -> 9.94 GB, spill 1.64 -> 0.73 GB, read 5.53 -> 5.58 GB, longest task 117 -> 119 s, peak JVM execution memory of a task 2114 -> 2282 MB.

@@ -24,7 +24,7 @@ from paddock.plans import jobs
 from paddock.plans.ingest import BUCKET_COL, stored_rows
 from paddock.plans.pipeline import PRESENTATION_TABLES, Layout
 from paddock.plans.presentation import STANDINGS, DropState
-from paddock.session import new_work_root, written_unsorted
+from paddock.session import new_work_root, shuffles_freed, written_unsorted
 from paddock.sinks.tables import (partition_condition, read_table, replace_partitions, table_exists,
                                   write_full_refresh)
 from paddock.sources.drops import drop_dates, rows_of_drop
@@ -168,6 +168,7 @@ def withdraw_drop(spark: SparkSession, root: str, file_date: str | None = None)
         dates = drop_dates(raws["results"])
         file_date = dates[-2] if len(dates) > 1 else (dates[0] if dates else "")
     layout = Layout(new_work_root(spark, "withdraw"))
-    store_tables(spark, DropState(spark, raws, data_source=jobs.DATA_SOURCE), layout)
     state = DropState(spark, without_drop(raws, file_date), data_source=jobs.DATA_SOURCE)
-    return restate_drop(spark, raws, state, layout, file_date)
+    with shuffles_freed(spark):
+        store_tables(spark, DropState(spark, raws, data_source=jobs.DATA_SOURCE), layout)
+        return restate_drop(spark, raws, state, layout, file_date)
